@@ -1,0 +1,68 @@
+"""Count and score product combinations with matrix products inside Spark tasks.
+
+Each task turns its rows' ``products`` arrays into a 0/1 matrix with one column per known product. Counts of
+combinations then leave a task already added up, and no row is ever made for a pair of products in a basket.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most cells in any matrix that is built in a task, sent to tasks or collected from them.
+MAX_CELLS = 2_000_000
+
+Slices = Iterator[tuple[pa.RecordBatch, np.ndarray]]
+
+
+def map_incidence(
+    rows: DataFrame,
+    catalogue: np.ndarray,
+    kernel: Callable[[Slices], Iterator[pa.RecordBatch]],
+    schema: str,
+    slice_rows: int,
+) -> DataFrame:
+    """Give ``kernel`` each partition in slices of ``slice_rows`` rows, with their matrix over the sorted ``catalogue``.
+
+    Every product must be in the catalogue. Kernels are closures, so executors do not need this package installed.
+    """
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Slices:
+        for batch in batches:
+            for start in range(0, batch.num_rows, slice_rows):
+                part = batch.slice(start, slice_rows)
+                products = part.column("products")
+                owners = np.repeat(np.arange(part.num_rows), products.value_lengths().to_numpy())
+                matrix = np.zeros((part.num_rows, len(catalogue)), dtype=bool)
+                matrix[owners, np.searchsorted(catalogue, products.flatten().to_numpy())] = True
+                yield part, matrix
+
+    return rows.mapInArrow(lambda batches: kernel(slices(batches)), schema)
+
+
+def count_together(rows: DataFrame, catalogue: np.ndarray, sets: np.ndarray) -> DataFrame:
+    """The number of ``rows`` that hold all of a ``product_set`` and also a ``product_id``, where it is not 0.
+
+    ``sets`` has one row of product ids per set. The caller keeps sets times products within :data:`MAX_CELLS`.
+    """
+    columns = np.searchsorted(catalogue, sets)
+
+    def count(slices: Slices) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(sets), len(catalogue)), dtype=np.int64)
+        for _, matrix in slices:
+            holds_set = matrix[:, columns[:, 0]]
+            for position in range(1, columns.shape[1]):
+                holds_set &= matrix[:, columns[:, position]]
+            # Single precision counts exactly up to 2^24, which is more than the rows of a slice.
+            counts += (holds_set.T.astype(np.float32) @ matrix.astype(np.float32)).astype(np.int64)
+        set_index, product_index = counts.nonzero()
+        product_sets = pa.array(sets.tolist(), pa.list_(pa.int64())).take(set_index)
+        values = [product_sets, catalogue[product_index], counts[set_index, product_index]]
+        yield pa.record_batch(values, names=["product_set", "product_id", "rows"])
+
+    slice_rows = max(1, MAX_CELLS // max(len(sets), len(catalogue)))
+    schema = "product_set array<bigint>, product_id bigint, rows bigint"
+    partial_counts = map_incidence(rows.select("products"), catalogue, count, schema, slice_rows)
+    return partial_counts.groupBy("product_set", "product_id").agg(F.sum("rows").alias("rows"))
