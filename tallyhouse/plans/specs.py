@@ -8,3 +8,8 @@ def spec_sql(name: str) -> str:
     """The statement named like ``"delivery/speed"``, with each ``${domain/name}`` replaced by that statement."""
     text = files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{([\w/]+)\}", lambda include: spec_sql(include[1]), text)
+
+
+def has_spec(name: str) -> bool:
+    """Whether SQL states a query's result. Estimates and fitted models have no single right answer."""
+    return files(__package__).joinpath(f"{name}.sql").is_file()

@@ -1,5 +1,7 @@
 """Make published tables available to SQL users as ``namespace.table``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,7 +16,7 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     location = qualified(spark, folder)
     literal = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{literal}'")
-    actual = dict(spark.sql(f"DESCRIBE NAMESPACE `{namespace}`").collect())["Location"]
+    actual = unquote(dict(spark.sql(f"DESCRIBE NAMESPACE `{namespace}`").collect())["Location"])
     if qualified(spark, actual) != location:
         raise ValueError(f"the namespace {namespace} already belongs to {actual}")
 

@@ -4,6 +4,7 @@ Publishing a name again replaces that table as a whole, so a rerun never doubles
 left half written. Every writer returns the rows as they were stored.
 """
 
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,7 +17,6 @@ CONCURRENT_WRITES = 6
 SPREADSHEET_ROWS = 1_000_000
 
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_NO_TEXT = chr(0xFFFF)  # a code point that Unicode reserves as "not a character"
 
 
 def claim(spark: SparkSession, folder: str, entry: str) -> str:
@@ -58,5 +58,6 @@ def write_spreadsheets(frame: DataFrame, folder: str, name: str) -> DataFrame:
     spark = frame.sparkSession
     path = claim(spark, folder, name)
     frame.write.options(**_CSV_DIALECT, maxRecordsPerFile=SPREADSHEET_ROWS).csv(path, mode="overwrite")
-    # With its default null marker the reader would take "" for null too. Empty fields stay null under any marker.
-    return spark.read.schema(frame.schema).options(**_CSV_DIALECT, multiLine=True, nullValue=_NO_TEXT).csv(path)
+    # By default the reader takes "" for null and drops NUL characters. Empty fields stay null under any null marker.
+    lossless = {"multiLine": True, "nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
+    return spark.read.schema(frame.schema).options(**_CSV_DIALECT, **lossless).csv(path)

@@ -1,14 +1,18 @@
 """Helpers to build small tables and to compare results as multisets of rows."""
 
+import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse.plans.specs import spec_sql
 from tallyhouse.sources.schemas import SCHEMAS
@@ -70,6 +74,27 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB statement over a data folder."""
+    return connect(data_dir).execute(sql).fetchall()
+
+
+@contextmanager
+def stop_at_write(number: int, finished: bool = False) -> Iterator[None]:
+    """Make the enclosed job fail at its ``number``-th Parquet write: just before it or, if ``finished``, just after."""
+    writes, write = itertools.count(1), DataFrameWriter.parquet
+
+    def failing_write(writer: DataFrameWriter, *args: object, **kwargs: object) -> None:
+        stops = next(writes) == number
+        if finished or not stops:
+            write(writer, *args, **kwargs)
+        if stops:
+            raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(DataFrameWriter, "parquet", failing_write), pytest.raises(Exception, match="by the test"):
+        yield
+
+
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
     """Rows as plain tuples in their own order, with dates and times as ISO text."""
     rows = result.collect() if isinstance(result, DataFrame) else result
