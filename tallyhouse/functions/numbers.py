@@ -33,6 +33,14 @@ def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
     return int_div(dividend * (2 * scale) + divisor, divisor * 2) / scale
 
 
+def rounded_measure_ratio(dividend: Column, divisor: Column, places: int) -> Column:
+    """:func:`rounded_ratio` of two :func:`exact` doubles. Slow decimal arithmetic is only used close to a tie."""
+    scale = 10**places
+    quotient = F.try_divide(dividend, divisor) * scale
+    is_clear = (F.abs(quotient - F.rint(quotient)) < 0.499) & (quotient < 1e9)
+    return F.when(is_clear, F.rint(quotient) / scale).otherwise(rounded_ratio(exact(dividend), exact(divisor), places))
+
+
 def percent(part: Column, whole: Column, places: int = 1) -> Column:
     """``part`` as a percentage of ``whole``, rounded half up."""
     return rounded_ratio(part * 100, whole, places)

@@ -19,7 +19,7 @@ from tallyhouse.operators.delivery.daily_summary import (
     order_evidence,
     order_states,
 )
-from tallyhouse.operators.relational import add_stored
+from tallyhouse.operators.totals import add_stored
 from tallyhouse.sources.incremental import KeyedTable
 from tallyhouse.sources.readers import read_checked
 

@@ -8,6 +8,7 @@ from tallyhouse.operators.relational import side_by_side
 from tallyhouse.sources.readers import read_checked
 from tallyhouse.sources.writers import write_table, write_tables
 
+DELIVERY_TABLES = ("customer_orders", "runner_orders", "runners", "pizza_names", "pizza_recipes", "pizza_toppings")
 HEADLINE_ANSWERS = ("item_count", "order_count", "largest_order", "both_changes", "duration_range")
 
 
@@ -32,20 +33,19 @@ def _run_tables(runner_orders: DataFrame, missing_as_zero: bool) -> dict[str, Da
 
 def publish_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Stage both feeds once, write every answer from the staged tables, and return the five headline figures."""
-    customer_orders, runner_orders, runners, names, recipes, toppings = read_checked(
-        spark, input_dir, "customer_orders", "runner_orders", "runners", "pizza_names", "pizza_recipes", "pizza_toppings"
-    )
+    customer_orders, runner_orders, runners, names, recipes, toppings = read_checked(spark, input_dir, *DELIVERY_TABLES)
     feeds = {"staged_items": clean_items(customer_orders), **_run_tables(runner_orders, missing_as_zero=True)}
     staged = write_tables(feeds, output_dir)
     items, runs = staged["staged_items"], staged["staged_runs"]
+    delivered = write_table(orders.delivered_pizzas(items, runs), output_dir, "delivered_pizzas")
     answers = {
         "item_count": orders.item_count(items),
         "order_count": orders.order_count(items),
-        "delivered_by_type": orders.delivered_by_type(items, runs, names),
+        "delivered_by_type": orders.delivered_by_type(delivered, names),
         "ordered_by_customer_type": orders.ordered_by_customer_type(items, names),
-        "largest_order": orders.largest_order(items, runs),
-        "changes_by_customer": orders.changes_by_customer(items, runs),
-        "both_changes": orders.both_changes(items, runs),
+        "largest_order": orders.largest_order(delivered),
+        "changes_by_customer": orders.changes_by_customer(delivered),
+        "both_changes": orders.both_changes(delivered),
         "hourly_volume": volume.hourly_volume(items),
         "weekday_volume": volume.weekday_volume(items),
         "weekly_signups": couriers.weekly_signups(runners),
@@ -53,7 +53,7 @@ def publish_report(spark: SparkSession, input_dir: str, output_dir: str) -> Data
         "success_rate": couriers.success_rate(runs),
         "pickup_minutes": waits.pickup_minutes(items, runs),
         "prep_minutes_by_size": waits.prep_minutes_by_size(items, runs),
-        "avg_distance": trips.avg_distance(items, runs),
+        "avg_distance": trips.avg_distance(delivered),
         "duration_range": trips.duration_range(runs),
         "speed": trips.speed(runs),
         "standard_ingredients": ingredients.standard_ingredients(recipes, names, toppings),
@@ -77,9 +77,14 @@ def audit_feeds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     customer_orders, runner_orders, runners, names = read_checked(
         spark, input_dir, "customer_orders", "runner_orders", "runners", "pizza_names"
     )
+    causes = {
+        "irregular_orders": audit.irregular_orders(customer_orders, runner_orders),
+        "unregistered_runners": audit.unregistered_runners(runner_orders, runners),
+    }
+    irregular, unregistered = write_tables(causes, output_dir).values()
     failing = {
-        "failing_items": audit.failing_items(customer_orders, runner_orders, names),
-        "failing_runs": audit.failing_runs(runner_orders, customer_orders, runners),
+        "failing_items": audit.failing_items(customer_orders, irregular, names),
+        "failing_runs": audit.failing_runs(runner_orders, irregular, unregistered),
     }
     stored = write_tables(failing, output_dir)
     item_counts = audit.check_counts(customer_orders, stored["failing_items"], audit.ITEM_CHECKS)

@@ -15,20 +15,26 @@ def publish_report(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     """Write each of the twelve restaurant answers as its own table, and return the main figures per customer."""
     purchases, menu, members = read_checked(spark, input_dir, *RESTAURANT_TABLES)
     answers = {
+        "member_ranking": membership.member_ranking(purchases, menu, members),
         "total_spend": spend.total_spend(purchases, menu),
         "visit_days": visits.visit_days(purchases),
         "first_items": dishes.first_items(purchases, menu),
         "best_seller_by_customer": dishes.best_seller_by_customer(purchases, menu),
         "favourite_items": dishes.favourite_items(purchases, menu),
-        "first_items_as_member": membership.first_items_as_member(purchases, menu, members),
         "last_items_before_joining": membership.last_items_before_joining(purchases, menu, members),
         "spend_before_joining": spend.spend_before_joining(purchases, menu, members),
         "points": points.points(purchases, menu),
         "points_welcome_week": points.points_in_month(purchases, menu, members),
-        "member_ledger": membership.member_ledger(purchases, menu, members),
-        "member_ranking": membership.member_ranking(purchases, menu, members),
     }
-    return _customer_summary(write_tables(answers, output_dir))
+    stored = write_tables(answers, output_dir)
+    # Two answers are contained in the ranked ledger, and reading them from it takes no shuffle.
+    ranked = stored["member_ranking"]
+    excerpts = {
+        "member_ledger": ranked.drop("ranking"),
+        "first_items_as_member": ranked.where(F.col("ranking") == 1).select("customer_id", "product_name"),
+    }
+    write_tables(excerpts, output_dir)
+    return _customer_summary(stored)
 
 
 def _customer_summary(answers: dict[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.incidence import MAX_CELLS, count_together
-from tallyhouse.operators.relational import collect_at_most, filled, skew_join, stack, tally
+from tallyhouse.operators.relational import collect_at_most, filled, stack, tally
 from tallyhouse.sources.files import checkpointed
 
 
@@ -26,10 +26,11 @@ def frequent_baskets(
     basket_count = lines.select(*visit).distinct().count()
     min_baskets = max(1, math.ceil(basket_count * min_support))
 
-    # A product sold fewer times cannot be in enough baskets. Leaving it out bounds the size of every basket.
-    common = tally(lines, "product_id").where(F.col("copies") >= min_baskets).select("product_id")
+    # A product sold fewer times cannot be in enough baskets. The others number at most the mean lines per basket over
+    # ``min_support``, which bounds both this broadcast and the size of every basket.
+    common = checkpointed(tally(lines, "product_id").where(F.col("copies") >= min_baskets).select("product_id"))
     baskets = checkpointed(
-        skew_join(lines, common, "product_id", how="semi")
+        lines.join(F.broadcast(common), "product_id", "semi")
         .groupBy(*visit)
         .agg(F.collect_set("product_id").alias("products"))
         .where(F.size("products") > 1)

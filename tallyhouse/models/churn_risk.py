@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.relational import skew_join
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.subscriptions.history import events_with_churn
 from tallyhouse.sources.files import checkpointed
 
@@ -38,7 +38,8 @@ def score_churn_risk(
 
     current_band = F.greatest(*(F.when(-F.col("starts") >= start, start) for start in BAND_STARTS))
     active = periods.where(F.col("ends").isNull() | (F.col("ends") > 0)).withColumn("band", current_band)
-    scored = skew_join(skew_join(active, per_band, "plan_id", "band", how="left"), per_plan, "plan_id", how="left")
+    scored = skew_join(active, per_band, "plan_id", "band", how="left")
+    scored = skew_join(scored, per_plan, "plan_id", how="left", probe=active)
     base_rate = _tempered(overall, F.lit(0.5), prior_periods=1)
     return scored.select(
         "customer_id",

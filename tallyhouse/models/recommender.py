@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.models.incidence import MAX_CELLS, Slices, count_together, map_incidence
+from tallyhouse.operators.joins import list_join
 from tallyhouse.operators.relational import collect_at_most, filled, stack, tally
 from tallyhouse.sources.files import checkpointed
 
@@ -29,7 +30,7 @@ def recommend_dishes(
     histories = checkpointed(
         filled(purchases, "customer_id")
         .where(F.col("order_date") < before)
-        .join(menu, "product_id", "semi")
+        .transform(list_join, menu, "product_id", "semi")
         .groupBy("customer_id")
         .agg(F.collect_set("product_id").alias("products"))
     )

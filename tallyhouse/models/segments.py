@@ -1,19 +1,20 @@
 """Customer segments by recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.loyalty.activity import priced_purchases
-from tallyhouse.operators.relational import filled, tally
+from tallyhouse.operators.relational import filled
 from tallyhouse.sources.files import checkpointed
 
 FEATURES = ("recency_days", "visits", "spend")
 
-# The width of a grid cell in standard deviations.
-GRID_STEP = 0.125
+# Steps along each feature's range. The grid has at most (GRID_STEPS + 1) ** 3 cells for any number of customers.
+GRID_STEPS = 40
+RESTARTS = 10
+MAX_ITERATIONS = 50
 
 
 def customer_profiles(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -32,8 +33,9 @@ def customer_profiles(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def customer_segments(purchases: DataFrame, menu: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Cluster customers with k-means on the standardised logarithms of :data:`FEATURES`.
 
-    Segments are numbered from 0 by rising spend. The centres are fitted to a fine grid weighted by head count, so the
-    iterations cost the same for any number of customers. Each customer then goes to the centre nearest their own point.
+    Segments are numbered from 0 by rising spend. Spark condenses the customers into a weighted grid, on which k-means
+    can be restarted until it escapes poor local optima without another pass over the data. Each customer then goes to
+    the centre nearest their own point.
     """
     profiles = checkpointed(customer_profiles(purchases, menu))
     latest = profiles.agg(F.max("last_visit")).first()[0]
@@ -43,14 +45,36 @@ def customer_segments(purchases: DataFrame, menu: DataFrame, segments: int = 5,
         return customers.withColumn("segment", F.lit(0))
 
     logs = [F.log1p(F.greatest(feature, F.lit(0))) for feature in FEATURES]
-    moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    point = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
+    ranges = customers.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x), F.max(x)) for x in logs)).first()
+    point = [(x - mean) / (spread or 1) for x, (mean, spread, _, _) in zip(logs, ranges)]
+    cell = [F.floor((x - low) / ((high - low) or 1) * GRID_STEPS) for x, (_, _, low, high) in zip(logs, ranges)]
+    grid = customers.groupBy(*cell).agg(F.count("*"), *map(F.avg, point))
+    _, weights, means = np.split(np.array(sorted(grid.collect())), [len(cell), len(cell) + 1], axis=1)
 
-    cell = F.array(*(F.rint(coordinate / GRID_STEP) * GRID_STEP for coordinate in point))
-    grid = tally(customers, cell.alias("cell")).sortWithinPartitions("cell")
-    k_means = KMeans(k=segments, weightCol="copies", seed=seed, tol=GRID_STEP / 8)
-    model = k_means.fit(checkpointed(grid.select(array_to_vector("cell").alias("features"), "copies")))
-
-    centres = sorted(model.clusterCenters(), key=lambda centre: centre[FEATURES.index("spend")])
-    distances = F.array(*(sum((x - float(c)) ** 2 for x, c in zip(point, centre)) for centre in centres))
+    random = np.random.default_rng(seed)
+    fits = (_k_means(means, weights.ravel(), segments, random) for _ in range(RESTARTS))
+    _, centres = min(fits, key=lambda fit: fit[0])
+    by_spend = sorted(centres.tolist(), key=lambda centre: centre[FEATURES.index("spend")])
+    distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in by_spend))
     return customers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _k_means(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+    """The cost and centres of one weighted run from a k-means++ start; fewer centres if there are fewer points."""
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, np.newaxis] - centres) ** 2).sum(axis=2)
+
+    centres, pull = points[:0], weights
+    while len(centres) < k and pull.any():
+        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
+        pull = weights * squared_distances(centres).min(axis=1)
+
+    nearest = None
+    for _ in range(MAX_ITERATIONS):
+        previous, nearest = nearest, squared_distances(centres).argmin(axis=1)
+        if np.array_equal(previous, nearest):
+            break
+        for segment in np.unique(nearest):
+            centres[segment] = np.average(points, axis=0, weights=weights * (nearest == segment))
+    return float(weights @ squared_distances(centres).min(axis=1)), centres

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.delivery.cleaning import measured_trips
-from tallyhouse.operators.relational import skew_join
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.files import checkpointed
 
 # Every effect starts from this many imaginary trips without one, which tempers those seen on few trips.
@@ -45,8 +45,8 @@ def predict_durations(runs: DataFrame, cutoff: date = date(2022, 1, 1)) -> DataF
     couriers = cells.groupBy("runner_id").agg((F.sum(residual) / (F.sum("n") + PRIOR_TRIPS)).alias("effect"))
     log_minutes = x * slope + intercept_at(hour) + or_zero("effect")
     bounded = F.least(F.greatest(log_minutes, F.lit(0.0)), F.lit(math.log(_LONGEST_DURATION)))
-    scored = skew_join(trips.where(~is_training), couriers, "runner_id", how="left")
-    return scored.withColumn("predicted_minutes", F.exp(bounded)).drop("effect")
+    scored = skew_join(trips.where(~is_training), couriers, "runner_id", how="left", probe=runs)
+    return scored.select(*trips.columns, F.exp(bounded).alias("predicted_minutes"))
 
 
 def _fit_hours(hours: list[Row]) -> tuple[float, list[float]]:

@@ -1,22 +1,24 @@
 """Estimate what enrolling each non-member in the loyalty programme would add to their spend.
 
 Comparing members before and after joining overstates the effect, because people join just when they are active. So
-joiners are compared with customers who also visited in that month, had spent about as much in the months before, and
-did not join then. The month of joining itself is left out of the outcome. This is an observational estimate: it cannot
-see why one of two alike customers joined, so confirm it with a trial before committing a budget.
+joiners are compared with customers who also visited in that month, were as new, had spent about as much in the months
+before, and did not join then. The month of joining itself is left out of the outcome. This is an observational
+estimate: it cannot see why one of two alike customers joined, so confirm it with a trial before committing a budget.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.numbers import or_zero, total
 from tallyhouse.operators.loyalty.activity import customer_days, first_join_date, signups_ever
-from tallyhouse.operators.relational import filled, skew_join
+from tallyhouse.operators.relational import filled
 from tallyhouse.sources.files import checkpointed
 
-# With this many matched joiners, a tier's own estimate and the overall one weigh the same.
-PRIOR_JOINERS = 30
+# Outcomes above this quantile count as equal to it, so that one card shared by a crowd cannot decide the estimate.
+WINSOR_QUANTILE = 0.995
 
 
 def expansion_uplift(purchases: DataFrame, menu: DataFrame, members: DataFrame, months: int = 3) -> DataFrame:
@@ -26,32 +28,32 @@ def expansion_uplift(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     ``uplift`` is the extra spend expected over ``months`` months if they enrol on their next visit, with its
     ``uplift_error`` (one standard error) and the ``matched_joiners`` of their tier; it is 0, with no error, if nobody
     could be matched. ``visit_chance`` is their chance of coming within a month, and ``expected_uplift`` the product of
-    the two: its sum is what a month of enrolling every visitor would bring, and its order is whom to ask first.
+    the two: its sum is what a month of enrolling every visitor would bring. ``worth_enrolling`` marks those whose
+    uplift is more than two standard errors above zero.
     """
     last_month = purchases.agg(month_number(F.date_add(F.max("order_date"), 1)) - 1).first()[0] or 0
     activity = checkpointed(_customer_months(purchases, menu, members, months))
-    effects = checkpointed(_effects(activity.where(F.col("month_no") + months <= last_month)))
-    prospects = _prospects(activity, last_month, months)
-
-    tier = F.col("spend_tier")
-    overall = effects.where(tier.isNull()).agg(F.first(F.struct("effect", "error"))).scalar()
-    trust = or_zero(F.col("joiners") / (F.col("joiners") + PRIOR_JOINERS))
-
-    def blended(name: str) -> Column:
-        return trust * or_zero(name) + (1 - trust) * overall[name]
+    prospects = checkpointed(_prospects(activity, last_month, months))
+    # A tier is the logarithm of a 64-bit number, so tables of tiers have at most 64 rows.
+    leads = _leads(activity.where(F.col("month_no") + months <= last_month)).toArrow()
+    per_tier, (usual_uplift, usual_error) = _pooled(leads)
+    returns = prospects.groupBy(F.col("earlier_tier").alias("spend_tier")).agg(
+        F.count("*").alias("observed"), F.count_if("came").alias("returned")
+    )
+    scored = prospects.join(F.broadcast(purchases.sparkSession.createDataFrame(per_tier)), "spend_tier", "left")
 
-    scored = skew_join(prospects, effects, "spend_tier", how="left")
-    scored = skew_join(scored, _return_counts(prospects), "spend_tier", how="left")
-    uplift, visit_chance = or_zero(blended("effect")), (or_zero("returned") + 1) / (or_zero("observed") + 2)
-    return scored.select(
+    uplift, error = F.coalesce("uplift", F.lit(usual_uplift)), F.coalesce("error", F.lit(usual_error))
+    visit_chance = (or_zero("returned") + 1) / (or_zero("observed") + 2)
+    return scored.join(F.broadcast(returns), "spend_tier", "left").select(
         "customer_id",
         "recent_spend",
-        tier,
+        "spend_tier",
         or_zero("joiners").alias("matched_joiners"),
         uplift.alias("uplift"),
-        blended("error").alias("uplift_error"),
+        error.alias("uplift_error"),
         visit_chance.alias("visit_chance"),
         (uplift * visit_chance).alias("expected_uplift"),
+        (uplift > 2 * error).eqNullSafe(True).alias("worth_enrolling"),
     )
 
 
@@ -70,6 +72,7 @@ def _customer_months(purchases: DataFrame, menu: DataFrame, members: DataFrame,
         .agg(total("spend").alias("spend"))
         .withColumns(
             {
+                "is_new": F.lag("month_no").over(series).isNull(),
                 "spend_before": or_zero(F.sum("spend").over(series.rangeBetween(-months, -1))),
                 "spend_after": or_zero(F.sum("spend").over(series.rangeBetween(1, months))),
             }
@@ -77,29 +80,53 @@ def _customer_months(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     )
 
 
-def _effects(activity: DataFrame) -> DataFrame:
-    """The joiners' mean lead over their matches, per ``spend_tier`` and, with a null tier, overall."""
-    month, outcome = F.col("month_no"), F.col("spend_after")
-    joins = month.eqNullSafe(F.col("join_month"))
+def _leads(activity: DataFrame) -> DataFrame:
+    """Per ``spend_tier``: the matched ``joiners``, their mean ``lead`` over their matches, and its ``variance``."""
+    month = F.col("month_no")
+    could_join = activity.where(~F.col("is_member") | (month <= F.col("join_month")))
+    ceiling = could_join.agg(F.percentile_approx("spend_after", WINSOR_QUANTILE)).scalar()
+    joins, outcome = month.eqNullSafe(F.col("join_month")), F.col("outcome")
     joiners, others = F.col("joiners"), F.col("others")
     strata = (
-        activity.where(~F.col("is_member") | (month <= F.col("join_month")))
-        .groupBy(month, _tier("spend_before").alias("spend_tier"))
+        could_join.withColumn("outcome", F.least("spend_after", ceiling))
+        .groupBy(month, "is_new", _tier("spend_before").alias("spend_tier"))
         .agg(
             F.count_if(joins).alias("joiners"),
             F.count_if(~joins).alias("others"),
             (F.avg(F.when(joins, outcome)) - F.avg(F.when(~joins, outcome))).alias("lead"),
-            F.var_samp(outcome).alias("variance"),
+            # Spend comes in whole units, so even a stratum of equal outcomes is not known more exactly than that.
+            F.greatest(F.var_samp(outcome), F.lit(1.0)).alias("spread"),
         )
         .where((joiners > 0) & (others > 0))
     )
-    return strata.rollup("spend_tier").agg(
+    return strata.groupBy("spend_tier").agg(
         F.sum(joiners).alias("joiners"),
-        (F.sum(F.col("lead") * joiners) / F.sum(joiners)).alias("effect"),
-        (F.sqrt(F.sum(F.col("variance") * joiners * (1 + joiners / others))) / F.sum(joiners)).alias("error"),
+        (F.sum(F.col("lead") * joiners) / F.sum(joiners)).alias("lead"),
+        (F.sum(F.col("spread") * joiners * (1 + joiners / others)) / F.sum(joiners) ** 2).alias("variance"),
     )
 
 
+def _pooled(leads: pa.Table) -> tuple[pa.Table, tuple[float, float | None]]:
+    """Each tier's ``uplift`` and ``error``, and the two for a tier without joiners.
+
+    This is empirical Bayes: a tier's lead is drawn toward the overall one, the more so the less the tiers differ beyond
+    what their own variances explain.
+    """
+    joiners, lead, variance = (leads[name].to_numpy() for name in ("joiners", "lead", "variance"))
+    weight = joiners / max(joiners.sum(), 1)
+    overall, overall_variance = weight @ lead, weight**2 @ variance
+    between_tiers = max(weight @ ((lead - overall) ** 2 - (1 - weight) * variance), 0.0)
+    trust = between_tiers / (between_tiers + variance)
+    per_tier = {
+        "spend_tier": leads["spend_tier"],
+        "joiners": leads["joiners"],
+        "uplift": trust * lead + (1 - trust) * overall,
+        "error": np.sqrt(trust * variance + (1 - trust) ** 2 * overall_variance),
+    }
+    usual_error = float(np.sqrt(between_tiers + overall_variance)) if len(lead) else None
+    return pa.table(per_tier), (float(overall), usual_error)
+
+
 def _prospects(activity: DataFrame, last_month: int, months: int) -> DataFrame:
     """Each non-member's tier now and, if they were already a customer, their tier a month ago and whether they came."""
     month = F.col("month_no")
@@ -117,9 +144,3 @@ def _prospects(activity: DataFrame, last_month: int, months: int) -> DataFrame:
             (F.count_if(month == last_month) > 0).alias("came"),
         )
     )
-
-
-def _return_counts(prospects: DataFrame) -> DataFrame:
-    return prospects.groupBy(F.col("earlier_tier").alias("spend_tier")).agg(
-        F.count("*").alias("observed"), F.count_if("came").alias("returned")
-    )

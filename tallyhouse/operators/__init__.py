@@ -1 +1,6 @@
-"""Transformations from DataFrames to a DataFrame. They know nothing about where tables are stored."""
+"""Transformations from DataFrames to a DataFrame. They know nothing about where tables are stored.
+
+Any key may hold a large share of the rows, so the operators follow two rules. Windows and many-to-many joins only see
+rows that a partial aggregate has already reduced, usually to one per key and day. Rows that must stay apart are joined
+through :mod:`.joins`, which broadcasts behind a size check and otherwise salts hot keys.
+"""

@@ -1,5 +1,6 @@
 """Food delivery: orders, couriers and ingredients.
 
 Arguments named ``customer_orders`` and ``runner_orders`` are the raw feeds. ``items`` (one row per pizza) and ``runs``
-(one row per attempt of a courier at an order) are the same feeds after :mod:`.cleaning`.
+(one row per attempt of a courier at an order) are the same feeds after :mod:`.cleaning`, and ``delivered`` is their
+join, :func:`.orders.delivered_pizzas`.
 """

@@ -6,8 +6,10 @@ A null id matches nothing, so it fails every lookup. A row can fail several chec
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.delivery.cleaning import MEASURE_READERS, is_unreadable
-from tallyhouse.operators.relational import skew_join
+from tallyhouse.operators.joins import list_join, skew_join
+from tallyhouse.operators.relational import filled, stack, tally
 
 ITEM_CHECKS = ("unknown_pizza", "pizza_without_run")
 RUN_CHECKS = (
@@ -18,20 +20,53 @@ RUN_CHECKS = (
 )
 
 
-def failing_items(customer_orders: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame) -> DataFrame:
+def irregular_orders(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """The orders that lack pizzas or do not have exactly one run, with their numbers of ``pizzas`` and ``runs``.
+
+    These are usually few, so the feeds can be checked against them without being shuffled.
+    """
+    rows = stack(
+        customer_orders.select("order_id", F.lit(False).alias("is_run")),
+        runner_orders.select("order_id", F.lit(True).alias("is_run")),
+    )
+    return (
+        filled(rows, "order_id")
+        .groupBy("order_id")
+        .agg(F.count_if(~F.col("is_run")).alias("pizzas"), F.count_if("is_run").alias("runs"))
+        .where((F.col("pizzas") == 0) | (F.col("runs") != 1))
+    )
+
+
+def unregistered_runners(runner_orders: DataFrame, runners: DataFrame) -> DataFrame:
+    """The couriers who ride without having signed up, with their number of ``unregistered_runs``."""
+    riding = tally(filled(runner_orders, "runner_id"), "runner_id", name="unregistered_runs")
+    return riding.join(runners.select("runner_id").distinct(), "runner_id", "anti")
+
+
+def failing_items(customer_orders: DataFrame, irregular: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """The raw pizza rows that fail any of :data:`ITEM_CHECKS`, with the names in ``failed_checks``."""
-    flagged = _flag_unmatched(customer_orders, pizza_names, "pizza_id", "unknown_pizza")
-    flagged = _flag_unmatched(flagged, runner_orders, "order_id", "pizza_without_run")
+    rows = skew_join(customer_orders, irregular.where(F.col("runs") == 0), "order_id", how="left")
+    rows = list_join(rows, tally(pizza_names, "pizza_id", name="listings"), "pizza_id", "left")
+    flagged = rows.select(
+        *customer_orders.columns,
+        F.col("listings").isNull().alias("unknown_pizza"),
+        _order_lacks("runs").alias("pizza_without_run"),
+    )
     return _failing(flagged, ITEM_CHECKS)
 
 
-def failing_runs(runner_orders: DataFrame, customer_orders: DataFrame, runners: DataFrame) -> DataFrame:
+def failing_runs(runner_orders: DataFrame, irregular: DataFrame, unregistered: DataFrame) -> DataFrame:
     """The raw runs that fail any of :data:`RUN_CHECKS`, with the names in ``failed_checks``."""
-    flagged = _flag_repeats(runner_orders, "order_id", "repeated_order")
-    flagged = _flag_unmatched(flagged, customer_orders, "order_id", "run_without_pizza")
-    flagged = _flag_unmatched(flagged, runners, "runner_id", "unknown_runner")
-    flagged = flagged.withColumns({f"unreadable_{measure}": is_unreadable(measure) for measure in MEASURE_READERS})
-    return _failing(flagged, RUN_CHECKS)
+    rows = skew_join(runner_orders, irregular.where(F.col("runs") > 0), "order_id", how="left")
+    rows = skew_join(rows, unregistered, "runner_id", how="left", probe=runner_orders)
+    suspects = rows.select(
+        *runner_orders.columns,
+        _order_lacks("pizzas").alias("run_without_pizza"),
+        (F.col("runner_id").isNull() | F.col("unregistered_runs").isNotNull()).alias("unknown_runner"),
+        (or_zero("runs") > 1).alias("repeated_order"),
+        *(is_unreadable(measure).alias(f"unreadable_{measure}") for measure in MEASURE_READERS),
+    ).where(F.greatest(*RUN_CHECKS))
+    return _failing(_flag_repeats(suspects, "order_id", "repeated_order"), RUN_CHECKS)
 
 
 def check_counts(table: DataFrame, failing: DataFrame, checks: tuple[str, ...]) -> DataFrame:
@@ -43,9 +78,8 @@ def check_counts(table: DataFrame, failing: DataFrame, checks: tuple[str, ...])
     )
 
 
-def _flag_unmatched(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
-    known = other.select(key).distinct().withColumn(flag, F.lit(False))
-    return skew_join(rows, known, key, how="left").fillna({flag: True})
+def _order_lacks(count: str) -> Column:
+    return F.col("order_id").isNull() | F.col(count).eqNullSafe(0)
 
 
 def _flag_repeats(rows: DataFrame, key: str, flag: str) -> DataFrame:
@@ -54,7 +88,7 @@ def _flag_repeats(rows: DataFrame, key: str, flag: str) -> DataFrame:
     Each input task first picks one row per key. Only those candidates are then compared across tasks. Both steps sort
     by the whole row, so the choice does not depend on how the input was split or on a task being retried.
     """
-    columns = rows.columns
+    columns = [column for column in rows.columns if column != flag]
 
     def follows_another(part: Column) -> Column:
         return F.row_number().over(Window.partitionBy(key, part).orderBy(*columns)) > 1

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import week_of_year, week_since
 from tallyhouse.functions.numbers import int_div, total
 from tallyhouse.operators.delivery.cleaning import clean_runs, is_delivered
-from tallyhouse.operators.relational import filled, rank_by_count, skew_join, stack, tally
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.relational import filled, stack, tally
+from tallyhouse.operators.totals import rank_by_count
 
 
 def weekly_signups(runners: DataFrame, first_weekday: str = "Friday") -> DataFrame:
@@ -48,7 +50,8 @@ def runner_scorecard(runners: DataFrame, runner_orders: DataFrame, customer_orde
     runs = clean_runs(filled(runner_orders, "runner_id").distinct()).select(
         "runner_id", "order_id", "distance", is_delivered().alias("is_delivered")
     )
-    loaded = skew_join(runs, tally(customer_orders, "order_id", name="pizzas"), "order_id", how="left")
+    sizes = tally(customer_orders, "order_id", name="pizzas")
+    loaded = skew_join(runs, sizes, "order_id", how="left", probe=runner_orders)
     delivered = F.col("is_delivered")
     totals = (
         stack(filled(runners, "runner_id"), loaded)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import canonical_integer, is_integer, list_ids, list_tokens, parse_integer
 from tallyhouse.operators.delivery.cleaning import is_changed
-from tallyhouse.operators.delivery.orders import deliveries_per_order
-from tallyhouse.operators.relational import filled, keep_greatest, skew_join, tally
+from tallyhouse.operators.joins import list_join
+from tallyhouse.operators.relational import filled, tally
 
 
 def standard_ingredients(pizza_recipes: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
@@ -36,34 +36,34 @@ def top_exclusion(items: DataFrame, pizza_toppings: DataFrame, by_id: bool = Fal
 
 
 def _most_listed(items: DataFrame, column: str, pizza_toppings: DataFrame, by_id: bool) -> DataFrame:
-    """Winners are picked before they are looked up, so an unknown one leaves the result empty."""
-    token = F.col("token")
+    """Winners are picked before they are looked up, so an unknown one leaves the result empty.
+
+    Entries are counted as text first. Parsing then only sees distinct ones, as long as no filter on the text alone
+    follows the count: Spark would move that to the scan, and read the feed a second time for the maximum.
+    """
+    token, times = F.col("token"), F.col("times")
     tokens = items.where(F.col(column) != "").select(F.explode(list_tokens(F.col(column))).alias("token"))
     counts = tally(tokens, F.rtrim(token).alias("token"), name="times").where(token != "")
     if by_id:
         spelling = F.when(is_integer(token), canonical_integer(token)).alias("token")
-        counts = counts.groupBy(spelling).agg(F.sum(F.when(is_integer(token), F.col("times"))).alias("times"))
-    winners = keep_greatest(counts, "times").withColumn("topping_id", parse_integer(token))
-    return winners.join(pizza_toppings, "topping_id").select("topping_name", "times")
+        counts = counts.groupBy(spelling).agg(F.sum(F.when(is_integer(token), times)).alias("times"))
+    winning_id = F.when(times == counts.agg(F.max(times)).scalar(), parse_integer(token))
+    return counts.withColumn("topping_id", winning_id).join(pizza_toppings, "topping_id").select("topping_name", times)
 
 
-def ingredient_usage(
-    items: DataFrame, runs: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
-) -> DataFrame:
+def ingredient_usage(delivered: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """Portions of every topping on delivered pizzas: those in the recipe, less those left out, plus those added.
 
-    Lists count as sets, and only a topping of the recipe can be left out. Pizzas are counted per type, role and topping
-    before recipes are looked at, so the order feed is never expanded to one row per standard topping.
+    Lists count as sets, and only a topping of the recipe can be left out. Pizzas are counted per type and list before
+    lists and recipes are spelled out, so the order feed is never expanded to one row per standard topping.
     """
     role, topping = F.col("role"), F.col("topping_id")
-    delivered = skew_join(items, deliveries_per_order(runs), "order_id", how="semi")
     lists = delivered.withColumn("recipe", F.lit(None).cast("string")).unpivot(
         "pizza_id", ["recipe", "exclusions", "extras"], "role", "list"
     )
-    listed = lists.where(~F.col("list").eqNullSafe("")).withColumn(
+    listed = tally(lists.where(~F.col("list").eqNullSafe("")), "pizza_id", role, "list", name="pizzas").withColumn(
         "topping_id", F.explode_outer(F.array_distinct(list_ids(F.col("list"))))
     )
-    known = filled(pizza_toppings, "topping_id").select(topping).distinct()
     recipes = (
         pizza_recipes.select("pizza_id", F.explode(list_ids(F.col("toppings"))).alias("topping_id"))
         .join(pizza_toppings, "topping_id", "semi")
@@ -73,18 +73,14 @@ def ingredient_usage(
     affected = F.when(role == "recipe", F.col("standard")).when(
         (role == "extras") | F.array_contains("standard", topping), F.array(topping)
     )
-    usage = (
-        tally(listed, "pizza_id", role, topping, name="pizzas")
-        .join(recipes, "pizza_id", "left")
-        .select(role, "pizzas", F.explode(affected).alias("topping_id"))
-    )
 
     def pizzas_with(name: str) -> Column:
         return total(F.when(role == name, F.col("pizzas")))
 
-    return (
-        known.join(usage, "topping_id", "left")
-        .groupBy("topping_id")
+    usage = (
+        list_join(listed, recipes, "pizza_id", "left")
+        .select(role, "pizzas", F.explode(affected).alias("topping_id"))
+        .groupBy(topping)
         .agg(
             pizzas_with("recipe").alias("in_recipe"),
             pizzas_with("exclusions").alias("left_out"),
@@ -92,6 +88,7 @@ def ingredient_usage(
         )
         .withColumn("portions", F.col("in_recipe") - F.col("left_out") + F.col("added"))
     )
+    return filled(pizza_toppings, "topping_id").select(topping).distinct().join(usage, "topping_id", "left").fillna(0)
 
 
 def popular_customisations(items: DataFrame, min_share: Fraction = Fraction(2, 1000)) -> DataFrame:

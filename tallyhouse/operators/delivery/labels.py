@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import list_ids
-from tallyhouse.operators.relational import collect_at_most, filled, skew_join
+from tallyhouse.operators.joins import list_join, skew_join
+from tallyhouse.operators.relational import collect_at_most, filled
 
 # The heading under which each list appears on a label.
 HEADINGS = {"exclusions": " - Exclude ", "extras": " - Extra "}
@@ -20,17 +21,18 @@ def item_labels(
     """
     toppings = filled(pizza_toppings, "topping_id", "topping_name")
     few_toppings = collect_at_most(toppings, max_inline_toppings)
-    parts = []
+    labelled, parts = items, []
     for column, heading in HEADINGS.items():
         names = f"{column}_names"
         if few_toppings is None:
-            items = skew_join(items, _names_per_list(items, column, toppings, names), column, how="left")
+            spelled = _names_per_list(items, column, toppings, names)
+            labelled = skew_join(labelled, spelled, column, how="left", probe=items)
         else:
-            items = items.withColumn(names, _names_inline(F.col(column), few_toppings))
+            labelled = labelled.withColumn(names, _names_inline(F.col(column), few_toppings))
         parts.append(F.concat(F.lit(heading), names))
     pizzas = pizza_names.groupBy("pizza_id").agg(F.min("pizza_name").alias("pizza_name"))
     label = F.concat("pizza_name", F.concat_ws("", *parts))
-    return skew_join(items, pizzas, "pizza_id", how="left").select(
+    return list_join(labelled, pizzas, "pizza_id", "left").select(
         "order_id", "customer_id", "pizza_id", "order_time", label.alias("order_item")
     )
 
@@ -53,7 +55,7 @@ def _names_per_list(items: DataFrame, column: str, toppings: DataFrame, names: s
     lists = items.select(column).distinct()
     entries = lists.select(column, F.posexplode(list_ids(F.col(column))).alias("position", "topping_id"))
     return (
-        skew_join(entries, least_names, "topping_id")
+        list_join(entries, least_names, "topping_id")
         .groupBy(column)
         .agg(F.expr("listagg(topping_name, ', ') WITHIN GROUP (ORDER BY position)").alias(names))
     )

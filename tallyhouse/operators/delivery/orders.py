@@ -1,23 +1,30 @@
-"""What is ordered and what is delivered.
-
-An order can have several delivered runs, and the counts of delivered pizzas count a pizza once for each. Runs are
-reduced to one row per order before they meet the pizzas, so that the two feeds never multiply.
-"""
+"""What is ordered and what is delivered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero, total
+from tallyhouse.functions.numbers import exact, or_zero, total
 from tallyhouse.operators.delivery.cleaning import is_changed, is_delivered
-from tallyhouse.operators.relational import filled, skew_join, tally
+from tallyhouse.operators.joins import list_join, skew_join
+from tallyhouse.operators.relational import filled, tally
 
 # Of an order's delivered runs, the least by these columns (nulls last) describes its trip.
 TRIP_COLUMNS = ("pickup_time", "runner_id", "distance", "duration")
 
 
-def deliveries_per_order(runs: DataFrame) -> DataFrame:
-    """One row per delivered order with its number of ``deliveries``."""
-    return tally(filled(runs, "order_id").where(is_delivered()), "order_id", name="deliveries")
+def delivered_pizzas(items: DataFrame, runs: DataFrame) -> DataFrame:
+    """The items of delivered orders, with their order's ``deliveries`` and the exact ``km`` of its ``measured`` ones.
+
+    An order can have several delivered runs, and most figures count a pizza once for each. Runs are reduced to one row
+    per order before they meet the pizzas, so that the two feeds never multiply.
+    """
+    per_order = (
+        runs.where(is_delivered())
+        .withColumn("km", exact(F.col("distance")))
+        .groupBy("order_id")
+        .agg(F.count("*").alias("deliveries"), F.count("km").alias("measured"), F.sum("km").alias("km"))
+    )
+    return skew_join(items, per_order, "order_id")
 
 
 def item_count(items: DataFrame) -> DataFrame:
@@ -30,43 +37,35 @@ def order_count(items: DataFrame) -> DataFrame:
     return items.agg(F.count_distinct("order_id").alias("unique_customer_orders"))
 
 
-def delivered_by_type(items: DataFrame, runs: DataFrame, pizza_names: DataFrame) -> DataFrame:
+def delivered_by_type(delivered: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Delivered pizzas per pizza name."""
-    delivered = skew_join(items, deliveries_per_order(runs), "order_id")
     per_type = delivered.groupBy("pizza_id").agg(F.sum("deliveries").alias("pizzas"))
     return per_type.join(pizza_names, "pizza_id").groupBy("pizza_name").agg(F.sum("pizzas").alias("delivered_count"))
 
 
 def ordered_by_customer_type(items: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Pizzas ordered per customer and pizza name, delivered or not."""
-    return tally(items.join(pizza_names, "pizza_id"), "customer_id", "pizza_name", name="order_count")
+    return tally(list_join(items, pizza_names, "pizza_id"), "customer_id", "pizza_name", name="order_count")
 
 
-def largest_order(items: DataFrame, runs: DataFrame) -> DataFrame:
-    """The most pizzas delivered for one order."""
-    sizes = items.groupBy("order_id").agg(F.count("pizza_id").alias("pizzas"))
-    delivered = sizes.join(deliveries_per_order(runs), "order_id")
-    return delivered.agg(F.max(F.col("pizzas") * F.col("deliveries")).alias("max_pizza_count"))
+def largest_order(delivered: DataFrame) -> DataFrame:
+    """The most pizzas delivered for one order, not counting rows without a pizza id."""
+    pizzas = total(F.when(F.col("pizza_id").isNotNull(), F.col("deliveries")))
+    return delivered.groupBy("order_id").agg(pizzas.alias("pizzas")).agg(F.max("pizzas").alias("max_pizza_count"))
 
 
-def changes_by_customer(items: DataFrame, runs: DataFrame) -> DataFrame:
+def changes_by_customer(delivered: DataFrame) -> DataFrame:
     """Each customer's delivered pizzas without changes, and those with an exclusion or extra."""
-    pizzas = items.select("order_id", "customer_id", is_changed().alias("changed"))
-    return (
-        skew_join(pizzas, deliveries_per_order(runs), "order_id")
-        .groupBy("customer_id")
-        .agg(
-            total(F.when(~F.col("changed"), F.col("deliveries"))).alias("count_no_change"),
-            total(F.when(F.col("changed"), F.col("deliveries"))).alias("count_atleast_1_change"),
-        )
+    changed = total(F.when(is_changed(), F.col("deliveries")))
+    return delivered.groupBy("customer_id").agg(
+        (F.sum("deliveries") - changed).alias("count_no_change"), changed.alias("count_atleast_1_change")
     )
 
 
-def both_changes(items: DataFrame, runs: DataFrame) -> DataFrame:
+def both_changes(delivered: DataFrame) -> DataFrame:
     """The number of delivered pizzas with both an exclusion and an extra."""
-    per_order = tally(items.where((F.col("exclusions") != "") & (F.col("extras") != "")), "order_id", name="pizzas")
-    delivered = per_order.join(deliveries_per_order(runs), "order_id")
-    return delivered.agg(total(F.col("pizzas") * F.col("deliveries")).alias("count_pizza_delivered"))
+    with_both = delivered.where((F.col("exclusions") != "") & (F.col("extras") != ""))
+    return with_both.agg(total("deliveries").alias("count_pizza_delivered"))
 
 
 def order_facts(items: DataFrame, runs: DataFrame) -> DataFrame:

@@ -1,32 +1,22 @@
 """The distance, duration and speed of delivered runs."""
 
-from decimal import Decimal
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_start
-from tallyhouse.functions.numbers import exact, int_div, rounded_ratio
+from tallyhouse.functions.numbers import int_div, rounded_measure_ratio, rounded_ratio
 from tallyhouse.operators.delivery.cleaning import is_delivered, measured_trips
-from tallyhouse.operators.relational import filled, skew_join
+from tallyhouse.operators.relational import filled
 
 
-def avg_distance(items: DataFrame, runs: DataFrame, grain: Literal["pizza", "order"] = "pizza") -> DataFrame:
+def avg_distance(delivered: DataFrame, grain: Literal["pizza", "order"] = "pizza") -> DataFrame:
     """Each customer's exact mean delivery distance to two places, counting a trip once per pizza or per order."""
-    carried = items.select("order_id", "customer_id")
-    carried = {"pizza": carried, "order": carried.distinct()}[grain]
-    per_order = (
-        runs.where(is_delivered())
-        .withColumn("km", exact(F.col("distance")))
-        .groupBy("order_id")
-        .agg(F.sum("km").alias("km"), F.count("km").alias("trips"))
-    )
-    return (
-        skew_join(carried, per_order, "order_id")
-        .groupBy("customer_id")
-        .agg(rounded_ratio(F.sum("km"), F.sum("trips"), 2).alias("avg_distance_travelled"))
-    )
+    carried = delivered.select("order_id", "customer_id", "km", "measured")
+    counted = {"pizza": carried, "order": carried.distinct()}[grain]
+    mean = rounded_ratio(F.sum("km"), F.sum("measured"), 2)
+    return counted.groupBy("customer_id").agg(mean.alias("avg_distance_travelled"))
 
 
 def duration_range(runs: DataFrame) -> DataFrame:
@@ -36,20 +26,14 @@ def duration_range(runs: DataFrame) -> DataFrame:
 
 def speed(runs: DataFrame) -> DataFrame:
     """Every delivered run with its hours, cut off after six decimals, and its km/h to two; sorted by courier."""
-    hours = int_div(F.col("duration").cast("bigint") * 1_000_000, 60) * F.lit(Decimal("0.000001"))
+    hours = int_div(F.col("duration").cast("bigint") * 1_000_000, 60) / 1_000_000
     return (
         runs.where(is_delivered())
         .withColumn("source_task", F.spark_partition_id())
         # The further sort keys let a range boundary fall inside a busy courier's rows, even among identical ones.
         .orderBy("runner_id", "order_id", "source_task")
-        .select(
-            "runner_id",
-            "order_id",
-            "distance",
-            "duration",
-            hours.cast("double").alias("duration_hrs"),
-            rounded_ratio(exact(F.col("distance")), hours, 2).alias("speed"),
-        )
+        .select("runner_id", "order_id", "distance", "duration", hours.alias("duration_hrs"))
+        .withColumn("speed", rounded_measure_ratio(F.col("distance"), F.col("duration_hrs"), 2))
     )
 
 

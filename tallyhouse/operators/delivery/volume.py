@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import weekday_name
@@ -37,20 +37,20 @@ def active_customers(items: DataFrame, spans: tuple[int, ...] = (1, 7, 28), prec
     """
     daily = (
         filled(items, "customer_id", "order_time")
-        .groupBy(F.to_date("order_time").alias("day"))
+        .groupBy(F.to_date("order_time").alias("order_date"))
         .agg(F.count("*").alias("pizzas"), F.hll_sketch_agg("customer_id", precision_bits).alias("sketch"))
+        .withColumn("day", F.unix_date("order_date"))
     )
-    age = F.col("age")
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("sketch")))).alias(f"customers_{span}d")
+    # The calendar is cut into blocks as long as the longest span. Each also gets the days of the block before it.
+    own_block = F.floor(F.col("day") / max(spans))
+    days = Window.partitionBy("block").orderBy("day")
+    estimates = {
+        f"customers_{span}d": F.hll_sketch_estimate(F.hll_union_agg("sketch").over(days.rangeBetween(1 - span, 0)))
         for span in spans
-    )
+    }
     return (
-        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
-        .withColumn("order_date", F.date_add("day", age))
-        # All sketches of a date are merged in one step; an empty partial union would lower the precision.
-        .repartition("order_date")
-        .groupBy("order_date")
-        .agg(F.max(F.when(age == 0, F.col("pizzas"))).alias("pizzas"), *estimates)
-        .where(F.col("pizzas").isNotNull())
+        daily.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        .withColumns(estimates)
+        .where(F.col("block") == own_block)
+        .select("order_date", "pizzas", *estimates)
     )

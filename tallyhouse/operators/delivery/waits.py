@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import minute_number, minutes_between
 from tallyhouse.functions.numbers import int_div, total, wide
 from tallyhouse.operators.delivery.cleaning import is_delivered
-from tallyhouse.operators.relational import filled, skew_join, tally
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.relational import filled, tally
 
 
 def pickup_minutes(items: DataFrame, runs: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def pickup_minutes(items: DataFrame, runs: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"pickup_times": pickup.isNotNull().cast("int"), "pickup_minutes": minute_number(pickup)})
     )
-    return skew_join(picked_up, ordered, "order_id").groupBy("runner_id").agg(_mean_wait().alias("avg_time_to_arrive"))
+    matched = skew_join(picked_up, ordered, "order_id", probe=runs)
+    return matched.groupBy("runner_id").agg(_mean_wait().alias("avg_time_to_arrive"))
 
 
 def prep_minutes_by_size(items: DataFrame, runs: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.operators.relational import filled, skew_join, stack
+from tallyhouse.operators.joins import list_join
+from tallyhouse.operators.relational import filled, stack
 
 
 def priced_purchases(
@@ -25,7 +26,7 @@ def priced_purchases(
         F.sum("price").alias("spend"),
         total(F.when(F.col("product_name") == F.lit(bonus_product), F.col("price"))).alias("bonus_spend"),
     )
-    return skew_join(purchases, prices, "product_id", how=how)
+    return list_join(purchases, prices, "product_id", how)
 
 
 def first_join_dates(members: DataFrame) -> DataFrame:

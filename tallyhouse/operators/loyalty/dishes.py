@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
+from tallyhouse.operators.joins import list_join, skew_join
 from tallyhouse.operators.loyalty.activity import first_join_dates, priced_purchases
-from tallyhouse.operators.relational import filled, skew_join, tally
+from tallyhouse.operators.relational import filled, tally
 
 
 def first_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -15,11 +16,8 @@ def first_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """
     first_day = F.when(F.bool_and(F.col("order_date").isNotNull()), F.min("order_date"))
     first_days = purchases.groupBy("customer_id").agg(first_day.alias("order_date"))
-    return (
-        skew_join(purchases, first_days, "customer_id", "order_date", match_nulls=True)
-        .join(menu, "product_id")
-        .select("customer_id", "order_date", "product_name")
-    )
+    opening = skew_join(purchases, first_days, "customer_id", "order_date", match_nulls=True)
+    return list_join(opening, menu, "product_id").select("customer_id", "order_date", "product_name")
 
 
 def best_seller_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -29,7 +27,7 @@ def best_seller_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     is_best_seller = F.col("product_id") == best_seller
     buyers = tally(purchases.where(is_best_seller), "customer_id", "product_id")
     names = tally(menu, "product_id", "product_name", name="listings")
-    return skew_join(buyers, names, "product_id").select(
+    return list_join(buyers, names, "product_id").select(
         "customer_id", "product_id", "product_name", (F.col("copies") * F.col("listings")).alias("purchase_count")
     )
 
@@ -37,14 +35,13 @@ def best_seller_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def favourite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most-bought products, ties included, labelled like ``ramen (3 times)``."""
     most_bought_first = Window.partitionBy("customer_id").orderBy(F.desc("copies"))
-    label = F.format_string("%s (%d times)", F.coalesce("product_name", F.lit("")), "copies")
-    return (
+    label = F.format_string("%s (%d times)", F.coalesce("product_name", F.lit("")), "copies").alias("most_popular_item")
+    favourites = (
         tally(filled(purchases, "product_id"), "customer_id", "product_id")
         .withColumn("place", F.rank().over(most_bought_first))
         .where(F.col("place") == 1)
-        .join(menu, "product_id")
-        .select("customer_id", "product_id", label.alias("most_popular_item"))
     )
+    return list_join(favourites, menu, "product_id").select("customer_id", "product_id", label)
 
 
 def menu_performance(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

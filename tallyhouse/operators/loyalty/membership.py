@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, total
+from tallyhouse.operators.joins import list_join, skew_join
 from tallyhouse.operators.loyalty.activity import customer_days, first_join_date, signups_so_far, timeline
-from tallyhouse.operators.relational import filled, skew_join
+from tallyhouse.operators.relational import filled
 
 LEDGER_COLUMNS = ("customer_id", "order_date", "product_name", "price", "member")
 
@@ -28,17 +29,14 @@ def _items_next_to_joining(purchases: DataFrame, menu: DataFrame, members: DataF
     nearest, on_side = (F.min, _has_joined()) if as_member else (F.max, ~_has_joined())
     anchors = members.groupBy("customer_id").agg(nearest("join_date").alias("join_date"))
     days = (
-        skew_join(purchases.join(menu, "product_id", "semi"), anchors, "customer_id")
+        skew_join(list_join(purchases, menu, "product_id", "semi"), anchors, "customer_id")
         .where(on_side)
         .groupBy("customer_id")
         .agg(nearest("order_date").alias("order_date"))
     )
     signups = skew_join(members, days, "customer_id").where(on_side)
-    return (
-        skew_join(purchases, signups, "customer_id", "order_date")
-        .join(menu, "product_id")
-        .select("customer_id", "product_name")
-    )
+    matched = skew_join(purchases, signups, "customer_id", "order_date")
+    return list_join(matched, menu, "product_id").select("customer_id", "product_name")
 
 
 def member_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -46,7 +44,8 @@ def member_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
 
     A purchase appears once for each menu row of its product and each sign-up of its buyer.
     """
-    return _ledger_rows(purchases, menu, members).select(*LEDGER_COLUMNS)
+    with_signups = skew_join(purchases, members, "customer_id", how="left")
+    return _ledger_rows(with_signups, menu).select(*LEDGER_COLUMNS)
 
 
 def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -66,18 +65,14 @@ def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
         )
     )
     ranked = skew_join(purchases, day_ranks, "customer_id", "order_date", how="left")
-    return _ledger_rows(ranked, menu, members).select(
-        *LEDGER_COLUMNS, F.when(_has_joined(), F.col("day_rank")).alias("ranking")
-    )
+    with_signups = skew_join(ranked, members, "customer_id", how="left", probe=purchases)
+    ranking = F.when(_has_joined(), F.col("day_rank"))
+    return _ledger_rows(with_signups, menu).select(*LEDGER_COLUMNS, ranking.alias("ranking"))
 
 
-def _ledger_rows(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def _ledger_rows(with_signups: DataFrame, menu: DataFrame) -> DataFrame:
     # The menu comes last, so that dish names are not carried through the shuffle by customer.
-    return (
-        purchases.join(members, "customer_id", "left")
-        .join(menu, "product_id")
-        .withColumn("member", F.when(_has_joined(), "Y").otherwise("N"))
-    )
+    return list_join(with_signups, menu, "product_id").withColumn("member", F.when(_has_joined(), "Y").otherwise("N"))
 
 
 def _has_joined() -> Column:

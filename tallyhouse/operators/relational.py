@@ -1,8 +1,4 @@
-"""Building blocks that stay balanced when one key holds a large share of the rows.
-
-The operators follow two rules. Windows and many-to-many joins only see rows that a partial aggregate has already
-reduced, usually to one per key and day. Rows that must stay apart meet aggregates in :func:`skew_join`.
-"""
+"""Small relational steps that the operators share."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -11,8 +7,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
-
 
 def filled(frame: DataFrame, *columns: str) -> DataFrame:
     """The rows without a null in ``columns``. Unlike ``dropna``, this filter reaches the file scan."""
@@ -35,50 +29,6 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
     return rows.agg(*(F.max(column).alias(column) for column in rows.columns))
 
 
-def skew_join(
-    facts: DataFrame, summary: DataFrame, *keys: str, how: str = "inner", match_nulls: bool = False
-) -> DataFrame:
-    """Join rows to an aggregate on equal ``keys`` in a way that lets Spark split a hot key over many tasks.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later step relies on
-    the join's partitioning. An aggregate on the join key breaks that, as its own partitioning is reused. Null-safe
-    equality hashes the keys differently, so the join gets shuffles of its own. Spark still broadcasts a side that it
-    finds small enough. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
-    """
-    if not match_nulls:
-        summary = filled(summary, *keys)
-        if how in ("inner", "semi"):
-            facts = filled(facts, *keys)
-    renamed = {key: f"_summary_{key}" for key in keys}
-    equal_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return facts.join(summary.withColumnsRenamed(renamed), equal_keys, how).drop(*renamed.values())
-
-
-def add_stored(
-    change: DataFrame, stored: DataFrame, key: str, sums: Sequence[str], maxima: Sequence[str] = ()
-) -> DataFrame:
-    """Running totals for the keys in ``change``: its ``sums`` plus the stored ones, and the greater of ``maxima``."""
-    earlier = stored.select(key, F.struct(*sums, *maxima).alias("_stored"))
-    combined = {name: F.col(name) + or_zero(F.col("_stored")[name]) for name in sums}
-    combined |= {name: F.greatest(name, F.col("_stored")[name]) for name in maxima}
-    return skew_join(change, earlier, key, how="left", match_nulls=True).withColumns(combined).drop("_stored")
-
-
-def keep_greatest(frame: DataFrame, column: str) -> DataFrame:
-    """All rows that tie for the greatest value of ``column``, found without sorting them into one task."""
-    return frame.where(F.col(column) == frame.agg(F.max(column)).scalar())
-
-
-def rank_by_count(frame: DataFrame, count: str, name: str) -> DataFrame:
-    """Add each row's overall rank by a count, greatest first; ties share a rank and leave a gap.
-
-    Only the distinct counts are sorted in one task. Counts that add up to n take fewer than ``sqrt(2n) + 1`` values.
-    """
-    above = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = tally(frame, count).select(count, (or_zero(F.sum("copies").over(above)) + 1).alias(name))
-    return skew_join(frame, ranks, count)
-
-
 def fill_months(
     monthly: DataFrame, key: str, measures: Sequence[str], first: Column | None = None, last: Column | None = None
 ) -> DataFrame:

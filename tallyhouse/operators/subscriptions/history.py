@@ -8,7 +8,8 @@ collapse equal rows before any window, so a history is bounded by the calendar a
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import filled, skew_join, tally
+from tallyhouse.operators.joins import list_join
+from tallyhouse.operators.relational import filled, tally
 
 # Plan names with a meaning of their own.
 TRIAL = "trial"
@@ -24,7 +25,7 @@ def is_plan(name: str) -> Column:
 
 def named_events(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Plan changes with their ``plan_name``; changes to unknown plans drop out."""
-    return subscriptions.join(plans, "plan_id")
+    return list_join(subscriptions, plans, "plan_id")
 
 
 def successions(events: DataFrame, *order: str) -> DataFrame:
@@ -49,7 +50,7 @@ def successions(events: DataFrame, *order: str) -> DataFrame:
 
 def valid_changes(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """The rows that have a customer, a date and a known plan."""
-    return filled(subscriptions, "customer_id", "start_date").join(plans, "plan_id", "semi")
+    return list_join(filled(subscriptions, "customer_id", "start_date"), plans, "plan_id", "semi")
 
 
 def settle(changes: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def events_with_churn(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """:func:`settled_events` with the flag ``is_churn``."""
     kinds = plans.groupBy("plan_id").agg((F.count_if(is_plan(CHURN)) > 0).alias("is_churn"))
     return (
-        skew_join(filled(subscriptions, "customer_id", "start_date"), kinds, "plan_id")
+        list_join(filled(subscriptions, "customer_id", "start_date"), kinds, "plan_id")
         .groupBy("customer_id", "start_date")
         .agg(F.max("plan_id").alias("plan_id"), F.max_by("is_churn", "plan_id").alias("is_churn"))
     )

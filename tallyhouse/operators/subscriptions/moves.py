@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_year
 from tallyhouse.functions.numbers import or_zero, percent
+from tallyhouse.operators.joins import list_join
 from tallyhouse.operators.relational import filled
 from tallyhouse.operators.subscriptions.history import (
     PRO_MONTHLY,
@@ -44,7 +45,7 @@ def downgrades(
     return (
         successions(filled(subscriptions, "customer_id"), "start_date", "plan_id")
         .where((F.col("next.plan_id") == to_plan_id) & in_year(F.col("next.start_date"), year))
-        .join(plans.where(is_plan(from_plan)), "plan_id", "semi")
+        .transform(list_join, plans.where(is_plan(from_plan)), "plan_id", "semi")
         .agg(F.count_distinct("customer_id").alias("customer_count"))
     )
 
@@ -60,7 +61,7 @@ def downgrades_in_plan_order(
     reached = (
         successions(filled(subscriptions, "customer_id", "plan_id"), "plan_id", "start_date")
         .where(F.col("start_date") <= until)
-        .join(plans.where(is_plan(from_plan)), "plan_id", "semi")
+        .transform(list_join, plans.where(is_plan(from_plan)), "plan_id", "semi")
         .groupBy(F.col("next.plan_id").alias("to_plan_id"))
         .agg(F.count_distinct("customer_id").alias("customers"))
     )

@@ -19,6 +19,10 @@ def _runs(spark: SparkSession, data_dir: str, missing_as_zero: bool = False) ->
     return cleaning.clean_runs(read_table(spark, data_dir, "runner_orders"), missing_as_zero)
 
 
+def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.delivered_pizzas(_items(spark, data_dir), _runs(spark, data_dir, missing_as_zero=True))
+
+
 def clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the ordered pizzas with one spelling for an empty topping list."""
     return delivery_jobs.stage_items(spark, data_dir, fresh_folder(spark, "items"))
@@ -67,7 +71,7 @@ def order_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered pizzas per pizza name."""
     names = read_table(spark, data_dir, "pizza_names")
-    return orders.delivered_by_type(_items(spark, data_dir), _runs(spark, data_dir), names)
+    return orders.delivered_by_type(_delivered(spark, data_dir), names)
 
 
 def ordered_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,17 +81,17 @@ def ordered_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most pizzas delivered for one order."""
-    return orders.largest_order(_items(spark, data_dir), _runs(spark, data_dir))
+    return orders.largest_order(_delivered(spark, data_dir))
 
 
 def changes_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's delivered pizzas with and without changes."""
-    return orders.changes_by_customer(_items(spark, data_dir), _runs(spark, data_dir))
+    return orders.changes_by_customer(_delivered(spark, data_dir))
 
 
 def both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of delivered pizzas with both an exclusion and an extra."""
-    return orders.both_changes(_items(spark, data_dir), _runs(spark, data_dir))
+    return orders.both_changes(_delivered(spark, data_dir))
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,12 +156,12 @@ def prep_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's mean delivery distance, weighted by pizza."""
-    return trips.avg_distance(_items(spark, data_dir), _runs(spark, data_dir, missing_as_zero=True))
+    return trips.avg_distance(_delivered(spark, data_dir))
 
 
 def avg_distance_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's mean delivery distance, counting every trip once."""
-    return trips.avg_distance(_items(spark, data_dir), _runs(spark, data_dir, missing_as_zero=True), grain="order")
+    return trips.avg_distance(_delivered(spark, data_dir), grain="order")
 
 
 def duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +218,7 @@ def item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portions of each topping used on delivered pizzas."""
     lists = read_tables(spark, data_dir, "pizza_recipes", "pizza_toppings")
-    return ingredients.ingredient_usage(_items(spark, data_dir), _runs(spark, data_dir), *lists)
+    return ingredients.ingredient_usage(_delivered(spark, data_dir), *lists)
 
 
 def popular_customisations(spark: SparkSession, data_dir: str) -> DataFrame:

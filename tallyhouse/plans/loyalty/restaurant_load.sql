@@ -5,7 +5,8 @@ WITH cell AS (
 layout(target_table, width, place, name, kind) AS (
     VALUES ('purchases', 3, 1, 'customer_id', 'text'), ('purchases', 3, 2, 'order_date', 'date'),
            ('purchases', 3, 3, 'product_id', 'bigint'),
-           ('menu', 3, 1, 'product_id', 'bigint'), ('menu', 3, 2, 'product_name', 'text'), ('menu', 3, 3, 'price', 'int'),
+           ('menu', 3, 1, 'product_id', 'bigint'), ('menu', 3, 2, 'product_name', 'text'),
+           ('menu', 3, 3, 'price', 'int'),
            ('members', 2, 1, 'customer_id', 'text'), ('members', 2, 2, 'join_date', 'date')
 ),
 typed AS (

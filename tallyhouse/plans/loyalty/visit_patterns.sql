@@ -1,7 +1,8 @@
 WITH visit AS (
     SELECT customer_id, order_date, order_date - lag(order_date) OVER history AS gap,
            order_date - (row_number() OVER history)::INTEGER AS streak
-    FROM (SELECT DISTINCT customer_id, order_date FROM purchases WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+    FROM (SELECT DISTINCT customer_id, order_date FROM purchases)
+    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
     WINDOW history AS (PARTITION BY customer_id ORDER BY order_date)
 ),
 sized AS (

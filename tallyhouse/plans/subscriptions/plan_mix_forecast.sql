@@ -19,7 +19,8 @@ flow AS (
     SELECT DISTINCT plan_id, plan_id, if(plan_id IN (SELECT plan_id FROM observed), 0, 1) FROM period
 ),
 forecast(months_ahead, plan_id, expected_customers) AS (
-    SELECT 0, plan_id, (count(*) FILTER (is_current OR valid_to > DATE '2020-12-31'))::DOUBLE FROM period GROUP BY plan_id
+    SELECT 0, plan_id, (count(*) FILTER (is_current OR valid_to > DATE '2020-12-31'))::DOUBLE
+    FROM period GROUP BY plan_id
     UNION ALL
     SELECT months_ahead + 1, next_plan_id, sum(expected_customers * rate)
     FROM forecast JOIN flow USING (plan_id)

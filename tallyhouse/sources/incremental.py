@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import skew_join
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.files import child, finished_folders
 from tallyhouse.sources.writers import claim
 

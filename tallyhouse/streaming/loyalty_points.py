@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.loyalty.points import STANDARD_RULES, PointsRules, daily_points
-from tallyhouse.operators.relational import add_stored, skew_join
+from tallyhouse.operators.totals import add_stored
 from tallyhouse.sources.incremental import KeyedTable
 from tallyhouse.sources.readers import read_stream, read_tables, require_columns
 from tallyhouse.streaming.micro_batches import CATCH_UP, Pace, run_stream

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import minute_number, minutes_between
 from tallyhouse.operators.delivery.cleaning import clean_runs, is_delivered
-from tallyhouse.operators.relational import filled, skew_join, stack
+from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.relational import filled, stack
 from tallyhouse.sources.incremental import AppendTable
 from tallyhouse.sources.readers import read_stream
 from tallyhouse.streaming.micro_batches import CATCH_UP, Pace, run_stream
 
 EVENT_SCHEMA = "order_id bigint, is_pickup boolean, event_time timestamp_ntz, runner_id bigint"
-MATCH_SCHEMA = "order_id bigint, order_time timestamp_ntz, runner_id bigint, pickup_time timestamp_ntz, wait_minutes int"
+MATCH_SCHEMA = (
+    "order_id bigint, order_time timestamp_ntz, runner_id bigint, pickup_time timestamp_ntz, wait_minutes int"
+)
 
 
 def stream_order_pickups(
@@ -29,7 +32,7 @@ def stream_order_pickups(
 
     def apply_batch(events: DataFrame, batch: int) -> None:
         seen = history.read(before=batch, matching=events.select("order_id"))
-        unseen = skew_join(events.distinct(), seen, *events.columns, how="anti", match_nulls=True)
+        unseen = null_safe_join(events.distinct(), seen, *events.columns, how="anti")
         new = history.append(unseen, batch)
         known = stack(new.withColumn("is_new", F.lit(True)), seen.withColumn("is_new", F.lit(False)))
         matches.append(_new_matches(known, max_wait_minutes), batch)

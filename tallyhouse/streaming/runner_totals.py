@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.delivery.cleaning import clean_runs, is_delivered
-from tallyhouse.operators.relational import add_stored, skew_join
+from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.totals import add_stored
 from tallyhouse.sources.incremental import AppendTable, KeyedTable
 from tallyhouse.sources.readers import read_stream
 from tallyhouse.streaming.micro_batches import CATCH_UP, Pace, run_stream
@@ -33,7 +34,7 @@ def stream_runner_totals(spark: SparkSession, input_dir: str, output_dir: str, p
         as_sent = F.struct("pickup_time", "distance", "duration", "cancellation")
         arrived = runner_orders.distinct().withColumn("as_sent", as_sent)
         seen = staged.read(before=batch, matching=runner_orders.select("order_id"))
-        unseen = skew_join(arrived, seen, "order_id", "runner_id", "as_sent", how="anti", match_nulls=True)
+        unseen = null_safe_join(arrived, seen, "order_id", "runner_id", "as_sent", how="anti")
         change = _totals(staged.append(clean_runs(unseen), batch))
         sums = ["runs", "delivered", "total_km", "total_minutes"]
         totals.upsert(add_stored(change, totals.read(before=batch), "runner_id", sums, ["last_pickup"]), batch)

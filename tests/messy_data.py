@@ -104,7 +104,8 @@ def _delivery(rng: random.Random) -> dict[str, list[tuple]]:
 
     def run() -> tuple:
         order = some_order(15, 120)
-        pickup = rng.choice([rng.choice(BLANKS), rng.choice(BAD_TIMES), f" {time_of(order)} ", *[str(time_of(order))] * 5])
+        odd_pickups = [rng.choice(BLANKS), rng.choice(BAD_TIMES), f" {time_of(order)} "]
+        pickup = rng.choice(odd_pickups + [str(time_of(order))] * 5)
         measures = (rng.choice(texts + texts[:8] * 2 + BLANKS) for texts in (DISTANCES, DURATIONS))
         return order, rng.choice([None, *range(10)]), pickup, *measures, rng.choice(BLANKS * 4 + REASONS)
 

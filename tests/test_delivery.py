@@ -34,6 +34,11 @@ def runs(spark):
     return cleaning.clean_runs(frame(spark, "runner_orders", RUNNER_ORDERS), missing_as_zero=True)
 
 
+@pytest.fixture(scope="module")
+def delivered(items, runs):
+    return orders.delivered_pizzas(items, runs)
+
+
 @pytest.fixture(scope="module")
 def names(spark):
     return frame(spark, "pizza_names", [(1, "Comet"), (2, "Harvest")])
@@ -69,19 +74,19 @@ def test_unreadable_runs_name_each_lost_measure(spark):
     assert_rows(found, [(*garbled, "pickup_time"), (*garbled, "duration")])
 
 
-def test_headline_figures(items, runs):
+def test_headline_figures(items, runs, delivered):
     assert_rows(orders.item_count(items), [(7,)])
     assert_rows(orders.order_count(items), [(5,)])
-    assert_rows(orders.largest_order(items, runs), [(3,)])
-    assert_rows(orders.both_changes(items, runs), [(1,)])
+    assert_rows(orders.largest_order(delivered), [(3,)])
+    assert_rows(orders.both_changes(delivered), [(1,)])
     assert_rows(trips.duration_range(runs), [(20,)])
 
 
-def test_pizzas_by_type_and_customer(items, runs, names):
-    assert_rows(orders.delivered_by_type(items, runs, names), [("Comet", 3), ("Harvest", 3)])
+def test_pizzas_by_type_and_customer(items, delivered, names):
+    assert_rows(orders.delivered_by_type(delivered, names), [("Comet", 3), ("Harvest", 3)])
     ordered = [(11, "Comet", 2), (11, "Harvest", 2), (12, "Comet", 2), (13, "Harvest", 1)]
     assert_rows(orders.ordered_by_customer_type(items, names), ordered)
-    assert_rows(orders.changes_by_customer(items, runs), [(11, 1, 3), (12, 0, 1), (13, 0, 1)])
+    assert_rows(orders.changes_by_customer(delivered), [(11, 1, 3), (12, 0, 1), (13, 0, 1)])
 
 
 def test_volume(items):
@@ -111,9 +116,9 @@ def test_no_line_is_fitted_when_all_orders_have_one_size(items, runs):
     assert_rows(waits.prep_time_fit(items.where("order_id <> 2"), runs), [(3, None, None, None)])
 
 
-def test_mean_distance_rounds_half_up(items, runs):
-    assert_rows(trips.avg_distance(items, runs), [(11, 8.13), (12, 12.0), (13, 6.0)])
-    assert_rows(trips.avg_distance(items, runs, grain="order"), [(11, 8.75), (12, 12.0), (13, 6.0)])
+def test_mean_distance_rounds_half_up(delivered):
+    assert_rows(trips.avg_distance(delivered), [(11, 8.13), (12, 12.0), (13, 6.0)])
+    assert_rows(trips.avg_distance(delivered, grain="order"), [(11, 8.75), (12, 12.0), (13, 6.0)])
 
 
 def test_speed_uses_hours_cut_after_six_decimals(runs):
@@ -143,9 +148,9 @@ def test_an_unknown_winner_of_any_length_leaves_no_row(spark, toppings):
     assert_rows(ingredients.top_extra(lists, toppings, by_id=True), [])
 
 
-def test_ingredient_usage(items, runs, recipes, toppings):
+def test_ingredient_usage(delivered, recipes, toppings):
     expected = [(1, 3, 1, 0, 2), (2, 3, 1, 0, 2), (3, 6, 1, 0, 5), (4, 3, 0, 2, 5), (10, 3, 0, 3, 6)]
-    assert_rows(ingredients.ingredient_usage(items, runs, recipes, toppings), expected)
+    assert_rows(ingredients.ingredient_usage(delivered, recipes, toppings), expected)
 
 
 def test_item_labels(items, names, toppings):
@@ -168,9 +173,10 @@ def test_labels_are_the_same_when_the_topping_list_is_too_long_to_inline(spark,
 
 
 def test_the_same_runs_are_flagged_however_the_feed_is_split(spark, messy_dir):
-    feed, *others = read_tables(spark, messy_dir, "runner_orders", "customer_orders", "runners")
+    feed, customer_orders, runners = read_tables(spark, messy_dir, "runner_orders", "customer_orders", "runners")
+    causes = audit.irregular_orders(customer_orders, feed), audit.unregistered_runners(feed, runners)
 
     def flagged(runner_orders):
-        return audit.failing_runs(runner_orders, *others).selectExpr("to_json(struct(*))")
+        return audit.failing_runs(runner_orders, *causes).selectExpr("to_json(struct(*))")
 
     assert_rows(flagged(feed.repartition(7)), flagged(feed))

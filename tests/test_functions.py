@@ -25,7 +25,7 @@ def evaluate(spark, function, *columns):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (text.blank_to_empty, {None: "", " ": "", "NuLL ": "", " null": " null", "null\n": "null\n", " 1, 2 ": " 1, 2"}),
+        (text.blank_to_empty, {None: "", " ": "", "NuLL ": "", " null": " null", "null\n": "null\n", " 1,2 ": " 1,2"}),
         (text.is_placeholder, {None: None, "": True, " Null ": True, "nul": False, "\t": False}),
         (text.parse_integer, {" +07 ": 7, "-0": 0, "1.0": None, "1\n": None, "١": None, "9" * 19: None, "": None}),
         (text.canonical_integer, {" +007 ": "7", "-00": "0", "000": "0", "-010": "-10", "9" * 30: "9" * 30}),

@@ -35,7 +35,7 @@ def test_a_report_rerun_after_a_stop_publishes_every_answer_once(spark, messy_di
         publish(spark, messy_dir, str(tmp_path))
     assert_matches_spec(publish(spark, messy_dir, str(tmp_path)), f"{domain}/report", messy_dir)
 
-    names = {path.stem for path in tmp_path.glob("*.parquet")} - {"unreadable_runs"}
+    names = {path.stem for path in tmp_path.glob("*.parquet")} - {"unreadable_runs", "delivered_pizzas"}
     assert len(names) == table_count
     for name in names:
         assert_matches_spec(stored(spark, tmp_path, name), f"{domain}/{SPEC_NAMES.get(name, name)}", messy_dir)
@@ -43,7 +43,11 @@ def test_a_report_rerun_after_a_stop_publishes_every_answer_once(spark, messy_di
 
 @pytest.mark.parametrize(
     ("domain", "table", "column"),
-    [("loyalty", "menu", "price"), ("delivery", "runner_orders", "duration"), ("subscriptions", "subscriptions", "plan_id")],
+    [
+        ("loyalty", "menu", "price"),
+        ("delivery", "runner_orders", "duration"),
+        ("subscriptions", "subscriptions", "plan_id"),
+    ],
 )
 def test_a_missing_column_stops_a_report_before_it_writes(spark, messy, tmp_path, domain, table, column):
     data_dir = add_files(tmp_path / "in", **{name: rows for name, rows in messy.items() if name != table})

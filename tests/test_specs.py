@@ -24,7 +24,12 @@ def test_text_is_read_alike_without_ansi_mode(spark, configure, messy_dir, name)
 
 @pytest.mark.parametrize(
     "name",
-    ["delivery/speed", "subscriptions/events_since", "subscriptions/plan_mix_at", "subscriptions/plan_mix_at_inclusive"],
+    [
+        "delivery/speed",
+        "subscriptions/events_since",
+        "subscriptions/plan_mix_at",
+        "subscriptions/plan_mix_at_inclusive",
+    ],
 )
 def test_sorted_by_first_column_with_nulls_first(spark, messy_dir, name):
     keys = [row[0] for row in QUERIES[name](spark, messy_dir).collect()]

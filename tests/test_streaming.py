@@ -51,7 +51,8 @@ def test_a_pickup_may_arrive_before_its_order(spark, tmp_path):
     pizza = (1, 1, 1, "", "", "2021-03-01 23:00:30")
     on_time, too_late = (1, 7, "2021-03-02 01:00:30", None, None, ""), (1, 8, "2021-03-02 01:00:31", None, None, "")
     match = (1, "2021-03-01 23:00:30", 7, "2021-03-02 01:00:30", 120)
-    for pizzas, runs, expected in [([], [on_time, too_late], []), ([pizza], [], [match]), ([pizza], [on_time], [match])]:
+    arrivals = [([], [on_time, too_late], []), ([pizza], [], [match]), ([pizza], [on_time], [match])]
+    for pizzas, runs, expected in arrivals:
         data_dir = add_files(tmp_path / "in", customer_orders=pizzas, runner_orders=runs)
         assert_rows(order_pickups.stream_order_pickups(spark, data_dir, str(tmp_path / "out")), expected)
 

@@ -90,5 +90,5 @@ def test_gap_histograms_equal_a_count_of_all_pairs(spark, tables, starts, width)
 
     spans = [(0, width), *((edge + 1, edge + width) for edge in range(width, 41, width))]
     filled = {span: inside for span in spans if (inside := [gap for gap in gaps if span[0] <= gap <= span[1]])}
-    expected = [(f"{low}-{high} days", len(inside), sum(inside) // len(inside)) for (low, high), inside in filled.items()]
+    expected = [(f"{low}-{high} days", len(days), sum(days) // len(days)) for (low, high), days in filled.items()]
     assert rows_of(upgrades.days_to_annual_aligned_bins(changes, tables[1], width)) == expected
