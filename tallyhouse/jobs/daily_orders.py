@@ -1,8 +1,7 @@
 """Keep a stored daily order summary current as rows of either delivery feed arrive, however late.
 
-A late run names only its order, and a late pizza can move its order to an earlier day. So one state per order is
-stored beside the summary. A batch takes the old states of the orders it touches out of their days and puts the new
-ones in; no earlier feed row is read again.
+A late run names only its order, and a late pizza can move its order to an earlier day. So each batch also stores
+one short row per order. Later batches look up only the orders that they touch, and no feed row is read twice.
 """
 
 from datetime import date
@@ -11,16 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.delivery.cleaning import clean_runs
-from tallyhouse.operators.delivery.daily_summary import (
-    DAY_COUNTS,
-    ORDER_COUNTS,
-    day_shares,
-    day_totals,
-    order_evidence,
-    order_states,
-)
+from tallyhouse.operators.delivery.daily_summary import DAY_COUNTS, ORDER_COUNTS, day_changes, order_progress
 from tallyhouse.operators.totals import add_stored
-from tallyhouse.sources.incremental import KeyedTable
+from tallyhouse.sources.incremental import AppendTable, KeyedTable
 from tallyhouse.sources.readers import read_checked
 
 ORDER_SCHEMA = "order_id bigint, order_date date, " + ", ".join(f"{name} bigint" for name in ORDER_COUNTS)
@@ -38,24 +30,18 @@ def apply_batch(customer_orders: DataFrame, runner_orders: DataFrame, output_dir
     Identical rows are separate pizzas, so only the number tells a repeated batch from a new one. Numbers must rise.
     """
     spark = customer_orders.sparkSession
-    orders = KeyedTable(spark, output_dir, "order_states", ORDER_SCHEMA, ["order_id"])
+    progress = AppendTable(spark, output_dir, "order_progress", ORDER_SCHEMA)
     days = day_table(spark, output_dir)
 
-    evidence = order_evidence(customer_orders, clean_runs(runner_orders))
-    orders.upsert(order_states(evidence, orders.read(before=batch, matching=evidence.select("order_id"))), batch)
+    progress.append(order_progress(customer_orders, clean_runs(runner_orders)), batch)
     # This also catches up on an earlier batch that stopped between the two tables.
-    for pending in sorted(set(orders.batches()) - set(days.batches())):
-        _restate_days(orders, days, pending)
+    for pending in sorted(set(progress.batches()) - set(days.batches())):
+        new = progress.written_by(pending)
+        change = day_changes(new, progress.read(before=pending, matching=new.select("order_id")))
+        days.upsert(add_stored(change, days.read(), "order_date", DAY_COUNTS), pending)
     return days.read().where(F.col("order_count") > 0)
 
 
-def _restate_days(orders: KeyedTable, days: KeyedTable, batch: int) -> None:
-    new_states = orders.written_by(batch)
-    old_states = orders.read(before=batch, matching=new_states.select("order_id"))
-    change = day_totals(day_shares(new_states), day_shares(old_states, sign=-1))
-    days.upsert(add_stored(change, days.read(before=batch), "order_date", DAY_COUNTS), batch)
-
-
 def refresh(spark: SparkSession, input_dir: str, output_dir: str, batch: int) -> DataFrame:
     """Apply the feed rows in ``input_dir`` to the stored daily summary as one numbered batch."""
     return apply_batch(*read_checked(spark, input_dir, "customer_orders", "runner_orders"), output_dir, batch)

@@ -23,24 +23,21 @@ RUN_CHECKS = (
 def irregular_orders(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """The orders that lack pizzas or do not have exactly one run, with their numbers of ``pizzas`` and ``runs``.
 
-    These are usually few, so the feeds can be checked against them without being shuffled.
+    Only ids are shuffled to find them. The wide feed rows are then checked against this much smaller table.
     """
-    rows = stack(
-        customer_orders.select("order_id", F.lit(False).alias("is_run")),
-        runner_orders.select("order_id", F.lit(True).alias("is_run")),
-    )
-    return (
-        filled(rows, "order_id")
-        .groupBy("order_id")
-        .agg(F.count_if(~F.col("is_run")).alias("pizzas"), F.count_if("is_run").alias("runs"))
-        .where((F.col("pizzas") == 0) | (F.col("runs") != 1))
-    )
+    counts = _rows_per_key("order_id", pizzas=customer_orders, runs=runner_orders)
+    return counts.where((F.col("pizzas") == 0) | (F.col("runs") != 1))
 
 
 def unregistered_runners(runner_orders: DataFrame, runners: DataFrame) -> DataFrame:
     """The couriers who ride without having signed up, with their number of ``unregistered_runs``."""
-    riding = tally(filled(runner_orders, "runner_id"), "runner_id", name="unregistered_runs")
-    return riding.join(runners.select("runner_id").distinct(), "runner_id", "anti")
+    counts = _rows_per_key("runner_id", signups=runners, unregistered_runs=runner_orders)
+    return counts.where(F.col("signups") == 0).drop("signups")
+
+
+def _rows_per_key(key: str, **tables: DataFrame) -> DataFrame:
+    rows = stack(*(table.select(key, F.lit(1).alias(name)) for name, table in tables.items()))
+    return filled(rows, key).groupBy(key).agg(*(F.count(name).alias(name) for name in tables))
 
 
 def failing_items(customer_orders: DataFrame, irregular: DataFrame, pizza_names: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The daily order summary, in steps that can be applied to one batch of feed rows at a time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
@@ -11,33 +11,38 @@ ORDER_COUNTS = ("pizzas", "runs", "deliveries")
 DAY_COUNTS = ("order_count", "pizzas", "delivered_orders", "cancelled_orders", "open_orders")
 
 
-def order_evidence(items: DataFrame, runs: DataFrame) -> DataFrame:
-    """What each row of either feed says about its order, in the columns of :func:`order_states`."""
+def order_progress(items: DataFrame, runs: DataFrame) -> DataFrame:
+    """What a batch says about each order: the earliest date, and the :data:`ORDER_COUNTS` that it adds."""
     ordered = items.select("order_id", F.to_date("order_time").alias("order_date"), F.lit(1).alias("pizzas"))
     assigned = runs.select("order_id", F.lit(1).alias("runs"), is_delivered().cast("int").alias("deliveries"))
-    return filled(stack(ordered, assigned), "order_id")
-
-
-def order_states(*evidence: DataFrame) -> DataFrame:
-    """One row per order with its earliest date and its counts. Earlier states can be passed in as evidence."""
-    counts = (total(name).alias(name) for name in ORDER_COUNTS)
-    return stack(*evidence).groupBy("order_id").agg(F.min("order_date").alias("order_date"), *counts)
-
-
-def day_shares(states: DataFrame, sign: int = 1) -> DataFrame:
-    """What each dated order adds to its day's counts or, with ``sign=-1``, what taking it away does."""
-    has_run, delivered = F.col("runs") > 0, F.col("deliveries") > 0
-    shares = {
-        "order_count": F.lit(1),
-        "pizzas": F.col("pizzas"),
-        "delivered_orders": delivered,
-        "cancelled_orders": has_run & ~delivered,
-        "open_orders": ~has_run,
-    }
-    signed = ((share.cast("bigint") * sign).alias(name) for name, share in shares.items())
-    return filled(states, "order_date").select("order_date", *signed)
-
-
-def day_totals(*shares: DataFrame) -> DataFrame:
-    """One row per day. Earlier totals can be passed in as shares."""
-    return stack(*shares).groupBy("order_date").agg(*(F.sum(name).alias(name) for name in DAY_COUNTS))
+    return filled(stack(ordered, assigned), "order_id").groupBy("order_id").agg(*_order_state(F.lit(True)))
+
+
+def day_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """How the :data:`DAY_COUNTS` change when ``new`` :func:`order_progress` joins the ``earlier`` of the same orders.
+
+    Each order's old state is taken out of its old day, and its new state is put into its new day.
+    """
+    progress = stack(new.withColumn("is_earlier", F.lit(False)), earlier.withColumn("is_earlier", F.lit(True)))
+    old_and_new = F.array(
+        F.struct(F.lit(-1).alias("sign"), *_order_state(F.col("is_earlier"))),
+        F.struct(F.lit(1).alias("sign"), *_order_state(F.lit(True))),
+    )
+    states = progress.groupBy("order_id").agg(old_and_new.alias("states")).select(F.inline("states"))
+    sign, has_run, delivered = F.col("sign"), F.col("runs") > 0, F.col("deliveries") > 0
+    return (
+        filled(states, "order_date")
+        .groupBy("order_date")
+        .agg(
+            F.sum(sign).alias("order_count"),
+            F.sum(sign * F.col("pizzas")).alias("pizzas"),
+            total(F.when(delivered, sign)).alias("delivered_orders"),
+            total(F.when(has_run & ~delivered, sign)).alias("cancelled_orders"),
+            total(F.when(~has_run, sign)).alias("open_orders"),
+        )
+    )
+
+
+def _order_state(counts_row: Column) -> list[Column]:
+    earliest = F.min(F.when(counts_row, F.col("order_date"))).alias("order_date")
+    return [earliest, *(total(F.when(counts_row, F.col(name))).alias(name) for name in ORDER_COUNTS)]

@@ -80,10 +80,12 @@ def prep_time_fit(items: DataFrame, runs: DataFrame) -> DataFrame:
         .withColumn("wait", minutes_between(F.col("order_time"), F.col("pickup_time")))
         .where(F.col("wait") >= 0)
     )
-    spread = F.stddev_pop("pizzas") * F.stddev_pop("wait")
+    # Merging partial variances can leave a constant column with a tiny one, so variation is tested on the values.
+    size_varies, wait_varies = (F.min(column) < F.max(column) for column in ("pizzas", "wait"))
+    correlation = F.try_divide(F.covar_pop("pizzas", "wait"), F.stddev_pop("pizzas") * F.stddev_pop("wait"))
     return observations.agg(
         F.count("*").alias("observations"),
-        F.regr_slope("wait", "pizzas").alias("slope"),
-        F.regr_intercept("wait", "pizzas").alias("intercept"),
-        F.try_divide(F.covar_pop("pizzas", "wait"), spread).alias("correlation"),
+        F.when(size_varies, F.regr_slope("wait", "pizzas")).alias("slope"),
+        F.when(size_varies, F.regr_intercept("wait", "pizzas")).alias("intercept"),
+        F.when(size_varies & wait_varies, correlation).alias("correlation"),
     )

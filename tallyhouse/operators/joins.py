@@ -18,6 +18,7 @@ MAX_LIST_BYTES = 16 * 2**20
 PROBE_FRACTION = 0.001
 MIN_PROBE_HITS = 10
 MAX_HOT_KEYS = 1000
+SALTS_PER_PARTITION = 4
 
 
 def list_join(facts: DataFrame, listing: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -62,7 +63,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "in
 
 def _hot_key_hashes(keys: DataFrame) -> list[int]:
     hits = tally(keys.sample(PROBE_FRACTION, seed=0), F.xxhash64(*keys.columns).alias("key_hash"))
-    hottest = hits.where(F.col("copies") >= MIN_PROBE_HITS).orderBy(F.desc("copies")).limit(MAX_HOT_KEYS)
+    # With fewer rows than salts, copying a key's partners would cost more than joining them.
+    min_hits = max(MIN_PROBE_HITS, _salt_count(keys) * PROBE_FRACTION)
+    hottest = hits.where(F.col("copies") >= min_hits).orderBy(F.desc("copies")).limit(MAX_HOT_KEYS)
     return [row.key_hash for row in hottest.collect()]
 
 
@@ -72,7 +75,7 @@ def _salted(facts: DataFrame, other: DataFrame, keys: Sequence[str], hot: list[i
     The salt is the number of the task that holds a fact. Unlike a hash of the row it also splits identical rows, and
     unlike a random number it is the same when a lost task is run again.
     """
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _salt_count(facts)
     key_hash = F.xxhash64(*keys)
     is_hot = key_hash.isin(hot)
     own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
@@ -85,6 +88,10 @@ def _salted(facts: DataFrame, other: DataFrame, keys: Sequence[str], hot: list[i
     )
 
 
+def _salt_count(frame: DataFrame) -> int:
+    return SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_small(frame: DataFrame) -> bool:
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(frame) <= limit

@@ -29,7 +29,10 @@ def _items_next_to_joining(purchases: DataFrame, menu: DataFrame, members: DataF
     nearest, on_side = (F.min, _has_joined()) if as_member else (F.max, ~_has_joined())
     anchors = members.groupBy("customer_id").agg(nearest("join_date").alias("join_date"))
     days = (
-        skew_join(list_join(purchases, menu, "product_id", "semi"), anchors, "customer_id")
+        list_join(purchases, menu, "product_id", "semi")
+        .select("customer_id", "order_date")
+        .distinct()
+        .join(anchors, "customer_id")
         .where(on_side)
         .groupBy("customer_id")
         .agg(nearest("order_date").alias("order_date"))
@@ -51,21 +54,22 @@ def member_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
 def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """The ledger with each ``Y`` row ranked by date within its customer; ties share a rank and leave a gap.
 
-    All of a day's rows have the same rank, so it is a running count over the customer's days that is joined back.
+    All of a day's rows have the same rank, so it is a running count over the member's days. Sign-ups are attached to
+    those days too, which leaves the purchases themselves with a single join.
     """
     earlier_days = timeline().rowsBetween(Window.unboundedPreceding, -1)
     day_ranks = (
-        customer_days(filled(purchases, "customer_id", "order_date"), menu, members)
+        customer_days(filled(purchases, "customer_id"), menu, members)
         .withColumn("member_rows", F.col("items") * signups_so_far())
-        .where(F.col("member_rows") > 0)
+        .where(F.col("items") > 0)
         .select(
             "customer_id",
             F.col("day").alias("order_date"),
             (or_zero(F.sum("member_rows").over(earlier_days)) + 1).alias("day_rank"),
         )
     )
-    ranked = skew_join(purchases, day_ranks, "customer_id", "order_date", how="left")
-    with_signups = skew_join(ranked, members, "customer_id", how="left", probe=purchases)
+    signup_days = skew_join(members, day_ranks, "customer_id")
+    with_signups = skew_join(purchases, signup_days, "customer_id", "order_date", how="left", match_nulls=True)
     ranking = F.when(_has_joined(), F.col("day_rank"))
     return _ledger_rows(with_signups, menu).select(*LEDGER_COLUMNS, ranking.alias("ranking"))
 

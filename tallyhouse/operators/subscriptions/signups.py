@@ -39,5 +39,5 @@ def events_since(subscriptions: DataFrame, plans: DataFrame, since: date = date(
 
 def annual_upgrades(subscriptions: DataFrame, plans: DataFrame, year: int = 2020, plan: str = PRO_ANNUAL) -> DataFrame:
     """The number of customers who started ``plan`` in a year, whatever they had before."""
-    starts = named_events(subscriptions, plans).where(is_plan(plan) & in_year(F.col("start_date"), year))
+    starts = named_events(subscriptions.where(in_year(F.col("start_date"), year)), plans).where(is_plan(plan))
     return starts.agg(F.count_distinct("customer_id").alias("customer_count"))

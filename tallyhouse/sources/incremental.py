@@ -61,9 +61,11 @@ def _only_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     (field,) = wanted.schema
     key = F.col(field.name)
-    bounds = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    # As text, times without zone pass through Python unchanged.
+    *bounds, nulls = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.count_if(key.isNull())).first()
     in_range = key.between(*(F.lit(bound).cast(field.dataType) for bound in bounds))
-    return skew_join(rows.where(in_range | key.isNull()), wanted.distinct(), field.name, how="semi", match_nulls=True)
+    nearby = rows.where(in_range | key.isNull() if nulls else in_range)
+    return skew_join(nearby, wanted.distinct(), field.name, how="semi", match_nulls=nulls > 0).select(rows.columns)
 
 
 class AppendTable(_BatchedTable):

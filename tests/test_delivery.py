@@ -116,6 +116,16 @@ def test_no_line_is_fitted_when_all_orders_have_one_size(items, runs):
     assert_rows(waits.prep_time_fit(items.where("order_id <> 2"), runs), [(3, None, None, None)])
 
 
+def test_no_line_is_fitted_to_rounding_noise(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"})
+    # In floating point 1 / 49 * 49 is not 1, so two tasks of 49 equal sizes seem to vary.
+    place_in_task = "rank() OVER (PARTITION BY pmod(hash(id), 2) ORDER BY id)"
+    ids = spark.range(1000).selectExpr("id AS order_id", f"{place_in_task} AS n")
+    rows = ids.where("n <= 49").selectExpr("order_id", "timestamp_ntz '2021-01-01' AS order_time")
+    runs = rows.selectExpr("order_id", "timestampadd(MINUTE, order_id, order_time) AS pickup_time", "'' cancellation")
+    assert_rows(waits.prep_time_fit(rows, runs), [(98, None, None, None)])
+
+
 def test_mean_distance_rounds_half_up(delivered):
     assert_rows(trips.avg_distance(delivered), [(11, 8.13), (12, 12.0), (13, 6.0)])
     assert_rows(trips.avg_distance(delivered, grain="order"), [(11, 8.75), (12, 12.0), (13, 6.0)])
