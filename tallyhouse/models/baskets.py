@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.incidence import MAX_CELLS, count_together
-from tallyhouse.operators.relational import collect_at_most, filled, stack, tally
+from tallyhouse.operators.relational import collect_at_most, filled, hash_first, stack, tally
 from tallyhouse.sources.files import checkpointed
 
 
@@ -31,7 +31,7 @@ def frequent_baskets(
     common = checkpointed(tally(lines, "product_id").where(F.col("copies") >= min_baskets).select("product_id"))
     baskets = checkpointed(
         lines.join(F.broadcast(common), "product_id", "semi")
-        .groupBy(*visit)
+        .groupBy(hash_first(*visit))
         .agg(F.collect_set("product_id").alias("products"))
         .where(F.size("products") > 1)
         .select("products")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.incidence import MAX_CELLS, Slices, count_together, map_incidence
 from tallyhouse.operators.joins import list_join
-from tallyhouse.operators.relational import collect_at_most, filled, stack, tally
+from tallyhouse.operators.relational import collect_at_most, filled, hash_first, stack, tally
 from tallyhouse.sources.files import checkpointed
 
 
@@ -31,8 +31,9 @@ def recommend_dishes(
         filled(purchases, "customer_id")
         .where(F.col("order_date") < before)
         .transform(list_join, menu, "product_id", "semi")
-        .groupBy("customer_id")
+        .groupBy(hash_first("customer_id"))
         .agg(F.collect_set("product_id").alias("products"))
+        .select("customer_id", "products")
     )
     dishes = collect_at_most(tally(histories.select(F.explode("products").alias("dish")), "dish"), max_cells)
     if dishes is None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.numbers import or_zero, total
 from tallyhouse.operators.loyalty.activity import customer_days, first_join_date, signups_ever
-from tallyhouse.operators.relational import filled
+from tallyhouse.operators.relational import filled, hash_first
 from tallyhouse.sources.files import checkpointed
 
 # Outcomes above this quantile count as equal to it, so that one card shared by a crowd cannot decide the estimate.
@@ -63,7 +63,7 @@ def _tier(spend: Column | str) -> Column:
 
 def _customer_months(purchases: DataFrame, menu: DataFrame, members: DataFrame, months: int) -> DataFrame:
     """One row per customer and month with a visit, with their spend in the ``months`` before and after it."""
-    series = Window.partitionBy("customer_id").orderBy("month_no")
+    series = Window.partitionBy(hash_first("customer_id")).orderBy("month_no")
     return (
         customer_days(filled(purchases, "customer_id"), menu, members)
         .withColumns({"join_month": month_number(first_join_date()), "is_member": signups_ever() > 0})

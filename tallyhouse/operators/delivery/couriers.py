@@ -65,3 +65,14 @@ def runner_scorecard(runners: DataFrame, runner_orders: DataFrame, customer_orde
         )
     )
     return rank_by_count(totals, "delivered", "standing")
+
+
+def cancellation_reasons(runs: DataFrame) -> DataFrame:
+    """Why runs are cancelled: per reason, ignoring case and spacing, its runs, couriers and share of cancellations."""
+    cancelled = runs.where(~is_delivered())
+    reason = F.lower(F.trim(F.regexp_replace("cancellation", r"[ \t\r\n]+", " ")))
+    return (
+        cancelled.groupBy(reason.alias("reason"))
+        .agg(F.count("*").alias("runs"), F.count_distinct("runner_id").alias("runners"))
+        .withColumn("share", F.col("runs") / cancelled.agg(F.count("*")).scalar())
+    )

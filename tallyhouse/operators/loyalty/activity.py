@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import list_join
-from tallyhouse.operators.relational import filled, stack
+from tallyhouse.operators.relational import filled, hash_first, stack
 
 
 def priced_purchases(
@@ -34,13 +34,20 @@ def first_join_dates(members: DataFrame) -> DataFrame:
     return filled(members, "customer_id").groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
 
 
+def flag_members(customers: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``is_member`` to one row per customer: whether they have any sign-up, dated or not."""
+    enrolled = members.select("customer_id").distinct().withColumn("is_member", F.lit(True))
+    return customers.join(enrolled, "customer_id", "left").fillna({"is_member": False})
+
+
 def customer_days(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, bonus_product: str | None = None
 ) -> DataFrame:
     """One row per ``customer_id`` and ``day`` with a purchase or a sign-up; undated ones share a null day.
 
     ``visited`` tells whether anything was bought, on the menu or not. ``items``, ``spend`` and ``bonus_spend`` add up
-    :func:`priced_purchases`, and ``signups`` counts the day's ``members`` rows.
+    :func:`priced_purchases`, and ``signups`` counts the day's ``members`` rows. The result is partitioned by customer,
+    so that any number of windows and aggregates per customer follow without a further shuffle.
     """
     bought = priced_purchases(purchases, menu, bonus_product, how="left").select(
         "customer_id", F.col("order_date").alias("day"), F.lit(False).alias("signup"), "items", "spend", "bonus_spend"
@@ -58,12 +65,13 @@ def customer_days(
             total("bonus_spend").alias("bonus_spend"),
             F.count_if("signup").alias("signups"),
         )
+        .repartition("customer_id")
     )
 
 
 def timeline() -> WindowSpec:
     """A customer's :func:`customer_days` in order, with range frames measured in days."""
-    return Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
+    return Window.partitionBy(hash_first("customer_id")).orderBy(F.unix_date("day"))
 
 
 def _whole_timeline() -> WindowSpec:

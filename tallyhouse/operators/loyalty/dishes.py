@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import list_join, skew_join
 from tallyhouse.operators.loyalty.activity import first_join_dates, priced_purchases
-from tallyhouse.operators.relational import filled, tally
+from tallyhouse.operators.relational import filled, hash_first, tally
 
 
 def first_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -34,12 +34,11 @@ def best_seller_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def favourite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most-bought products, ties included, labelled like ``ramen (3 times)``."""
-    most_bought_first = Window.partitionBy("customer_id").orderBy(F.desc("copies"))
     label = F.format_string("%s (%d times)", F.coalesce("product_name", F.lit("")), "copies").alias("most_popular_item")
     favourites = (
         tally(filled(purchases, "product_id"), "customer_id", "product_id")
-        .withColumn("place", F.rank().over(most_bought_first))
-        .where(F.col("place") == 1)
+        .withColumn("most", F.max("copies").over(Window.partitionBy(hash_first("customer_id"))))
+        .where(F.col("copies") == F.col("most"))
     )
     return list_join(favourites, menu, "product_id").select("customer_id", "product_id", label)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.operators.loyalty.activity import customer_days, priced_purchases, signups_to_come
+from tallyhouse.operators.loyalty.activity import customer_days, flag_members, priced_purchases, signups_to_come
 from tallyhouse.operators.relational import filled
 
 
@@ -39,14 +39,5 @@ def spend_deciles(purchases: DataFrame, menu: DataFrame, members: DataFrame, acc
     )
     spent = F.col("total_amount_spent")
     cuts = spends.agg(F.percentile_approx(spent, [tenth / 10 for tenth in range(1, 10)], accuracy)).scalar()
-    enrolled = members.select("customer_id").distinct().withColumn("enrolled", F.lit(True))
-    return (
-        spends.join(enrolled, "customer_id", "left")
-        .withColumn("cuts", cuts)
-        .select(
-            "customer_id",
-            spent,
-            F.col("enrolled").isNotNull().alias("is_member"),
-            (F.size(F.filter("cuts", lambda cut: cut < spent)) + 1).alias("decile"),
-        )
-    )
+    decile = F.size(F.filter("cuts", lambda cut: cut < spent)) + 1
+    return flag_members(spends, members).withColumn("cuts", cuts).withColumn("decile", decile).drop("cuts")

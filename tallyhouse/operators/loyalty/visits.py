@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import weekday_name
-from tallyhouse.operators.relational import filled
+from tallyhouse.operators.loyalty.activity import flag_members
+from tallyhouse.operators.relational import filled, hash_first
 
 
 def visit_days(purchases: DataFrame) -> DataFrame:
@@ -18,11 +19,12 @@ def visit_patterns(purchases: DataFrame) -> DataFrame:
     A visit is a day with a purchase. A tie for the usual weekday goes to the earliest, counting from Monday.
     """
     day, gap = F.col("order_date"), F.col("gap")
-    history = Window.partitionBy("customer_id").orderBy(day)
+    history = Window.partitionBy(hash_first("customer_id")).orderBy(day)
     visits = (
         filled(purchases, "customer_id", "order_date")
         .select("customer_id", day)
         .distinct()
+        .repartition("customer_id")
         .withColumn("gap", F.datediff(day, F.lag(day).over(history)))
         .withColumn("streak_start", F.max(F.when(~gap.eqNullSafe(1), day)).over(history))
     )
@@ -37,3 +39,21 @@ def visit_patterns(purchases: DataFrame) -> DataFrame:
         F.max(F.datediff(day, "streak_start") + 1).alias("longest_streak"),
         weekday_name(busiest_weekday).alias("usual_weekday"),
     )
+
+
+def lapsed_regulars(purchases: DataFrame, members: DataFrame, min_visits: int = 5, patience: int = 3) -> DataFrame:
+    """Regulars who have stopped coming, as a list for a win-back offer.
+
+    A customer with at least ``min_visits`` visits has lapsed if, by the latest purchase of anyone, they have been away
+    longer than ever before and longer than ``patience`` times their mean gap.
+    """
+    today = purchases.agg(F.max("order_date")).scalar()
+    away, visits = F.col("days_away"), F.col("visits")
+    beyond_usual_gap = away * (visits - 1) > F.datediff("last_visit", "first_visit") * patience
+    lapsed = (
+        visit_patterns(purchases)
+        .withColumn("days_away", F.datediff(today, "last_visit"))
+        .where((visits >= min_visits) & (away > F.col("longest_gap_days")) & beyond_usual_gap)
+        .select("customer_id", "last_visit", visits, "avg_gap_days", away)
+    )
+    return flag_members(lapsed, members)

@@ -18,6 +18,14 @@ def tally(frame: DataFrame, *keys: Column | str, name: str = "copies") -> DataFr
     return frame.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """Grouping keys led by their hash, for windows and aggregates that sort by text keys.
+
+    Spark's sort is fast only while the first eight bytes of the leading key differ, and card codes share theirs.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, with null in the columns that a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

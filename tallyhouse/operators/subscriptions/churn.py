@@ -64,3 +64,29 @@ def cohort_retention(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
         retained.alias("active_customers"),
         (retained / size).alias("retention"),
     )
+
+
+def winbacks(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per month of leaving and plan left: the departures, how many of them ended in a return, and the days away.
+
+    A departure is a settled churn that directly follows a plan. Further churn events do not restart the time away.
+    """
+    latest_first = Window.partitionBy("customer_id").orderBy(F.desc("start_date"))
+    is_churn, days_away = F.col("is_churn"), F.datediff("return_date", "start_date")
+    return (
+        events_with_churn(subscriptions, plans)
+        .withColumns(
+            {
+                "plan_left": F.lead(F.when(~is_churn, F.col("plan_id"))).over(latest_first),
+                "return_date": F.min(F.when(~is_churn, F.col("start_date"))).over(latest_first),
+            }
+        )
+        .where(is_churn & F.col("plan_left").isNotNull())
+        .groupBy(F.trunc("start_date", "month").alias("churn_month"), F.col("plan_left").alias("plan_id"))
+        .agg(
+            F.count("*").alias("departures"),
+            F.count(days_away).alias("returned"),
+            (F.count(days_away) / F.count("*")).alias("return_rate"),
+            F.avg(days_away).alias("avg_days_away"),
+        )
+    )

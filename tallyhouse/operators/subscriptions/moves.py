@@ -15,8 +15,10 @@ from tallyhouse.operators.subscriptions.history import (
     chronology,
     is_plan,
     named_events,
+    plan_periods,
     settled_events,
     successions,
+    valid_changes,
 )
 from tallyhouse.operators.subscriptions.signups import customer_count
 
@@ -97,3 +99,25 @@ def plan_transitions(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     )
     share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_plan_id"))
     return summary.select(*kind, "moves", "customers", share.alias("share"), "avg_days", "median_days")
+
+
+def plan_survival(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """The Kaplan-Meier curve of each plan: the chance that a period lasts beyond each length at which one has ended.
+
+    A mean of finished stays is too short, because long ones are the likeliest to be still running. Here a running
+    period counts as ``at_risk`` for as long as it has lasted by the date of the latest event.
+    """
+    today = valid_changes(subscriptions, plans).agg(F.max("start_date")).scalar()
+    lengths = (
+        plan_periods(settled_events(subscriptions, plans))
+        .withColumn("days", F.datediff(F.coalesce("valid_to", today), "valid_from"))
+        .groupBy("plan_id", "days")
+        .agg(F.count("*").alias("periods"), F.count("valid_to").alias("ended"))
+    )
+    plan = Window.partitionBy("plan_id")
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(plan.orderBy("days"))
+    return (
+        lengths.withColumn("at_risk", F.sum("periods").over(plan.orderBy(F.desc("days"))))
+        .where(F.col("ended") > 0)
+        .select("plan_id", "days", "at_risk", "ended", survival.alias("survival"))
+    )

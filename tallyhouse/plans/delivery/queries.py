@@ -134,6 +134,11 @@ def success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return couriers.success_rate(_runs(spark, data_dir))
 
 
+def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why runs are cancelled, and how many couriers each reason affects."""
+    return couriers.cancellation_reasons(_runs(spark, data_dir))
+
+
 def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every courier's sign-up date, runs, pizzas, distance and standing."""
     return couriers.runner_scorecard(*read_tables(spark, data_dir, "runners", "runner_orders", "customer_orders"))

@@ -11,6 +11,7 @@ from tallyhouse.jobs.restaurant_load import load_restaurant
 from tallyhouse.models import baskets, recommender, segments, uplift
 from tallyhouse.operators.loyalty import dishes, membership, points, spend, visits
 from tallyhouse.operators.loyalty.text_rows import RESTAURANT_TABLES
+from tallyhouse.operators.quality import restaurant_audit
 from tallyhouse.operators.relational import stack
 from tallyhouse.sources.files import fresh_folder
 from tallyhouse.sources.readers import read_table, read_tables
@@ -28,6 +29,11 @@ def members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_members(spark, data_dir, fresh_folder(spark, "members"))
 
 
+def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the missing values, unknown dishes and repeated ids that would distort the report."""
+    return restaurant_audit(*read_tables(spark, data_dir, "purchases", "menu", "members"))
+
+
 def report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the twelve restaurant answers, and give each customer's visits, spend, points and pre-join purchases."""
     return loyalty_jobs.publish_report(spark, data_dir, fresh_folder(spark, "loyalty-report"))
@@ -68,6 +74,11 @@ def visit_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.visit_patterns(read_table(spark, data_dir, "purchases"))
 
 
+def lapsed_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regulars who have been away much longer than they usually are."""
+    return visits.lapsed_regulars(*read_tables(spark, data_dir, "purchases", "members"))
+
+
 def first_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dishes each customer bought on their first day."""
     return dishes.first_items(*read_tables(spark, data_dir, "purchases", "menu"))

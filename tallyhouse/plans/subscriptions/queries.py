@@ -6,6 +6,7 @@ from tallyhouse.jobs import plan_periods
 from tallyhouse.jobs.subscriptions import publish_report
 from tallyhouse.models.churn_risk import score_churn_risk
 from tallyhouse.models.plan_forecast import forecast_plan_mix
+from tallyhouse.operators.quality import subscription_audit
 from tallyhouse.operators.subscriptions import churn, moves, plan_mix, signups, upgrades
 from tallyhouse.sources.files import fresh_folder
 from tallyhouse.sources.readers import read_table, read_tables
@@ -15,6 +16,11 @@ def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "subscriptions", "subscription_plans")
 
 
+def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the missing values, unknown plans, and repeated or conflicting changes in the history."""
+    return subscription_audit(*_tables(spark, data_dir))
+
+
 def report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eleven subscription answers, and give customers ever, churn and annual sign-ups."""
     return publish_report(spark, data_dir, fresh_folder(spark, "subscription-report"))
@@ -70,6 +76,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.cohort_retention(*_tables(spark, data_dir))
 
 
+def winbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of those who leave each plan in each month come back, and how soon."""
+    return churn.winbacks(*_tables(spark, data_dir))
+
+
 def plan_after_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which plans follow a trial."""
     return moves.plan_after_trial(*_tables(spark, data_dir))
@@ -90,6 +101,11 @@ def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.plan_transitions(*_tables(spark, data_dir))
 
 
+def plan_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of still being on each plan after any number of days, allowing for periods that still run."""
+    return moves.plan_survival(*_tables(spark, data_dir))
+
+
 def days_to_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean days from trial to the annual plan."""
     return upgrades.days_to_annual(*_tables(spark, data_dir))

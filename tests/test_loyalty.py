@@ -63,6 +63,12 @@ def test_visit_patterns(purchases):
     assert_rows(visits.visit_patterns(purchases), expected)
 
 
+def test_lapsed_regulars(purchases, members):
+    lapsed = [("A", "2021-01-11", 4, 10 / 3, 21, True), ("C", "2021-01-07", 2, 6.0, 25, False)]
+    assert_rows(visits.lapsed_regulars(purchases, members, min_visits=2), lapsed)
+    assert_rows(visits.lapsed_regulars(purchases, members, min_visits=2, patience=5), lapsed[:1])
+
+
 def test_first_items_keep_ties_and_repeats(purchases, menu):
     expected = [("A", "sushi"), ("A", "curry"), ("B", "curry"), ("C", "ramen"), ("C", "ramen")]
     assert_rows(dishes.first_items(purchases, menu), [(card, "2021-01-01", dish) for card, dish in expected])

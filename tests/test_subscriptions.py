@@ -64,6 +64,18 @@ def test_only_time_order_sees_the_downgrade(tables):
     assert_rows(after_basic, [(0, 0), (1, 0), (2, 1), (3, 1), (4, 0)])
 
 
+def test_running_periods_count_as_at_risk(tables):
+    curves = [(0, 7, 6, 5, 1 / 6), (1, 23, 2, 1, 0.5), (2, 92, 1, 1, 0.0)]
+    assert_rows(moves.plan_survival(*tables), curves)
+
+
+def test_a_second_churn_event_does_not_restart_the_time_away(spark, tables):
+    history = [(1, "2020-01-01"), (4, "2020-02-01"), (4, "2020-02-10"), (2, "2020-02-21"), (4, "2020-05-05")]
+    changes = frame(spark, "subscriptions", [(1, *change) for change in history])
+    expected = [("2020-02-01", 1, 1, 1, 1.0, 20.0), ("2020-05-01", 2, 1, 0, 0.0, None)]
+    assert_rows(churn.winbacks(changes, tables[1]), expected)
+
+
 def test_days_to_annual(tables):
     assert_rows(upgrades.days_to_annual(*tables), [(18,)])
     assert rows_of(upgrades.days_to_annual_bins(*tables)) == [("1-30 days", 1), ("31-60 days", 1)]
