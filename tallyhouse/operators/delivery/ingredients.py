@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
@@ -54,41 +54,32 @@ def _most_listed(items: DataFrame, column: str, pizza_toppings: DataFrame, by_id
 def ingredient_usage(delivered: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """Portions of every topping on delivered pizzas: those in the recipe, less those left out, plus those added.
 
-    Lists count as sets, and only a topping of the recipe can be left out. Pizzas are counted per type and list before
-    lists and recipes are spelled out, so the order feed is never expanded to one row per standard topping.
+    Lists count as sets, and only a topping of the recipe can be left out. Equal pizzas are counted before their lists
+    and recipes are spelled out, so the order feed is never expanded to one row per topping.
     """
-    role, topping = F.col("role"), F.col("topping_id")
-    lists = delivered.withColumn("recipe", F.lit(None).cast("string")).unpivot(
-        "pizza_id", ["recipe", "exclusions", "extras"], "role", "list"
-    )
-    listed = tally(lists.where(~F.col("list").eqNullSafe("")), "pizza_id", role, "list", name="pizzas").withColumn(
-        "topping_id", F.explode_outer(F.array_distinct(list_ids(F.col("list"))))
-    )
     recipes = (
         pizza_recipes.select("pizza_id", F.explode(list_ids(F.col("toppings"))).alias("topping_id"))
         .join(pizza_toppings, "topping_id", "semi")
         .groupBy("pizza_id")
-        .agg(F.collect_set(topping).alias("standard"))
-    )
-    affected = F.when(role == "recipe", F.col("standard")).when(
-        (role == "extras") | F.array_contains("standard", topping), F.array(topping)
+        .agg(F.collect_set("topping_id").alias("standard"))
     )
-
-    def pizzas_with(name: str) -> Column:
-        return total(F.when(role == name, F.col("pizzas")))
-
+    roles = {
+        "in_recipe": F.col("standard"),
+        "left_out": F.array_intersect("standard", list_ids(F.col("exclusions"))),
+        "added": F.array_distinct(list_ids(F.col("extras"))),
+    }
+    variants = tally(delivered, "pizza_id", "exclusions", "extras", name="pizzas")
     usage = (
-        list_join(listed, recipes, "pizza_id", "left")
-        .select(role, "pizzas", F.explode(affected).alias("topping_id"))
-        .groupBy(topping)
-        .agg(
-            pizzas_with("recipe").alias("in_recipe"),
-            pizzas_with("exclusions").alias("left_out"),
-            pizzas_with("extras").alias("added"),
-        )
+        list_join(variants, recipes, "pizza_id", "left")
+        .withColumns(roles)
+        .unpivot("pizzas", list(roles), "role", "topping_ids")
+        .withColumn("topping_id", F.explode("topping_ids"))
+        .groupBy("topping_id")
+        .agg(*(total(F.when(F.col("role") == role, F.col("pizzas"))).alias(role) for role in roles))
         .withColumn("portions", F.col("in_recipe") - F.col("left_out") + F.col("added"))
     )
-    return filled(pizza_toppings, "topping_id").select(topping).distinct().join(usage, "topping_id", "left").fillna(0)
+    known = filled(pizza_toppings, "topping_id").select("topping_id").distinct()
+    return known.join(usage, "topping_id", "left").fillna(0)
 
 
 def popular_customisations(items: DataFrame, min_share: Fraction = Fraction(2, 1000)) -> DataFrame:

@@ -29,7 +29,7 @@ def item_labels(
             labelled = skew_join(labelled, spelled, column, how="left", probe=items)
         else:
             labelled = labelled.withColumn(names, _names_inline(F.col(column), few_toppings))
-        parts.append(F.concat(F.lit(heading), names))
+        parts.append(F.when(F.array_size(names) > 0, F.concat(F.lit(heading), F.array_join(names, ", "))))
     pizzas = pizza_names.groupBy("pizza_id").agg(F.min("pizza_name").alias("pizza_name"))
     label = F.concat("pizza_name", F.concat_ws("", *parts))
     return list_join(labelled, pizzas, "pizza_id", "left").select(
@@ -44,10 +44,7 @@ def _names_inline(id_list: Column, toppings: list[Row]) -> Column:
         F.lit(list(least_names)).cast("array<bigint>"), F.lit(list(least_names.values())).cast("array<string>")
     )
     names = F.transform(list_ids(id_list), lambda topping_id: F.try_element_at(dictionary, topping_id))
-    joined = F.aggregate(
-        names, F.lit(None).cast("string"), lambda text, name: F.coalesce(F.concat(text, F.lit(", "), name), text, name)
-    )
-    return F.when(id_list != "", joined)
+    return F.when(id_list != "", F.array_compact(names))
 
 
 def _names_per_list(items: DataFrame, column: str, toppings: DataFrame, names: str) -> DataFrame:
@@ -57,5 +54,5 @@ def _names_per_list(items: DataFrame, column: str, toppings: DataFrame, names: s
     return (
         list_join(entries, least_names, "topping_id")
         .groupBy(column)
-        .agg(F.expr("listagg(topping_name, ', ') WITHIN GROUP (ORDER BY position)").alias(names))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "topping_name")))["topping_name"].alias(names))
     )

@@ -4,9 +4,7 @@ Adaptive execution alone is not enough. It cannot split a join whose other side
 judges partitions by compressed size, while the rows of one key compress especially well.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import filled, tally
@@ -47,9 +45,13 @@ def skew_join(
         other = filled(other, *keys)
         if how in ("inner", "semi"):
             facts, probe = filled(facts, *keys), filled(probe, *keys)
-    if not _is_small(other) and not _is_small(probe) and (hot := _hot_key_hashes(probe)):
-        facts, other = _salted(facts, other, keys, hot)
-        keys = ("_salt", *keys)
+    if not _is_small(probe) and not _is_small(other):
+        # Equal keys hash alike only in the same type, so an int that meets a bigint is widened first.
+        common_types = probe.union(other.select(*keys)).schema
+        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common_types))
+        if hot := _hot_hashes(probe, key_hash):
+            facts, other = _salted(facts, other, key_hash, hot)
+            keys = ("_salt", *keys)
     joined = null_safe_join(facts, other, *keys, how=how) if match_nulls else facts.join(other, list(keys), how)
     return joined.drop("_salt")
 
@@ -61,22 +63,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "in
     return left.join(right.withColumnsRenamed(renamed), equal_keys, how).drop(*renamed.values())
 
 
-def _hot_key_hashes(keys: DataFrame) -> list[int]:
-    hits = tally(keys.sample(PROBE_FRACTION, seed=0), F.xxhash64(*keys.columns).alias("key_hash"))
+def _hot_hashes(probe: DataFrame, key_hash: Column) -> list[int]:
+    hits = tally(probe.sample(PROBE_FRACTION, seed=0), key_hash.alias("key_hash"))
     # With fewer rows than salts, copying a key's partners would cost more than joining them.
-    min_hits = max(MIN_PROBE_HITS, _salt_count(keys) * PROBE_FRACTION)
+    min_hits = max(MIN_PROBE_HITS, _salt_count(probe) * PROBE_FRACTION)
     hottest = hits.where(F.col("copies") >= min_hits).orderBy(F.desc("copies")).limit(MAX_HOT_KEYS)
     return [row.key_hash for row in hottest.collect()]
 
 
-def _salted(facts: DataFrame, other: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
+def _salted(facts: DataFrame, other: DataFrame, key_hash: Column, hot: list[int]) -> tuple[DataFrame, DataFrame]:
     """Give a hot key's facts one of many salts, and its rows on the other side all of them.
 
     The salt is the number of the task that holds a fact. Unlike a hash of the row it also splits identical rows, and
     unlike a random number it is the same when a lost task is run again.
     """
     salts = _salt_count(facts)
-    key_hash = F.xxhash64(*keys)
     is_hot = key_hash.isin(hot)
     own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -5,11 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Join by hashing instead of sorting once every partition of the smaller side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression is a large part of the time spent building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -9,16 +9,17 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import skew_join
-from tallyhouse.sources.files import child, finished_folders
+from tallyhouse.operators.joins import null_safe_join, skew_join
+from tallyhouse.sources.files import checkpointed, child, finished_folders
 from tallyhouse.sources.writers import claim
 
 
 class _BatchedTable:
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str) -> None:
         self._spark = spark
-        self._schema = f"{schema}, batch_no bigint"
+        self._schema = StructType.fromDDL(f"{schema}, batch_no bigint")
         self.path = claim(spark, folder, name)
 
     def batches(self) -> list[int]:
@@ -40,18 +41,16 @@ class _BatchedTable:
         return batch not in finished
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        declared = self._scan([]).schema
-        stored = rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+        stored = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         stored.write.parquet(child(self.path, folder), mode="overwrite")
         if folder not in self._folders().values():
             raise RuntimeError("incremental tables need an output committer that writes _SUCCESS markers")
 
-    def _scan(self, folders: Iterable[str], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [child(self.path, folder) for folder in folders]
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if matching is None else _only_matching(rows, matching)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
 
 def _only_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -79,7 +78,9 @@ class AppendTable(_BatchedTable):
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or those of batches ``before`` a number, or those ``matching`` a one-column frame."""
-        return self._scan(self._folders(before).values(), matching).drop("batch_no")
+        folders = self._folders(before).values()
+        rows = self._scan(folders).drop("batch_no")
+        return _only_matching(rows, matching) if folders and matching is not None else rows
 
 
 class KeyedTable(_BatchedTable):
@@ -106,19 +107,29 @@ class KeyedTable(_BatchedTable):
         elif len(live) < self._snapshot_every:
             self._write(changes, f"changes={batch}")
         else:
-            self._write(self._latest(self._scan(live).unionByName(changes)), f"snapshot={batch}")
+            self._write(self._overlay(self._resolve(live), checkpointed(changes)), f"snapshot={batch}")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now or as it was ``before`` a batch; optionally only rows ``matching`` values of a key column."""
         live = self._live_folders(before)
-        versions = self._scan(live, matching)
-        return (self._latest(versions) if len(live) > 1 else versions).drop("batch_no")
+        rows = self._resolve(live).drop("batch_no")
+        return _only_matching(rows, matching) if live and matching is not None else rows
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         folders = list(self._folders(before).values())
         snapshots = [index for index, name in enumerate(folders) if name.startswith("snapshot=")]
         return folders[max(snapshots, default=0) :]
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch_no"))
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
+    def _resolve(self, live: list[str]) -> DataFrame:
+        """A snapshot under the changes that follow it. While those are few, the snapshot is not shuffled."""
+        snapshot, later = self._scan(live[:1]), live[1:]
+        if not later:
+            return snapshot
+        changes = self._scan(later)
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_no")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return self._overlay(snapshot, changes)
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return null_safe_join(rows, changes, *self._keys, how="anti").unionByName(changes)

@@ -76,7 +76,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def fetch(data_dir: str, sql: str) -> list[tuple]:
     """The rows of a DuckDB statement over a data folder."""
-    return connect(data_dir).execute(sql).fetchall()
+    with connect(data_dir) as connection:
+        return connection.execute(sql).fetchall()
 
 
 @contextmanager
@@ -111,10 +112,11 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """A result has the columns, types and rows of a DuckDB statement over a data folder."""
-    cursor = connect(data_dir).execute(sql)
-    columns = [(name, str(kind)) for name, kind, *_ in cursor.description]
+    with connect(data_dir) as connection:
+        columns = [(name, str(kind)) for name, kind, *_ in connection.execute(sql).description]
+        rows = connection.fetchall()
     assert [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == columns, f"{result.dtypes} != {columns}"
-    assert_rows(result, cursor.fetchall())
+    assert_rows(result, rows)
 
 
 def assert_matches_spec(result: DataFrame, spec: str, data_dir: str) -> None:

@@ -46,6 +46,13 @@ def test_a_salted_join_equals_the_plain_one(spark, salt_everything, how, match_n
     assert_rows(salted, purchases.join(members.toDF("card", "join_date"), condition, how).drop("card"))
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, salt_everything):
+    facts = spark.range(20).selectExpr("int(least(id, 2)) AS id")
+    salted = joins.skew_join(facts, spark.range(3), "id")
+    assert "_salt" in plan_of(salted)
+    assert_rows(salted, facts)
+
+
 @pytest.mark.parametrize(
     "name",
     [
