@@ -49,14 +49,19 @@ def month_start(number: Column) -> Column:
     return F.add_months(F.lit(_EPOCH), number)
 
 
-def hour_start(time: Column) -> Column:
-    """A time cut down to the whole hour."""
-    return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
+def hour_number(time: Column) -> Column:
+    """Whole hours since the start of 1970."""
+    return F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
+
+
+def hour_start(number: Column) -> Column:
+    """The time at which an :func:`hour_number` begins."""
+    return F.timestamp_add("HOUR", number, F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def minute_number(time: Column) -> Column:
     """Whole minutes since the start of 1970."""
-    return F.unix_date(time.cast("date")).cast("bigint") * 1440 + F.hour(time) * 60 + F.minute(time)
+    return hour_number(time) * 60 + F.minute(time)
 
 
 def minutes_between(start: Column, end: Column) -> Column:

@@ -30,7 +30,7 @@ def apply_batch(customer_orders: DataFrame, runner_orders: DataFrame, output_dir
     Identical rows are separate pizzas, so only the number tells a repeated batch from a new one. Numbers must rise.
     """
     spark = customer_orders.sparkSession
-    progress = AppendTable(spark, output_dir, "order_progress", ORDER_SCHEMA)
+    progress = AppendTable(spark, output_dir, "order_progress", ORDER_SCHEMA, sort_by="order_id")
     days = day_table(spark, output_dir)
 
     progress.append(order_progress(customer_orders, clean_runs(runner_orders)), batch)

@@ -1 +1 @@
-"""Fitted models. Unlike operators they run Spark jobs when called, and return the scored rows."""
+"""Fitted models. Each trains when it is called, and returns the scored rows."""

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import hour_number, hour_start
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.relational import filled
 from tallyhouse.sources.files import checkpointed
@@ -19,11 +20,10 @@ SHAPE_HALF_LIFE = 26
 
 def forecast_demand(items: DataFrame, start: date = date(2022, 6, 1), weeks: int = 4) -> DataFrame:
     """The actual and predicted distinct orders in every hour of ``weeks`` weeks, learned from rows before ``start``."""
-    hour = F.col("hour")
-    hours_from_start = F.datediff(F.to_date("order_time"), F.lit(start)).cast("bigint") * 24 + F.hour("order_time")
+    hour, first_hour = F.col("hour"), hour_number(F.lit(start).cast("timestamp_ntz"))
     demand = checkpointed(
         filled(items, "order_id", "order_time")
-        .groupBy(hours_from_start.alias("hour"))
+        .groupBy((hour_number(F.col("order_time")) - first_hour).alias("hour"))
         .agg(F.count_distinct("order_id").alias("orders"))
     )
     week, hour_of_week = F.floor(hour / HOURS_PER_WEEK).cast("int"), F.pmod(hour, F.lit(HOURS_PER_WEEK))
@@ -40,7 +40,7 @@ def forecast_demand(items: DataFrame, start: date = date(2022, 6, 1), weeks: int
         .join(demand.where(hour >= 0), "hour", "left")
         .join(shape, hour_of_week == F.col("slot"), "left")
         .select(
-            F.timestamp_add("HOUR", hour, F.lit(start).cast("timestamp_ntz")).alias("hour_start"),
+            hour_start(first_hour + hour).alias("hour_start"),
             or_zero("orders").alias("actual_orders"),
             (level * or_zero("share")).alias("predicted_orders"),
         )

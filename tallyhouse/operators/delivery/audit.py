@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.delivery.cleaning import MEASURE_READERS, is_unreadable
 from tallyhouse.operators.joins import list_join, skew_join
+from tallyhouse.operators.quality import check_report
 from tallyhouse.operators.relational import filled, stack, tally
 
 ITEM_CHECKS = ("unknown_pizza", "pizza_without_run")
@@ -68,11 +69,8 @@ def failing_runs(runner_orders: DataFrame, irregular: DataFrame, unregistered: D
 
 def check_counts(table: DataFrame, failing: DataFrame, checks: tuple[str, ...]) -> DataFrame:
     """One row per check with its ``bad_rows`` among ``failing`` and the ``checked_rows`` of the whole table."""
-    return (
-        failing.agg(*(F.count_if(F.array_contains("failed_checks", check)).alias(check) for check in checks))
-        .unpivot([], list(checks), "check_name", "bad_rows")
-        .withColumn("checked_rows", table.agg(F.count("*")).scalar())
-    )
+    failures = {check: F.count_if(F.array_contains("failed_checks", check)) for check in checks}
+    return check_report(failing, table.agg(F.count("*")).scalar(), **failures)
 
 
 def _order_lacks(count: str) -> Column:

@@ -1,76 +1,21 @@
-"""Counts of the faults that silently change the restaurant and subscription reports.
-
-Those reports count what they are given: a purchase that is off the menu earns nothing, and a dish listed twice or a
-sign-up sent twice doubles the purchases that it matches. Each audit has one row per ``check_name``, with its
-``bad_rows`` and the ``checked_rows`` of its table. A row can fail several checks.
-"""
+"""The common shape of the data audits."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
-from tallyhouse.operators.joins import list_join
-from tallyhouse.operators.loyalty.activity import priced_purchases
-from tallyhouse.operators.relational import stack, tally
-
-
-def restaurant_audit(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Missing values, unknown dishes and repeated ids in the three restaurant tables."""
-    listings = F.col("items")
-    bought = _report(
-        priced_purchases(purchases, menu, how="left"),
-        F.count("*"),
-        purchase_without_customer=_nulls("customer_id"),
-        purchase_without_date=_nulls("order_date"),
-        purchase_off_menu=_nulls("items"),
-        purchase_without_price=F.count_if(listings.isNotNull() & F.col("spend").isNull()),
-        purchase_of_repeated_dish=F.count_if(listings > 1),
-    )
-    listed = _report(menu, F.count("*"), repeated_dish=_repeats("product_id"))
-    enrolled = _report(
-        members,
-        F.count("*"),
-        signup_without_customer=_nulls("customer_id"),
-        signup_without_date=_nulls("join_date"),
-        repeated_signup=_repeats("customer_id"),
-    )
-    return stack(bought, listed, enrolled)
-
-
-def subscription_audit(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
-    """Missing values and unknown plans, rows sent twice, and different plans for one customer on one day."""
-    known = plans.select("plan_id").distinct().withColumn("is_known", F.lit(True))
-    rows, kinds = F.col("rows"), F.col("kinds")
-    days = (
-        list_join(tally(subscriptions, "customer_id", "start_date", "plan_id"), known, "plan_id", "left")
-        .groupBy("customer_id", "start_date")
-        .agg(
-            F.sum("copies").alias("rows"),
-            F.count("*").alias("kinds"),
-            F.sum(F.when(F.col("is_known").isNull(), F.col("copies"))).alias("unknown"),
-        )
-    )
-    has_customer, has_date = F.col("customer_id").isNotNull(), F.col("start_date").isNotNull()
-    return _report(
-        days,
-        total(rows),
-        change_without_customer=total(F.when(~has_customer, rows)),
-        change_without_date=total(F.when(~has_date, rows)),
-        unknown_plan=total("unknown"),
-        repeated_change=total(F.when(has_customer & has_date, rows - kinds)),
-        conflicting_change=total(F.when(has_customer & has_date, kinds - 1)),
-    )
-
 
-def _report(rows: DataFrame, checked_rows: Column, **checks: Column) -> DataFrame:
+def check_report(rows: DataFrame, checked_rows: Column, **checks: Column) -> DataFrame:
+    """One row per ``check_name`` with its aggregate as ``bad_rows``, all from one pass. A row can fail several."""
     counts = rows.agg(checked_rows.alias("checked_rows"), *(count.alias(name) for name, count in checks.items()))
     listed = counts.unpivot("checked_rows", list(checks), "check_name", "bad_rows")
     return listed.select("check_name", "bad_rows", "checked_rows")
 
 
-def _nulls(column: str) -> Column:
+def null_count(column: str) -> Column:
+    """The number of rows without a value."""
     return F.count_if(F.col(column).isNull())
 
 
-def _repeats(key: str) -> Column:
+def repeat_count(key: str) -> Column:
+    """The number of rows beyond the first of each non-null key."""
     return F.count(key) - F.count_distinct(key)

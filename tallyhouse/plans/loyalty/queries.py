@@ -10,8 +10,8 @@ from tallyhouse.jobs.members import upsert_members
 from tallyhouse.jobs.restaurant_load import load_restaurant
 from tallyhouse.models import baskets, recommender, segments, uplift
 from tallyhouse.operators.loyalty import dishes, membership, points, spend, visits
+from tallyhouse.operators.loyalty.audit import restaurant_audit
 from tallyhouse.operators.loyalty.text_rows import RESTAURANT_TABLES
-from tallyhouse.operators.quality import restaurant_audit
 from tallyhouse.operators.relational import stack
 from tallyhouse.sources.files import fresh_folder
 from tallyhouse.sources.readers import read_table, read_tables

@@ -6,8 +6,8 @@ from tallyhouse.jobs import plan_periods
 from tallyhouse.jobs.subscriptions import publish_report
 from tallyhouse.models.churn_risk import score_churn_risk
 from tallyhouse.models.plan_forecast import forecast_plan_mix
-from tallyhouse.operators.quality import subscription_audit
 from tallyhouse.operators.subscriptions import churn, moves, plan_mix, signups, upgrades
+from tallyhouse.operators.subscriptions.audit import subscription_audit
 from tallyhouse.sources.files import fresh_folder
 from tallyhouse.sources.readers import read_table, read_tables
 

@@ -54,26 +54,34 @@ class _BatchedTable:
 
 
 def _only_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose value is in the one-column frame ``wanted``, null included.
+    """The rows whose id is in the one-column frame ``wanted``, null included.
 
-    The range of those values goes into the scan, so Parquet statistics skip the history that a batch does not touch.
+    The range of those ids goes into the scan, so Parquet statistics skip the history that a batch does not touch.
     """
-    (field,) = wanted.schema
-    key = F.col(field.name)
-    # As text, times without zone pass through Python unchanged.
-    *bounds, nulls = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.count_if(key.isNull())).first()
-    in_range = key.between(*(F.lit(bound).cast(field.dataType) for bound in bounds))
+    (name,) = wanted.columns
+    key = F.col(name)
+    least, greatest, nulls = wanted.agg(F.min(key), F.max(key), F.count_if(key.isNull())).first()
+    in_range = key.between(least, greatest)
     nearby = rows.where(in_range | key.isNull() if nulls else in_range)
-    return skew_join(nearby, wanted.distinct(), field.name, how="semi", match_nulls=nulls > 0).select(rows.columns)
+    return skew_join(nearby, wanted.distinct(), name, how="semi", match_nulls=nulls > 0).select(rows.columns)
 
 
 class AppendTable(_BatchedTable):
-    """A table to which every batch adds rows."""
+    """A table to which every batch adds rows.
+
+    If it will be read by ``matching`` values of a column, name that as ``sort_by``: in sorted files a range of values
+    lies in a few Parquet pages, even if the batch covered years.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, sort_by: str | None = None) -> None:
+        super().__init__(spark, folder, name, schema)
+        self._sort_by = sort_by
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch unless it is already there, and return its rows as stored."""
         if self._is_pending(batch):
-            self._write(rows.withColumn("batch_no", F.lit(batch)), f"batch={batch}")
+            ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
+            self._write(ordered.withColumn("batch_no", F.lit(batch)), f"batch={batch}")
         return self.written_by(batch)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import hour_start
+from tallyhouse.functions.dates import hour_number, hour_start
 from tallyhouse.operators.delivery.cleaning import clean_items, is_changed
 from tallyhouse.operators.relational import filled
 from tallyhouse.sources.incremental import AppendTable, KeyedTable
 from tallyhouse.sources.readers import read_stream
 from tallyhouse.streaming.micro_batches import CATCH_UP, Pace, run_stream
 
-ORDER_HOUR_SCHEMA = "hour_start timestamp_ntz, order_id bigint, pizzas bigint, changed_pizzas bigint"
+# The hour is stored as a number, because Spark pushes no filter on a time without zone into Parquet.
+ORDER_HOUR_SCHEMA = "hour_no bigint, order_id bigint, pizzas bigint, changed_pizzas bigint"
 HOUR_SCHEMA = "hour_start timestamp_ntz, pizzas bigint, order_count bigint, changed_pizzas bigint"
 
 
@@ -20,12 +21,12 @@ def stream_hourly_orders(spark: SparkSession, input_dir: str, output_dir: str, p
     An order's pizzas may come in different batches, so counts of distinct orders cannot be added up. Each batch stores
     its pizzas per order and hour, and the hours that it touches are counted again from those.
     """
-    order_hours = AppendTable(spark, output_dir, "order_hours", ORDER_HOUR_SCHEMA)
+    order_hours = AppendTable(spark, output_dir, "order_hours", ORDER_HOUR_SCHEMA, sort_by="hour_no")
     hours = KeyedTable(spark, output_dir, "hourly_orders", HOUR_SCHEMA, ["hour_start"])
 
     def apply_batch(customer_orders: DataFrame, batch: int) -> None:
         added = order_hours.append(_per_order_and_hour(clean_items(customer_orders)), batch)
-        earlier = order_hours.read(before=batch, matching=added.select("hour_start"))
+        earlier = order_hours.read(before=batch, matching=added.select("hour_no"))
         hours.upsert(_per_hour(added.unionByName(earlier)), batch)
 
     return run_stream(read_stream(spark, input_dir, "customer_orders", pace.files_per_batch), apply_batch, hours, pace)
@@ -34,13 +35,13 @@ def stream_hourly_orders(spark: SparkSession, input_dir: str, output_dir: str, p
 def _per_order_and_hour(items: DataFrame) -> DataFrame:
     return (
         filled(items, "order_time")
-        .groupBy(hour_start(F.col("order_time")).alias("hour_start"), "order_id")
+        .groupBy(hour_number(F.col("order_time")).alias("hour_no"), "order_id")
         .agg(F.count("*").alias("pizzas"), F.count_if(is_changed()).alias("changed_pizzas"))
     )
 
 
 def _per_hour(order_hours: DataFrame) -> DataFrame:
-    return order_hours.groupBy("hour_start").agg(
+    return order_hours.groupBy(hour_start(F.col("hour_no")).alias("hour_start")).agg(
         F.sum("pizzas").alias("pizzas"),
         F.count_distinct("order_id").alias("order_count"),
         F.sum("changed_pizzas").alias("changed_pizzas"),

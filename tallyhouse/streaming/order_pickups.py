@@ -27,7 +27,7 @@ def stream_order_pickups(
     """
     if max_wait_minutes < 1:
         raise ValueError("max_wait_minutes is at least 1")
-    history = AppendTable(spark, output_dir, "order_events", EVENT_SCHEMA)
+    history = AppendTable(spark, output_dir, "order_events", EVENT_SCHEMA, sort_by="order_id")
     matches = AppendTable(spark, output_dir, "order_pickups", MATCH_SCHEMA)
 
     def apply_batch(events: DataFrame, batch: int) -> None:

@@ -22,7 +22,7 @@ TOTAL_SCHEMA = (
 
 def distinct_run_table(spark: SparkSession, output_dir: str) -> AppendTable:
     """Every cleaned run once, with the text it was sent as, by which a re-sent row is recognised."""
-    return AppendTable(spark, output_dir, "distinct_runs", RUN_SCHEMA)
+    return AppendTable(spark, output_dir, "distinct_runs", RUN_SCHEMA, sort_by="order_id")
 
 
 def stream_runner_totals(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:

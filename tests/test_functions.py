@@ -63,7 +63,8 @@ def test_clock_arithmetic_ignores_daylight_saving(spark):
     starts = ["2021-03-01 10:00:50", "2021-03-14 01:45:00", "1970-01-01 00:00:10"]
     ends = ["2021-03-01 10:10:05", "2021-03-14 02:15:00", "1969-12-31 23:59:50"]
     assert evaluate(spark, minutes, starts, ends) == [10, 30, -1]
-    assert evaluate(spark, lambda end: dates.hour_start(text.parse_timestamp(end)), ends)[1] == "2021-03-14 02:00:00"
+    hours = evaluate(spark, lambda end: dates.hour_start(dates.hour_number(text.parse_timestamp(end))), ends)
+    assert hours == ["2021-03-01 10:00:00", "2021-03-14 02:00:00", "1969-12-31 23:00:00"]
 
 
 def test_integer_division_truncates_toward_zero(spark):

@@ -9,7 +9,8 @@ from tallyhouse.jobs import delivery, loyalty, subscriptions
 from tallyhouse.jobs.restaurant_load import load_restaurant
 from tallyhouse.operators.loyalty.spend import total_spend
 from tallyhouse.sources.readers import MissingColumnError
-from tests.support import add_files, arrow_table, assert_matches_spec, assert_rows, stop_at_write
+from tests.faults import stop_at_write
+from tests.support import add_files, arrow_table, assert_matches_spec, assert_rows
 
 REPORTS = {
     "loyalty": (loyalty.publish_report, 12),

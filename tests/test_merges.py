@@ -3,7 +3,8 @@
 import pytest
 
 from tallyhouse.jobs import daily_orders, members, plan_periods
-from tests.support import add_files, assert_matches_spec, assert_rows, frame, stop_at_write
+from tests.faults import stop_at_write
+from tests.support import add_files, assert_matches_spec, assert_rows, frame
 
 GROWING = ("customer_orders", "runner_orders", "subscriptions")
 

@@ -11,6 +11,7 @@ from tallyhouse.operators.delivery import cleaning, orders, trips, waits
 from tallyhouse.operators.loyalty import points, spend
 from tallyhouse.operators.subscriptions import churn, upgrades
 from tallyhouse.plans.index import QUERIES
+from tallyhouse.sources.incremental import AppendTable
 from tests.support import assert_matches_spec, assert_rows, frame
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -156,3 +157,15 @@ def test_labelling_does_not_shuffle_the_order_feed(spark, configure, messy_dir):
     configure(NO_BROADCASTS)
     plan = plan_of(QUERIES["delivery/item_labels"](spark, messy_dir))
     assert "Exchange" not in plan[: plan.index("FileScan parquet [order_id")]
+
+
+def test_looking_up_recent_orders_skips_most_of_the_stored_history(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    history = AppendTable(spark, str(tmp_path), "history", "order_id bigint", sort_by="order_id")
+    order_ids = spark.range(COPIES).selectExpr("if(id % 1000 = 500, NULL, id) AS order_id")
+    history.append(order_ids.coalesce(1).sortWithinPartitions(F.rand(0)), 0)
+
+    found = history.read(matching=order_ids.where(f"order_id IS NULL OR order_id >= {COPIES - 100}"))
+    assert len(found.collect()) == 100 + COPIES // 1000
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < COPIES / 5

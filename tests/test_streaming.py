@@ -5,7 +5,8 @@ import pytest
 from tallyhouse.sources.incremental import KeyedTable
 from tallyhouse.streaming import current_plans, hourly_orders, loyalty_points, order_pickups, runner_totals
 from tallyhouse.streaming.micro_batches import Pace
-from tests.support import add_files, assert_matches_spec, assert_rows, stop_at_write
+from tests.faults import stop_at_write
+from tests.support import add_files, assert_matches_spec, assert_rows
 
 FEEDS = ("purchases", "customer_orders", "runner_orders", "subscriptions")
 FILE_BY_FILE = Pace(files_per_batch=1)
