@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import daily_orders, delivery, loyalty, members, plan_periods, restaurant_load, subscriptions
 from tallyhouse.plans.index import QUERIES
 from tallyhouse.session import build_session
-from tallyhouse.sources.files import exists
-from tallyhouse.sources.readers import require_columns, table_path
+from tallyhouse.sources.files import exists, table_path
+from tallyhouse.sources.readers import require_columns
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.writers import write_spreadsheets, write_table
 from tallyhouse.streaming import current_plans, hourly_orders, loyalty_points, order_pickups, runner_totals
@@ -46,8 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
     if command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:45}{_summary(query)}")
+        print("\n".join(f"{name:45}{_summary(query)}" for name, query in QUERIES.items()))
         return
     if command in STREAM_JOBS:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))

@@ -5,8 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import qualified
-from tallyhouse.sources.readers import table_path
+from tallyhouse.sources.files import qualified, table_path
 
 
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:

@@ -12,6 +12,16 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def table_entry(name: str) -> str:
+    """What a table's file or folder is called."""
+    return f"{name}.parquet"
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies in a data folder."""
+    return child(folder, table_entry(name))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _resolve(spark, path)

@@ -20,7 +20,8 @@ class _BatchedTable:
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str) -> None:
         self._spark = spark
         self._schema = StructType.fromDDL(f"{schema}, batch_no bigint")
-        self.path = claim(spark, folder, name)
+        self.path = child(folder, name)
+        claim(spark, folder, name)
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in order."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import child
+from tallyhouse.sources.files import child, table_entry, table_path
 from tallyhouse.sources.schemas import SCHEMAS, schema_of
 
 
@@ -10,11 +10,6 @@ class MissingColumnError(ValueError):
     """A stored table lacks a declared column."""
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return child(folder, f"{name}.parquet")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema. No file is opened until the result is used."""
     return spark.read.schema(schema_of(name)).parquet(table_path(folder, name))
@@ -43,5 +38,5 @@ def read_checked(spark: SparkSession, folder: str, *names: str) -> list[DataFram
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of its files, with its declared schema."""
     # The file source takes a plain path only if it is a folder; as a pattern it may also be a single file.
-    pattern = child(folder, f"{{{name}.parquet}}")
+    pattern = child(folder, "{" + table_entry(name) + "}")
     return spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import child, exists, touch
+from tallyhouse.sources.files import child, exists, table_entry, table_path, touch
 
 CONCURRENT_WRITES = 6
 SPREADSHEET_ROWS = 1_000_000
@@ -19,32 +19,34 @@ SPREADSHEET_ROWS = 1_000_000
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def claim(spark: SparkSession, folder: str, entry: str) -> str:
-    """Reserve ``entry`` in an output folder and return its path; fail if it holds something we did not write.
+def claim(spark: SparkSession, folder: str, *entries: str) -> None:
+    """Reserve names in an output folder; reserve none if one of them holds something that we did not write.
 
     This keeps a mistyped output location, such as the input folder, from replacing someone's data.
     """
-    path, marker = child(folder, entry), child(folder, "_published", entry)
-    if not exists(spark, marker):
-        if exists(spark, path):
-            raise FileExistsError(f"{path} exists and was not written by tallyhouse; choose another output folder")
-        touch(spark, marker)
-    return path
+    new = [entry for entry in entries if not exists(spark, child(folder, "_published", entry))]
+    if foreign := [entry for entry in new if exists(spark, child(folder, entry))]:
+        raise FileExistsError(f"{folder} holds {', '.join(foreign)} from another source; choose another output folder")
+    for entry in new:
+        touch(spark, child(folder, "_published", entry))
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish a frame as the Parquet table ``name``."""
     spark = frame.sparkSession
-    path = claim(spark, folder, f"{name}.parquet")
+    claim(spark, folder, table_entry(name))
+    path = table_path(folder, name)
     frame.write.parquet(path, mode="overwrite")
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Publish several tables side by side, so that one's last tasks do not leave the cluster idle."""
+    spark = next(iter(frames.values())).sparkSession
+    claim(spark, folder, *map(table_entry, frames))
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
         writes = {
-            name: pool.submit(inheritable_thread_target(frame.sparkSession)(write_table), frame, folder, name)
+            name: pool.submit(inheritable_thread_target(spark)(write_table), frame, folder, name)
             for name, frame in frames.items()
         }
         return {name: write.result() for name, write in writes.items()}
@@ -56,7 +58,8 @@ def write_spreadsheets(frame: DataFrame, folder: str, name: str) -> DataFrame:
     A null is written as an empty field and empty text as ``""``.
     """
     spark = frame.sparkSession
-    path = claim(spark, folder, name)
+    claim(spark, folder, name)
+    path = child(folder, name)
     frame.write.options(**_CSV_DIALECT, maxRecordsPerFile=SPREADSHEET_ROWS).csv(path, mode="overwrite")
     # By default the reader takes "" for null and drops NUL characters. Empty fields stay null under any null marker.
     lossless = {"multiLine": True, "nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}

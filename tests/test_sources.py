@@ -31,6 +31,9 @@ def test_a_table_that_was_not_published_here_is_never_replaced(spark, tmp_path):
     folder = add_files(tmp_path, menu=[(1, "soup", 5)])
     with pytest.raises(FileExistsError):
         writers.write_table(dishes(spark), folder, "menu")
+    with pytest.raises(FileExistsError):
+        writers.write_tables({"specials": dishes(spark), "menu": dishes(spark)}, folder)
+    assert [path.name for path in tmp_path.iterdir()] == ["menu.parquet"]
     assert_rows(read_table(spark, folder, "menu"), [(1, "soup", 5)])
 
 
