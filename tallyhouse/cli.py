@@ -86,6 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     parsers["query"].add_argument("name", choices=QUERIES, metavar="NAME", help="as shown by the list command")
     parsers["query"].add_argument("--csv", action="store_true", help="write CSV files instead of Parquet")
     parsers["load-restaurant"].add_argument("--namespace", default="restaurant", help="catalog namespace to create")
+    parsers["loyalty-report"].add_argument("--month", type=int, default=1, help="month of the members' points, 1 to 12")
+    parsers["subscription-report"].add_argument("--year", type=int, default=2020, help="year to report on")
     parsers["stage-runs"].add_argument("--missing-as-zero", action="store_true", help="read empty measures as zero")
     return parser
 

@@ -3,53 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
-from tallyhouse.operators.loyalty import dishes, membership, points, spend, visits
+from tallyhouse.operators.loyalty import dishes, membership
+from tallyhouse.operators.loyalty.points import STANDARD_RULES, PointsRules
+from tallyhouse.operators.loyalty.summary import customer_summary
 from tallyhouse.operators.loyalty.text_rows import RESTAURANT_TABLES
-from tallyhouse.operators.relational import stack
 from tallyhouse.sources.readers import read_checked
 from tallyhouse.sources.writers import write_spreadsheets, write_tables
 
 
-def publish_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write each of the twelve restaurant answers as its own table, and return the main figures per customer."""
+def publish_report(
+    spark: SparkSession, input_dir: str, output_dir: str, month: int = 1, rules: PointsRules = STANDARD_RULES
+) -> DataFrame:
+    """Write each of the twelve restaurant answers as its own table, and return the main figures per customer.
+
+    Seven answers are excerpts of two wider tables, and are read from those instead of from the purchases.
+    """
     purchases, menu, members = read_checked(spark, input_dir, *RESTAURANT_TABLES)
-    answers = {
+    computed = {
+        "customer_summary": customer_summary(purchases, menu, members, month, rules),
         "member_ranking": membership.member_ranking(purchases, menu, members),
-        "total_spend": spend.total_spend(purchases, menu),
-        "visit_days": visits.visit_days(purchases),
+        "last_items_before_joining": membership.last_items_before_joining(purchases, menu, members),
         "first_items": dishes.first_items(purchases, menu),
         "best_seller_by_customer": dishes.best_seller_by_customer(purchases, menu),
         "favourite_items": dishes.favourite_items(purchases, menu),
-        "last_items_before_joining": membership.last_items_before_joining(purchases, menu, members),
-        "spend_before_joining": spend.spend_before_joining(purchases, menu, members),
-        "points": points.points(purchases, menu),
-        "points_welcome_week": points.points_in_month(purchases, menu, members),
     }
-    stored = write_tables(answers, output_dir)
-    # Two answers are contained in the ranked ledger, and reading them from it takes no shuffle.
-    ranked = stored["member_ranking"]
-    excerpts = {
-        "member_ledger": ranked.drop("ranking"),
-        "first_items_as_member": ranked.where(F.col("ranking") == 1).select("customer_id", "product_name"),
+    stored = write_tables(computed, output_dir)
+    write_tables(_excerpts(stored["customer_summary"], stored["member_ranking"]), output_dir)
+    return stored["customer_summary"].drop("total_items", "member_items_in_month", "member_points_in_month")
+
+
+def _excerpts(summary: DataFrame, ranked_ledger: DataFrame) -> dict[str, DataFrame]:
+    def customers_with(items: str, **figures: str) -> DataFrame:
+        columns = (F.col(source).alias(name) for name, source in figures.items())
+        return summary.where(F.col(items) > 0).select("customer_id", *columns)
+
+    return {
+        "member_ledger": ranked_ledger.drop("ranking"),
+        "first_items_as_member": ranked_ledger.where(F.col("ranking") == 1).select("customer_id", "product_name"),
+        "visit_days": summary.select("customer_id", "days_visited"),
+        "total_spend": customers_with("total_items", total_amount_spent="total_amount_spent"),
+        "points": customers_with("total_items", total_points="total_points"),
+        "points_welcome_week": customers_with("member_items_in_month", total_points="member_points_in_month"),
+        "spend_before_joining": customers_with(
+            "items_before_joining", total_items="items_before_joining", total_amount_spent="spent_before_joining"
+        ),
     }
-    write_tables(excerpts, output_dir)
-    return _customer_summary(stored)
-
-
-def _customer_summary(answers: dict[str, DataFrame]) -> DataFrame:
-    before = answers["spend_before_joining"].withColumnRenamed("total_amount_spent", "spent_before_joining")
-    return (
-        stack(answers["visit_days"], answers["total_spend"], answers["points"], before)
-        .groupBy("customer_id")
-        .agg(
-            F.sum("days_visited").alias("days_visited"),
-            F.sum("total_amount_spent").alias("total_amount_spent"),
-            F.sum("total_points").alias("total_points"),
-            total("total_items").alias("items_before_joining"),
-            F.sum("spent_before_joining").alias("spent_before_joining"),
-        )
-    )
 
 
 def publish_ledger(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Publish the standard subscription report."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.relational import side_by_side
@@ -8,19 +10,23 @@ from tallyhouse.sources.readers import read_checked
 from tallyhouse.sources.writers import write_tables
 
 
-def publish_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write each of the eleven subscription answers as its own table, and return the headline figures."""
+def publish_report(spark: SparkSession, input_dir: str, output_dir: str, year: int = 2020) -> DataFrame:
+    """Write each of the eleven subscription answers as its own table, and return the headline figures.
+
+    Annual sign-ups are those of ``year``, the plan mix and downgrades stand at its end, and recent events follow it.
+    """
+    year_end = date(year, 12, 31)
     subscriptions, plans = read_checked(spark, input_dir, "subscriptions", "subscription_plans")
     answers = {
         "customer_count": signups.customer_count(subscriptions),
         "trials_by_month": signups.trials_by_month(subscriptions, plans),
-        "events_since": signups.events_since(subscriptions, plans),
-        "annual_upgrades": signups.annual_upgrades(subscriptions, plans),
+        "events_since": signups.events_since(subscriptions, plans, since=date(year + 1, 1, 1)),
+        "annual_upgrades": signups.annual_upgrades(subscriptions, plans, year),
         "churn_rate": churn.churn_rate(subscriptions, plans),
         "churn_after_trial": churn.churn_after_trial(subscriptions, plans),
         "plan_after_trial": moves.plan_after_trial(subscriptions, plans),
-        "downgrades": moves.downgrades_in_plan_order(subscriptions, plans),
-        "plan_mix_at": plan_mix.plan_mix_at(subscriptions, plans),
+        "downgrades": moves.downgrades_in_plan_order(subscriptions, plans, until=year_end),
+        "plan_mix_at": plan_mix.plan_mix_at(subscriptions, plans, as_of=year_end),
         "days_to_annual": upgrades.days_to_annual(subscriptions, plans),
         "days_to_annual_bins": upgrades.days_to_annual_bins(subscriptions, plans),
     }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import list_join
-from tallyhouse.operators.relational import filled, hash_first, stack
+from tallyhouse.operators.relational import filled, stack
 
 
 def priced_purchases(
@@ -66,12 +66,17 @@ def customer_days(
             F.count_if("signup").alias("signups"),
         )
         .repartition("customer_id")
+        # The timeline's sort keys. As columns, rather than expressions, they let all its windows share one sort.
+        .withColumns({"customer_hash": F.xxhash64("customer_id"), "day_no": F.unix_date("day")})
     )
 
 
 def timeline() -> WindowSpec:
-    """A customer's :func:`customer_days` in order, with range frames measured in days."""
-    return Window.partitionBy(hash_first("customer_id")).orderBy(F.unix_date("day"))
+    """A customer's :func:`customer_days` in order, with range frames measured in days.
+
+    The hash leads for the reason given in :func:`~tallyhouse.operators.relational.hash_first`.
+    """
+    return Window.partitionBy("customer_hash", "customer_id").orderBy("day_no")
 
 
 def _whole_timeline() -> WindowSpec:

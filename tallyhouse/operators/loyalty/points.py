@@ -60,7 +60,7 @@ def points_in_month(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, month: int = 1, rules: PointsRules = STANDARD_RULES
 ) -> DataFrame:
     """Members' points, welcome bonus included, from purchases in one month of any year."""
-    return _points_per_signup(purchases.where(F.month("order_date") == month), menu, members, rules)
+    return _member_points(purchases.where(F.month("order_date") == month), menu, members, rules)
 
 
 def points_balance(
@@ -71,18 +71,22 @@ def points_balance(
     rules: PointsRules = STANDARD_RULES,
 ) -> DataFrame:
     """Members' points, welcome bonus included, from all purchases up to and including a date."""
-    return _points_per_signup(purchases.where(F.col("order_date") <= through), menu, members, rules)
+    return _member_points(purchases.where(F.col("order_date") <= through), menu, members, rules)
 
 
-def _points_per_signup(purchases: DataFrame, menu: DataFrame, members: DataFrame, rules: PointsRules) -> DataFrame:
-    """Every sign-up of a customer earns on all their purchases, earlier ones too, with its own welcome period."""
-    days = customer_days(filled(purchases, "customer_id"), menu, members, rules.bonus_product).withColumns(
-        {"cards": signups_ever(), "new_cards": signups_so_far(rules.welcome_days)}
-    )
-    cards, new_cards = F.col("cards"), F.col("new_cards")
-    earned = rules.welcome_points() * new_cards + rules.everyday_points() * (cards - new_cards)
+def points_on_all_cards(rules: PointsRules) -> Column:
+    """A customer day's points when each sign-up earns on all purchases, earlier ones too, with its own welcome."""
+    new_cards = signups_so_far(rules.welcome_days)
+    return rules.welcome_points() * new_cards + rules.everyday_points() * (signups_ever() - new_cards)
+
+
+def _member_points(purchases: DataFrame, menu: DataFrame, members: DataFrame, rules: PointsRules) -> DataFrame:
     return (
-        days.where((F.col("items") > 0) & (cards > 0)).groupBy("customer_id").agg(F.sum(earned).alias("total_points"))
+        customer_days(filled(purchases, "customer_id"), menu, members, rules.bonus_product)
+        .withColumns({"cards": signups_ever(), "points": points_on_all_cards(rules)})
+        .where((F.col("items") > 0) & (F.col("cards") > 0))
+        .groupBy("customer_id")
+        .agg(F.sum("points").alias("total_points"))
     )
 
 

@@ -1,5 +1,6 @@
 """Read input tables. A table ``name`` is the Parquet file or folder ``name.parquet`` in a data folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import child, table_entry, table_path
@@ -36,7 +37,12 @@ def read_checked(spark: SparkSession, folder: str, *names: str) -> list[DataFram
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream of its files, with its declared schema."""
+    """Read a table as a stream of its files, with its declared schema. Files that are already there are checked."""
+    try:
+        require_columns(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # The file source takes a plain path only if it is a folder; as a pattern it may also be a single file.
     pattern = child(folder, "{" + table_entry(name) + "}")
     return spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

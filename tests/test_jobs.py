@@ -17,6 +17,7 @@ REPORTS = {
     "delivery": (delivery.publish_report, 23),
     "subscriptions": (subscriptions.publish_report, 11),
 }
+SIDE_TABLES = {"customer_summary", "delivered_pizzas", "unreadable_runs"}
 SPEC_NAMES = {
     "points": "total_points",
     "downgrades": "downgrades_in_plan_order",
@@ -36,7 +37,7 @@ def test_a_report_rerun_after_a_stop_publishes_every_answer_once(spark, messy_di
         publish(spark, messy_dir, str(tmp_path))
     assert_matches_spec(publish(spark, messy_dir, str(tmp_path)), f"{domain}/report", messy_dir)
 
-    names = {path.stem for path in tmp_path.glob("*.parquet")} - {"unreadable_runs", "delivered_pizzas"}
+    names = {path.stem for path in tmp_path.glob("*.parquet")} - SIDE_TABLES
     assert len(names) == table_count
     for name in names:
         assert_matches_spec(stored(spark, tmp_path, name), f"{domain}/{SPEC_NAMES.get(name, name)}", messy_dir)
@@ -75,6 +76,14 @@ def test_a_rerun_replaces_the_earlier_output(spark, messy, messy_dir, tmp_path,
     assert_matches_spec(job(spark, messy_dir, str(tmp_path / "out")), spec, messy_dir)
 
 
+def test_the_subscription_report_follows_its_year(spark, tmp_path):
+    changes = [(1, 3, "2020-06-01"), (2, 3, "2021-06-01"), (3, 3, "2021-07-01"), (4, 3, "2022-01-01")]
+    data_dir = add_files(tmp_path / "in", subscriptions=changes, subscription_plans=[(3, "pro annual")])
+    assert_rows(subscriptions.publish_report(spark, data_dir, str(tmp_path), year=2021), [(4, 0, 0.0, 2)])
+    assert_rows(stored(spark, tmp_path, "plan_mix_at"), [(3, "pro annual", 3, 75.0)])
+    assert_rows(stored(spark, tmp_path, "events_since"), [(3, "pro annual", 1)])
+
+
 def test_the_audit_writes_failing_raw_rows_with_their_checks(spark, tmp_path):
     good, garbled = (1, 1, None, "4km", "null", ""), (3, 2, "pending", None, "", "")
     orphan = (2, 1, 9, "null", None, "2021-03-01 10:00:00")

@@ -1,25 +1,49 @@
 """Every query against its plain SQL statement, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.plans.index import QUERIES
 from tallyhouse.plans.specs import has_spec
 from tests.support import assert_matches_spec
 
+CASES = [(name, tables) for name in QUERIES if has_spec(name) for tables in ("sample_dir", "messy_dir", "empty_dir")]
+STREAM_CASES = [case for case in CASES if case[0].startswith("streams/")]
+
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_spec(name)])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name, data_dir):
     assert_matches_spec(QUERIES[name](spark, data_dir), name, data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcomes of the selected batch cases. They run side by side, as one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in selected}
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], folders[case["tables"]])
+            for case in selected
+        }
+
+
+@pytest.mark.parametrize(("name", "tables"), [case for case in CASES if case not in STREAM_CASES])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize(("name", "tables"), STREAM_CASES)
+def test_stream_matches_its_sql(spark, request, name, tables):
+    compare(spark, name, request.getfixturevalue(tables))
+
+
 @pytest.mark.parametrize(
     "name", ["loyalty/restaurant_load", "delivery/clean_runs", "delivery/speed", "delivery/ingredient_usage"]
 )
 def test_text_is_read_alike_without_ansi_mode(spark, configure, messy_dir, name):
     configure({"spark.sql.ansi.enabled": "false"})
-    assert_matches_spec(QUERIES[name](spark, messy_dir), name, messy_dir)
+    compare(spark, name, messy_dir)
 
 
 @pytest.mark.parametrize(

@@ -1,12 +1,14 @@
 """Streams give the batch result for any arrival order, and resume after a stop."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.sources.incremental import KeyedTable
+from tallyhouse.sources.readers import MissingColumnError
 from tallyhouse.streaming import current_plans, hourly_orders, loyalty_points, order_pickups, runner_totals
 from tallyhouse.streaming.micro_batches import Pace
 from tests.faults import stop_at_write
-from tests.support import add_files, assert_matches_spec, assert_rows
+from tests.support import add_files, arrow_table, assert_matches_spec, assert_rows
 
 FEEDS = ("purchases", "customer_orders", "runner_orders", "subscriptions")
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -63,3 +65,13 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, messy_dir, tmp_p
     hours.upsert(hours.read(), 0)
     with pytest.raises(RuntimeError, match="no stream checkpoint"):
         hourly_orders.stream_hourly_orders(spark, messy_dir, str(tmp_path))
+
+
+def test_a_stream_may_start_without_files_but_not_without_a_column(spark, messy, tmp_path):
+    feed = tmp_path / "customer_orders.parquet"
+    feed.mkdir()
+    assert_rows(hourly_orders.stream_hourly_orders(spark, str(tmp_path), str(tmp_path / "out")), [])
+
+    pq.write_table(arrow_table("customer_orders", messy["customer_orders"]).drop_columns("extras"), feed / "0.parquet")
+    with pytest.raises(MissingColumnError, match="extras"):
+        hourly_orders.stream_hourly_orders(spark, str(tmp_path), str(tmp_path / "out"))
