@@ -4,6 +4,7 @@ A late run names only its order, and a late pizza can move its order to an earli
 one short row per order. Later batches look up only the orders that they touch, and no feed row is read twice.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,8 @@ def apply_batch(customer_orders: DataFrame, runner_orders: DataFrame, output_dir
 
     progress.append(order_progress(customer_orders, clean_runs(runner_orders)), batch)
     # This also catches up on an earlier batch that stopped between the two tables.
-    for pending in sorted(set(progress.batches()) - set(days.batches())):
+    applied = max(days.batches(), default=-math.inf)
+    for pending in (number for number in progress.batches() if number > applied):
         new = progress.written_by(pending)
         change = day_changes(new, progress.read(before=pending, matching=new.select("order_id")))
         days.upsert(add_stored(change, days.read(), "order_date", DAY_COUNTS), pending)

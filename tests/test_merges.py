@@ -1,8 +1,11 @@
 """Stored tables end up the same for any split into batches, and after repeated or stopped batches."""
 
+from functools import partial
+
 import pytest
 
 from tallyhouse.jobs import daily_orders, members, plan_periods
+from tallyhouse.sources.incremental import KeyedTable
 from tests.faults import stop_at_write
 from tests.support import add_files, assert_matches_spec, assert_rows, frame
 
@@ -43,6 +46,15 @@ def test_the_next_refresh_completes_a_half_applied_batch(spark, thirds, messy_di
     assert_matches_spec(daily_orders.refresh(spark, thirds[2], output, 2), "delivery/daily_refresh", messy_dir)
 
 
+def test_a_refresh_goes_on_after_superseded_folders_expire(spark, thirds, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily_orders, "KeyedTable", partial(KeyedTable, snapshot_every=1))
+    output = tmp_path / "out"
+    for batch in (0, 1):
+        daily_orders.refresh(spark, thirds[batch], str(output), batch)
+    (output / "daily_orders" / "snapshot=0" / "_SUCCESS").unlink()
+    assert_matches_spec(daily_orders.refresh(spark, thirds[2], str(output), 2), "delivery/daily_refresh", messy_dir)
+
+
 def test_late_rows_restate_only_their_days(spark, tmp_path):
     def apply(batch, pizzas, runs):
         items = frame(spark, "customer_orders", [(order, 1, 1, "", "", f"{day} 12:00") for order, day in pizzas])
