@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import daily_orders, delivery, loyalty, members, plan_periods, restaurant_load, subscriptions
 from tallyhouse.plans.index import QUERIES
 from tallyhouse.session import build_session
-from tallyhouse.sources.files import exists, table_path
-from tallyhouse.sources.readers import require_columns
-from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.readers import require_columns, stored_tables
 from tallyhouse.sources.writers import write_spreadsheets, write_table
 from tallyhouse.streaming import current_plans, hourly_orders, loyalty_points, order_pickups, runner_totals
 from tallyhouse.streaming.micro_batches import Pace
@@ -57,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run_query(spark: SparkSession, name: str, input_dir: str, output_dir: str | None, csv: bool) -> DataFrame:
     """Run a ready-made query, and publish its result if an output folder is given."""
-    require_columns(spark, input_dir, *(table for table in SCHEMAS if exists(spark, table_path(input_dir, table))))
+    require_columns(spark, input_dir, *stored_tables(spark, input_dir))
     result = QUERIES[name](spark, input_dir)
     if output_dir is None:
         return result
@@ -75,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, run in {"query": run_query, **BATCH_JOBS, **MERGE_JOBS, **STREAM_JOBS}.items():
         command = parsers[name] = commands.add_parser(name, help=_summary(run), description=_summary(run))
         command.set_defaults(run=run)
-        command.add_argument("--input", dest="input_dir", required=True, help="folder of NAME.parquet tables")
+        command.add_argument("--input", dest="input_dir", required=True, help="folder of input tables")
         command.add_argument("--output", dest="output_dir", required=name != "query", help="folder to write to")
         if name in MERGE_JOBS:
             command.add_argument("--batch", type=int, required=True, help="number of this batch; numbers must rise")

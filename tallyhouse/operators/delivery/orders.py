@@ -85,8 +85,11 @@ def order_facts(items: DataFrame, runs: DataFrame) -> DataFrame:
     )
     nulls_last = F.struct(*(part for name in TRIP_COLUMNS for part in (F.col(name).isNull(), F.col(name))))
     assigned = (
-        filled(runs, "order_id").groupBy("order_id").agg(F.min(F.when(is_delivered(), nulls_last)).alias("trip"))
-    ).withColumn("status", F.when(F.col("trip").isNotNull(), "delivered").otherwise("cancelled"))
+        filled(runs, "order_id")
+        .groupBy("order_id")
+        .agg(F.min(F.when(is_delivered(), nulls_last)).alias("trip"))
+        .withColumn("status", F.when(F.col("trip").isNotNull(), "delivered").otherwise("cancelled"))
+    )
     return ordered.join(assigned, "order_id", "full").select(
         "order_id",
         "customer_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_number, month_start
 from tallyhouse.functions.numbers import int_div, rounded_measure_ratio, rounded_ratio
 from tallyhouse.operators.delivery.cleaning import is_delivered, measured_trips
-from tallyhouse.operators.relational import filled
+from tallyhouse.operators.relational import filled, shuffle_partitions
 
 
 def avg_distance(delivered: DataFrame, grain: Literal["pizza", "order"] = "pizza") -> DataFrame:
@@ -27,11 +27,14 @@ def duration_range(runs: DataFrame) -> DataFrame:
 def speed(runs: DataFrame) -> DataFrame:
     """Every delivered run with its hours, cut off after six decimals, and its km/h to two; sorted by courier."""
     hours = int_div(F.col("duration").cast("bigint") * 1_000_000, 60) / 1_000_000
+    # The further sort keys let a range boundary fall inside a busy courier's rows, even among identical ones. Those
+    # compress so well that Spark would merge their ranges again, unless the number of ranges is given.
+    order = ("runner_id", "order_id", "source_task")
     return (
         runs.where(is_delivered())
         .withColumn("source_task", F.spark_partition_id())
-        # The further sort keys let a range boundary fall inside a busy courier's rows, even among identical ones.
-        .orderBy("runner_id", "order_id", "source_task")
+        .repartitionByRange(shuffle_partitions(runs), *order)
+        .sortWithinPartitions(*order)
         .select("runner_id", "order_id", "distance", "duration", hours.alias("duration_hrs"))
         .withColumn("speed", rounded_measure_ratio(F.col("distance"), F.col("duration_hrs"), 2))
     )

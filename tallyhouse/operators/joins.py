@@ -7,7 +7,7 @@ judges partitions by compressed size, while the rows of one key compress especia
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import filled, tally
+from tallyhouse.operators.relational import filled, shuffle_partitions, tally
 
 # The estimated size up to which a list such as the menu is sent to every executor.
 MAX_LIST_BYTES = 16 * 2**20
@@ -90,7 +90,7 @@ def _salted(facts: DataFrame, other: DataFrame, key_hash: Column, hot: list[int]
 
 
 def _salt_count(frame: DataFrame) -> int:
-    return SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SALTS_PER_PARTITION * shuffle_partitions(frame)
 
 
 def _is_small(frame: DataFrame) -> bool:

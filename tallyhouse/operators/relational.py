@@ -56,6 +56,11 @@ def fill_months(
     )
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the frame's session shuffles into."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_at_most(frame: DataFrame, limit: int) -> list[Row] | None:
     """All rows of a frame that should be small, or None if it has more than ``limit``."""
     rows = frame.limit(limit + 1).collect()

@@ -12,14 +12,14 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def table_entry(name: str) -> str:
+def table_entry(name: str, file_format: str = "parquet") -> str:
     """What a table's file or folder is called."""
-    return f"{name}.parquet"
+    return f"{name}.{file_format}"
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     """Where a table lies in a data folder."""
-    return child(folder, table_entry(name))
+    return child(folder, table_entry(name, file_format))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     file_system, location = _resolve(spark, path)

@@ -1,19 +1,34 @@
-"""Read input tables. A table ``name`` is the Parquet file or folder ``name.parquet`` in a data folder."""
+"""Read input tables with their declared schemas.
+
+A table ``name`` is the file or folder ``name.parquet`` in a data folder. Exports from a database can be used as they
+are, as ``name.orc`` or ``name.csv``. A CSV file cannot be split between tasks, so large tables need many.
+"""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import child, table_entry, table_path
+from tallyhouse.sources import csv_dialect
+from tallyhouse.sources.files import child, exists, is_folder, table_entry, table_path
 from tallyhouse.sources.schemas import SCHEMAS, schema_of
 
+# The formats, in the order in which a table is looked for, with their reader options.
+FORMATS = {"parquet": {}, "orc": {}, "csv": csv_dialect.READ_OPTIONS}
+
 
 class MissingColumnError(ValueError):
     """A stored table lacks a declared column."""
 
 
+def stored_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The declared tables that a data folder holds."""
+    return [name for name in SCHEMAS if any(exists(spark, table_path(folder, name, kind)) for kind in FORMATS)]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. No file is opened until the result is used."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(folder, name))
+    """Read a table. No file is opened until the result is used."""
+    kind = _format_of(spark, folder, name)
+    stored = spark.read.load(table_path(folder, name, kind), kind, schema_of(name), **FORMATS[kind])
+    return _declared_columns(stored, name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -24,10 +39,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def require_columns(spark: SparkSession, folder: str, *names: str) -> None:
     """Fail if a stored table lacks a declared column, which Spark would otherwise read as all null."""
     for name in names:
-        stored = {column.lower() for column in spark.read.parquet(table_path(folder, name)).columns}
-        missing = [column for column in SCHEMAS[name] if column not in stored]
-        if missing:
-            raise MissingColumnError(f"{table_path(folder, name)} lacks the column(s) {', '.join(missing)}")
+        kind = _format_of(spark, folder, name)
+        path = table_path(folder, name, kind)
+        stored = {column.lower() for column in spark.read.load(path, kind, **FORMATS[kind]).columns}
+        if missing := [column for column in SCHEMAS[name] if column not in stored]:
+            raise MissingColumnError(f"{path} lacks the column(s) {', '.join(missing)}")
 
 
 def read_checked(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -37,12 +53,28 @@ def read_checked(spark: SparkSession, folder: str, *names: str) -> list[DataFram
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream of its files, with its declared schema. Files that are already there are checked."""
+    """Read a table as a stream of its files. Its columns are checked if it has any files yet."""
     try:
         require_columns(spark, folder, name)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    # The file source takes a plain path only if it is a folder; as a pattern it may also be a single file.
-    pattern = child(folder, "{" + table_entry(name) + "}")
-    return spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    kind = _format_of(spark, folder, name)
+    path = table_path(folder, name, kind)
+    if not is_folder(spark, path):
+        # The file source accepts a single file only as the match of a pattern.
+        path = child(folder, "{" + table_entry(name, kind) + "}")
+    stored = spark.readStream.load(path, kind, schema_of(name), maxFilesPerTrigger=files_per_batch, **FORMATS[kind])
+    return _declared_columns(stored, name)
+
+
+def _declared_columns(stored: DataFrame, name: str) -> DataFrame:
+    """Spark appends a partitioned folder's partition columns, declared or not."""
+    return stored.select(*SCHEMAS[name])
+
+
+def _format_of(spark: SparkSession, folder: str, name: str) -> str:
+    for kind in FORMATS:
+        if exists(spark, table_path(folder, name, kind)):
+            return kind
+    raise FileNotFoundError(f"{folder} holds no table {name} ending in {', '.join(FORMATS)}")

@@ -4,20 +4,18 @@ Publishing a name again replaces that table as a whole, so a rerun never doubles
 left half written. Every writer returns the rows as they were stored.
 """
 
-import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import csv_dialect
 from tallyhouse.sources.files import child, exists, table_entry, table_path, touch
 
 CONCURRENT_WRITES = 6
 SPREADSHEET_ROWS = 1_000_000
 
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 
 def claim(spark: SparkSession, folder: str, *entries: str) -> None:
     """Reserve names in an output folder; reserve none if one of them holds something that we did not write.
@@ -53,14 +51,9 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def write_spreadsheets(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Publish a frame as a folder of CSV files with headers, each short enough for a spreadsheet to open.
-
-    A null is written as an empty field and empty text as ``""``.
-    """
+    """Publish a frame as a folder of CSV files with headers, each short enough for a spreadsheet to open."""
     spark = frame.sparkSession
     claim(spark, folder, name)
     path = child(folder, name)
-    frame.write.options(**_CSV_DIALECT, maxRecordsPerFile=SPREADSHEET_ROWS).csv(path, mode="overwrite")
-    # By default the reader takes "" for null and drops NUL characters. Empty fields stay null under any null marker.
-    lossless = {"multiLine": True, "nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
-    return spark.read.schema(frame.schema).options(**_CSV_DIALECT, **lossless).csv(path)
+    frame.write.options(**csv_dialect.WRITE_OPTIONS, maxRecordsPerFile=SPREADSHEET_ROWS).csv(path, mode="overwrite")
+    return spark.read.schema(frame.schema).options(**csv_dialect.READ_OPTIONS).csv(path)
