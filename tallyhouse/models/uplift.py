@@ -2,8 +2,11 @@
 
 Comparing members before and after joining overstates the effect, because people join just when they are active. So
 joiners are compared with customers who also visited in that month, were as new, had spent about as much in the months
-before, and did not join then. The month of joining itself is left out of the outcome. This is an observational
-estimate: it cannot see why one of two alike customers joined, so confirm it with a trial before committing a budget.
+before, and did not join then. The month of joining itself is left out of the outcome.
+
+Some of those matches join later. Keeping them understates the effect, as they share in it. Dropping them overstates
+it, as it leaves more of the customers who never came back. The estimate lies midway, and half the gap is part of its
+error. It is still observational: it cannot see why one of two alike customers joined, so confirm it with a trial.
 """
 
 import numpy as np
@@ -26,10 +29,10 @@ def expansion_uplift(purchases: DataFrame, menu: DataFrame, members: DataFrame,
 
     ``recent_spend`` covers the last ``months`` complete months, and ``spend_tier`` rises by one as it doubles.
     ``uplift`` is the extra spend expected over ``months`` months if they enrol on their next visit, with its
-    ``uplift_error`` (one standard error) and the ``matched_joiners`` of their tier; it is 0, with no error, if nobody
-    could be matched. ``visit_chance`` is their chance of coming within a month, and ``expected_uplift`` the product of
-    the two: its sum is what a month of enrolling every visitor would bring. ``worth_enrolling`` marks those whose
-    uplift is more than two standard errors above zero.
+    ``uplift_error`` and the ``matched_joiners`` of their tier; it is 0, with no error, if nobody could be matched.
+    ``visit_chance`` is their chance of coming within a month, and ``expected_uplift`` the product of the two: its sum
+    is what a month of enrolling every visitor would bring. ``worth_enrolling`` marks those whose uplift is more than
+    twice its error.
     """
     last_month = purchases.agg(month_number(F.date_add(F.max("order_date"), 1)) - 1).first()[0] or 0
     activity = checkpointed(_customer_months(purchases, menu, members, months))
@@ -81,27 +84,30 @@ def _customer_months(purchases: DataFrame, menu: DataFrame, members: DataFrame,
 
 
 def _leads(activity: DataFrame) -> DataFrame:
-    """Per ``spend_tier``: the matched ``joiners``, their mean ``lead`` over their matches, and its ``variance``."""
+    """Per ``spend_tier``: the matched ``joiners``, their mean ``lead``, its ``variance`` and the ``half_gap``."""
     month = F.col("month_no")
     could_join = activity.where(~F.col("is_member") | (month <= F.col("join_month")))
     ceiling = could_join.agg(F.percentile_approx("spend_after", WINSOR_QUANTILE)).scalar()
     joins, outcome = month.eqNullSafe(F.col("join_month")), F.col("outcome")
-    joiners, others = F.col("joiners"), F.col("others")
+    never_joins, joiners, others = ~F.col("is_member"), F.col("joiners"), F.col("others")
     strata = (
         could_join.withColumn("outcome", F.least("spend_after", ceiling))
         .groupBy(month, "is_new", _tier("spend_before").alias("spend_tier"))
         .agg(
             F.count_if(joins).alias("joiners"),
-            F.count_if(~joins).alias("others"),
-            (F.avg(F.when(joins, outcome)) - F.avg(F.when(~joins, outcome))).alias("lead"),
+            F.count_if(never_joins).alias("others"),
+            (F.avg(F.when(joins, outcome)) - F.avg(F.when(~joins, outcome))).alias("low"),
+            (F.avg(F.when(joins, outcome)) - F.avg(F.when(never_joins, outcome))).alias("high"),
             # Spend comes in whole units, so even a stratum of equal outcomes is not known more exactly than that.
             F.greatest(F.var_samp(outcome), F.lit(1.0)).alias("spread"),
         )
         .where((joiners > 0) & (others > 0))
     )
+    low, high = (F.sum(F.col(bound) * joiners) / F.sum(joiners) for bound in ("low", "high"))
     return strata.groupBy("spend_tier").agg(
         F.sum(joiners).alias("joiners"),
-        (F.sum(F.col("lead") * joiners) / F.sum(joiners)).alias("lead"),
+        ((high + low) / 2).alias("lead"),
+        ((high - low) / 2).alias("half_gap"),
         (F.sum(F.col("spread") * joiners * (1 + joiners / others)) / F.sum(joiners) ** 2).alias("variance"),
     )
 
@@ -112,18 +118,19 @@ def _pooled(leads: pa.Table) -> tuple[pa.Table, tuple[float, float | None]]:
     This is empirical Bayes: a tier's lead is drawn toward the overall one, the more so the less the tiers differ beyond
     what their own variances explain.
     """
-    joiners, lead, variance = (leads[name].to_numpy() for name in ("joiners", "lead", "variance"))
+    joiners, lead, variance, gap = (leads[name].to_numpy() for name in ("joiners", "lead", "variance", "half_gap"))
     weight = joiners / max(joiners.sum(), 1)
-    overall, overall_variance = weight @ lead, weight**2 @ variance
+    overall, overall_variance, overall_gap = weight @ lead, weight**2 @ variance, weight @ gap
     between_tiers = max(weight @ ((lead - overall) ** 2 - (1 - weight) * variance), 0.0)
     trust = between_tiers / (between_tiers + variance)
+    pooled_gap = trust * gap + (1 - trust) * overall_gap
     per_tier = {
         "spend_tier": leads["spend_tier"],
         "joiners": leads["joiners"],
         "uplift": trust * lead + (1 - trust) * overall,
-        "error": np.sqrt(trust * variance + (1 - trust) ** 2 * overall_variance),
+        "error": np.sqrt(trust * variance + (1 - trust) ** 2 * overall_variance + pooled_gap**2),
     }
-    usual_error = float(np.sqrt(between_tiers + overall_variance)) if len(lead) else None
+    usual_error = float(np.sqrt(between_tiers + overall_variance + overall_gap**2)) if len(lead) else None
     return pa.table(per_tier), (float(overall), usual_error)
 
 

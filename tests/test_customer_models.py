@@ -115,6 +115,7 @@ def test_uplift_finds_a_planted_effect_although_big_spenders_join_more(spark, ex
     result = expansion_uplift(*tables, frame(spark, "members", members)).collect()
     assert len(result) == 900 - len(members)
     assert np.mean([row.uplift for row in result]) == pytest.approx(30 * extra_dishes, abs=5)
+    assert {row.worth_enrolling for row in result} == {extra_dishes > 0}
     assert np.mean([row.visit_chance for row in result]) > 0.95
 
 

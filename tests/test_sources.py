@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from hypothesis import example, given, settings
@@ -60,6 +61,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_single_machine_gets_a_folder_of_its_own():
+    context = mock.Mock(master="local[2]", getCheckpointDir=lambda: None)
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(folder).is_dir()
+    context.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_a_repeated_batch_is_skipped_and_an_overtaken_one_refused(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "log", schema_of("menu"))
     table.append(dishes(spark, (1, "soup", 5)), 2)
