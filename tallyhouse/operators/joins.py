@@ -49,13 +49,39 @@ def skew_join(
         # Equal keys hash alike only in the same type, so an int that meets a bigint is widened first.
         common_types = probe.union(other.select(*keys)).schema
         key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common_types))
-        if hot := _hot_hashes(probe, key_hash):
-            facts, other = _salted(facts, other, key_hash, hot)
+        if hot := _hot_values(probe, key_hash):
+            # Mixed with the hash, the salt is a leading sort key that tells rows apart without comparing their text.
+            mixed = key_hash.bitwiseXOR(F.col("_salt"))
+            salted = _salted(facts, other, key_hash.isin(hot), "_salt")
+            facts, other = (side.withColumn("_salt", mixed) for side in salted)
             keys = ("_salt", *keys)
     joined = null_safe_join(facts, other, *keys, how=how) if match_nulls else facts.join(other, list(keys), how)
     return joined.drop("_salt")
 
 
+def two_sided_skew_join(
+    facts: DataFrame,
+    other: DataFrame,
+    *keys: str,
+    other_probe: DataFrame,
+    how: str = "inner",
+    match_nulls: bool = False,
+) -> DataFrame:
+    """A :func:`skew_join` in which one value of the first key may also fill much of ``other``.
+
+    Such values are looked for in ``other_probe``. Their rows in ``other`` are dealt into lanes, and their facts are
+    copied to every lane. ``how`` is ``inner``, or ``left`` if every fact with such a value is sure to find a partner.
+    """
+    candidates = filled(other_probe.select(keys[0]), keys[0])
+    crowded = [] if _is_small(candidates) else _hot_values(candidates, F.col(keys[0]))
+    if not crowded:
+        return skew_join(facts, other, *keys, how=how, match_nulls=match_nulls)
+    is_crowded = F.col(keys[0]).isin(crowded).eqNullSafe(True)
+    other, facts = _salted(other.withColumn("_matched", F.lit(True)), facts, is_crowded, "_lane")
+    joined = skew_join(facts, other, *keys, "_lane", how=how, match_nulls=match_nulls)
+    return joined.where(F.col("_matched") | ~is_crowded).drop("_lane", "_matched")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null equals null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -63,30 +89,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "in
     return left.join(right.withColumnsRenamed(renamed), equal_keys, how).drop(*renamed.values())
 
 
-def _hot_hashes(probe: DataFrame, key_hash: Column) -> list[int]:
-    hits = tally(probe.sample(PROBE_FRACTION, seed=0), key_hash.alias("key_hash"))
+def _hot_values(probe: DataFrame, value: Column) -> list:
+    hits = tally(probe.sample(PROBE_FRACTION, seed=0), value.alias("value"))
     # With fewer rows than salts, copying a key's partners would cost more than joining them.
     min_hits = max(MIN_PROBE_HITS, _salt_count(probe) * PROBE_FRACTION)
     hottest = hits.where(F.col("copies") >= min_hits).orderBy(F.desc("copies")).limit(MAX_HOT_KEYS)
-    return [row.key_hash for row in hottest.collect()]
+    return [row.value for row in hottest.collect()]
 
 
-def _salted(facts: DataFrame, other: DataFrame, key_hash: Column, hot: list[int]) -> tuple[DataFrame, DataFrame]:
-    """Give a hot key's facts one of many salts, and its rows on the other side all of them.
+def _salted(split: DataFrame, copied: DataFrame, is_hot: Column, name: str) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of ``split`` one of many salts, and each hot row of ``copied`` all of them.
 
-    The salt is the number of the task that holds a fact. Unlike a hash of the row it also splits identical rows, and
-    unlike a random number it is the same when a lost task is run again.
+    A row's own salt is the number of the task that holds it. Unlike a hash of the row it also splits identical rows,
+    and unlike a random number it is the same when a lost task is run again.
     """
-    salts = _salt_count(facts)
-    is_hot = key_hash.isin(hot)
+    salts = _salt_count(split)
     own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    # Mixed with the hash, the salt is a leading sort key that tells rows apart without comparing their text.
-    mixed = key_hash.bitwiseXOR(F.col("_salt"))
-    return (
-        facts.withColumn("_salt", own_salt).withColumn("_salt", mixed),
-        other.withColumn("_salt", every_salt).withColumn("_salt", mixed),
-    )
+    return split.withColumn(name, own_salt), copied.withColumn(name, every_salt)
 
 
 def _salt_count(frame: DataFrame) -> int:

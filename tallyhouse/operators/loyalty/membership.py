@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, total
-from tallyhouse.operators.joins import list_join, skew_join
+from tallyhouse.operators.joins import list_join, skew_join, two_sided_skew_join
 from tallyhouse.operators.loyalty.activity import customer_days, first_join_date, signups_so_far, timeline
 from tallyhouse.operators.relational import filled
 
@@ -38,7 +38,7 @@ def _items_next_to_joining(purchases: DataFrame, menu: DataFrame, members: DataF
         .agg(nearest("order_date").alias("order_date"))
     )
     signups = skew_join(members, days, "customer_id").where(on_side)
-    matched = skew_join(purchases, signups, "customer_id", "order_date")
+    matched = two_sided_skew_join(purchases, signups, "customer_id", "order_date", other_probe=members)
     return list_join(matched, menu, "product_id").select("customer_id", "product_name")
 
 
@@ -47,7 +47,7 @@ def member_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
 
     A purchase appears once for each menu row of its product and each sign-up of its buyer.
     """
-    with_signups = skew_join(purchases, members, "customer_id", how="left")
+    with_signups = two_sided_skew_join(purchases, members, "customer_id", other_probe=members, how="left")
     return _ledger_rows(with_signups, menu).select(*LEDGER_COLUMNS)
 
 
@@ -61,7 +61,7 @@ def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
     day_ranks = (
         customer_days(filled(purchases, "customer_id"), menu, members)
         .withColumn("member_rows", F.col("items") * signups_so_far())
-        .where(F.col("items") > 0)
+        .where("visited")
         .select(
             "customer_id",
             F.col("day").alias("order_date"),
@@ -69,7 +69,9 @@ def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
         )
     )
     signup_days = skew_join(members, day_ranks, "customer_id")
-    with_signups = skew_join(purchases, signup_days, "customer_id", "order_date", how="left", match_nulls=True)
+    with_signups = two_sided_skew_join(
+        purchases, signup_days, "customer_id", "order_date", other_probe=members, how="left", match_nulls=True
+    )
     ranking = F.when(_has_joined(), F.col("day_rank"))
     return _ledger_rows(with_signups, menu).select(*LEDGER_COLUMNS, ranking.alias("ranking"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
 from tallyhouse.operators.delivery import cleaning, orders, trips, waits
-from tallyhouse.operators.loyalty import points, spend
+from tallyhouse.operators.loyalty import membership, points, spend
 from tallyhouse.operators.subscriptions import churn, upgrades
 from tallyhouse.plans.index import QUERIES
 from tallyhouse.sources.incremental import AppendTable
@@ -22,6 +22,11 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_per_task(result: DataFrame) -> list[int]:
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.value_counts().field("counts").to_pylist()
+
+
 @pytest.fixture
 def salt_everything(configure, monkeypatch):
     """Treat tiny tables as huge ones: nothing is broadcast, and the most frequent keys count as hot."""
@@ -59,6 +64,7 @@ def test_a_salted_join_matches_keys_of_different_widths(spark, salt_everything):
     [
         "loyalty/first_items",
         "loyalty/last_items_before_joining",
+        "loyalty/member_ledger",
         "loyalty/member_ranking",
         "loyalty/menu_performance",
         "delivery/avg_distance_per_order",
@@ -79,9 +85,22 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, configure, hot
     configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"})
     facts = spark.range(COPIES, numPartitions=24).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
     joined = joins.skew_join(facts, facts.groupBy("key").count(), "key", how="left")
-    rows_per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*"))).collect()]
-    assert sum(rows_per_task) == COPIES
-    assert max(rows_per_task) < COPIES / 10
+    assert sum(rows_per_task(joined)) == COPIES
+    assert max(rows_per_task(joined)) < COPIES / 10
+
+
+@pytest.mark.parametrize(
+    "operator", [membership.member_ledger, membership.member_ranking, membership.first_items_as_member]
+)
+def test_the_signups_of_one_card_are_spread_over_tasks(spark, configure, operator):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"})
+    members = spark.range(COPIES, numPartitions=24).selectExpr(
+        "if(id % 3 = 0, 'HOUSE', string(id)) AS customer_id", "date '2021-01-01' AS join_date"
+    )
+    purchases = frame(spark, "purchases", [("HOUSE", "2021-02-01", 1), ("1", "2021-02-01", 1)])
+    result = operator(purchases, frame(spark, "menu", [(1, "soup", 3)]), members)
+    assert sum(rows_per_task(result)) == COPIES // 3 + 1
+    assert max(rows_per_task(result)) < COPIES / 10
 
 
 def test_a_list_is_broadcast_only_while_it_is_small(spark, configure):
