@@ -4,6 +4,8 @@ Adaptive execution alone is not enough. It cannot split a join whose other side
 judges partitions by compressed size, while the rows of one key compress especially well.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,21 +66,24 @@ def two_sided_skew_join(
     other: DataFrame,
     *keys: str,
     other_probe: DataFrame,
-    how: str = "inner",
+    how: Literal["inner", "left"] = "inner",
     match_nulls: bool = False,
 ) -> DataFrame:
-    """A :func:`skew_join` in which one value of the first key may also fill much of ``other``.
+    """A :func:`skew_join` in which a key may also be crowded in ``other``.
 
-    Such values are looked for in ``other_probe``. Their rows in ``other`` are dealt into lanes, and their facts are
-    copied to every lane. ``how`` is ``inner``, or ``left`` if every fact with such a value is sure to find a partner.
+    The rows of a crowded key in ``other`` are dealt into lanes, and its facts are copied to every lane, which is never
+    more rows than their join gives. ``other`` is only searched if the first key is hot in ``other_probe``, the table
+    that its repeats come from.
     """
-    candidates = filled(other_probe.select(keys[0]), keys[0])
-    crowded = [] if _is_small(candidates) else _hot_values(candidates, F.col(keys[0]))
-    if not crowded:
+    origin = filled(other_probe.select(keys[0]), keys[0])
+    if _is_small(origin) or not _hot_values(origin, F.col(keys[0])):
         return skew_join(facts, other, *keys, how=how, match_nulls=match_nulls)
-    is_crowded = F.col(keys[0]).isin(crowded).eqNullSafe(True)
-    other, facts = _salted(other.withColumn("_matched", F.lit(True)), facts, is_crowded, "_lane")
-    joined = skew_join(facts, other, *keys, "_lane", how=how, match_nulls=match_nulls)
+    partners = (other if match_nulls else filled(other, *keys)).withColumn("_matched", F.lit(True))
+    whole_key = F.to_json(F.struct(*keys))
+    is_crowded = whole_key.isin(_hot_values(partners, whole_key))
+    partners, facts = _salted(partners, facts, is_crowded, "_lane")
+    joined = skew_join(facts, partners, *keys, "_lane", how=how, match_nulls=match_nulls)
+    # A crowded key has partners, so a left join must not keep the copies that landed in an empty lane.
     return joined.where(F.col("_matched") | ~is_crowded).drop("_lane", "_matched")
 
 

@@ -52,6 +52,24 @@ def test_a_salted_join_equals_the_plain_one(spark, salt_everything, how, match_n
     assert_rows(salted, purchases.join(members.toDF("card", "join_date"), condition, how).drop("card"))
 
 
+@pytest.mark.parametrize("match_nulls", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_salted_on_both_sides_equals_the_plain_one(spark, salt_everything, how, match_nulls):
+    days = ["2021-01-01", "2021-01-02", None]
+    bought = [("hot", day, 1) for day in [*days, "2021-01-03"]] * 4 + [("cold", days[0], 1), (None, None, 1)]
+    joined = [("hot", days[0]), ("hot", None), (None, None)] * 5 + [("hot", days[1])]
+    purchases = frame(spark, "purchases", bought).repartition(3)
+    members = frame(spark, "members", joined).toDF("customer_id", "order_date").repartition(2)
+    keys = members.columns
+
+    salted = joins.two_sided_skew_join(purchases, members, *keys, other_probe=members, how=how, match_nulls=match_nulls)
+    assert "_lane" in plan_of(salted)
+    if match_nulls:
+        assert_rows(salted, joins.null_safe_join(purchases, members, *keys, how=how))
+    else:
+        assert_rows(salted, purchases.join(members, keys, how))
+
+
 def test_a_salted_join_matches_keys_of_different_widths(spark, salt_everything):
     facts = spark.range(20).selectExpr("int(least(id, 2)) AS id")
     salted = joins.skew_join(facts, spark.range(3), "id")
