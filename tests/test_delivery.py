@@ -1,5 +1,8 @@
 """Delivery operators on a worked example whose answers were found by hand."""
 
+from fractions import Fraction
+from math import floor
+
 import pytest
 
 from tallyhouse.operators.delivery import audit, cleaning, couriers, ingredients, labels, orders, trips, volume, waits
@@ -141,6 +144,16 @@ def test_speed_uses_hours_cut_after_six_decimals(runs):
     assert_rows(trips.speed(runs), expected)
 
 
+def test_speed_is_exact_for_every_everyday_distance_and_duration(spark):
+    cases = [(Fraction(metres, 1000), minutes) for metres in range(0, 6000, 15) for minutes in range(1, 121)]
+    feed = [(number, 1, None, f"{float(km)}km", str(minutes), "") for number, (km, minutes) in enumerate(cases)]
+    speeds = [km / Fraction(minutes * 10**6 // 60, 10**6) for km, minutes in cases]
+    assert sum((speed * 100).denominator == 2 for speed in speeds) > 100
+
+    result = trips.speed(cleaning.clean_runs(frame(spark, "runner_orders", feed))).select("order_id", "speed")
+    assert_rows(result, enumerate(floor(speed * 100 + Fraction(1, 2)) / 100 for speed in speeds))
+
+
 def test_standard_ingredients_keep_list_order(recipes, names, toppings):
     expected = [(1, "Comet", "Fig, Leek, Curd"), (2, "Harvest", "Plum, Walnut, Curd")]
     assert_rows(ingredients.standard_ingredients(recipes, names, toppings), expected)

@@ -1,6 +1,8 @@
 """Predictions against held-out rows, and that those rows never leak into a model."""
 
 import math
+from bisect import bisect
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -100,6 +102,35 @@ def test_every_active_subscriber_gets_a_probability(spark, request, tables):
     assert all(0 <= row.churn_risk <= 1 for row in result)
 
 
+def test_churn_risk_equals_a_day_by_day_life_table(spark, messy_dir):
+    periods = plan_periods(messy_dir)
+    churn_days = defaultdict(list)
+    for customer, _, start, _, is_churn in periods:
+        churn_days[customer] += [start] * is_churn
+
+    def band(tenure):
+        return bisect(churn_risk.BAND_STARTS, tenure)
+
+    outcomes = defaultdict(list)
+    for customer, plan, start, end, is_churn in periods:
+        for day in [] if is_churn else range(start, min(end, -89)):
+            leaves = any(0 < churn_day - day <= 90 for churn_day in churn_days[customer])
+            outcomes[plan, band(day - start), customer, start].append(leaves)
+
+    def rate(*group):
+        spells = [days for key, days in outcomes.items() if key[: len(group)] == group]
+        prior, weight = (rate(*group[:-1]), churn_risk.PRIOR_PERIODS) if group else (0.5, 1)
+        observed = np.concatenate(spells).mean() if spells else 0
+        return float((len(spells) * observed + weight * prior) / (len(spells) + weight))
+
+    expected = [
+        (customer, rate(plan, band(-start)))
+        for customer, plan, start, end, is_churn in periods
+        if start <= 0 < end and not is_churn
+    ]
+    assert_rows(subscriptions.churn_risk(spark, messy_dir).select("customer_id", "churn_risk"), expected)
+
+
 def test_churn_risk_ranks_and_is_calibrated(spark, sample_dir):
     churned, risk = np.array([row[2:] for row in subscriptions.churn_risk(spark, sample_dir).collect()]).T
     area_under_curve = (np.sign(risk[churned == 1, np.newaxis] - risk[churned == 0]).mean() + 1) / 2
