@@ -79,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--batch", type=int, required=True, help="number of this batch; numbers must rise")
         if name in STREAM_JOBS:
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
-            command.add_argument("--interval", help='keep running and look for files this often, e.g. "1 minute"')
+            command.add_argument("--interval", help='keep running and look for files this often, e.g. "1 hour"')
 
     parsers["query"].add_argument("name", choices=QUERIES, metavar="NAME", help="as shown by the list command")
     parsers["query"].add_argument("--csv", action="store_true", help="write CSV files instead of Parquet")

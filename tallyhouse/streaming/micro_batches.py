@@ -13,7 +13,7 @@ from tallyhouse.sources.incremental import AppendTable, KeyedTable
 class Pace:
     """How a stream takes in files.
 
-    Without an ``interval`` such as ``"1 minute"`` it works through the files that are there and returns. With one it
+    Without an ``interval`` such as ``"1 hour"`` it works through the files that are there and returns. With one it
     keeps looking for new files until it is stopped.
     """
 
