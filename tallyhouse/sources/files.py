@@ -82,3 +82,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, so that later passes over it survive a lost executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet: later plans know its true size and read only the columns they need."""
+    spark = frame.sparkSession
+    path = fresh_folder(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
