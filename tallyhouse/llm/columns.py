@@ -5,17 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def whole_text(name: str) -> Column:
     """A text column in which null is empty and bytes that are not UTF-8 are the replacement character."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space. Splitting at one character is far faster than at a pattern."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def word_count(name: str) -> Column:
-    """The number of runs of characters between ASCII white space; 0 for null."""
-    return F.regexp_count(whole_text(name), F.lit(WORD)).cast("long")
+    """The number of :func:`words_of` a text column; 0 for null."""
+    return F.size(words_of(whole_text(name))).cast("long")
 
 
 def whole_row() -> Column:

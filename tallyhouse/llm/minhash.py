@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import WORD, bind, whole_text
+from tallyhouse.llm.columns import bind, whole_text, words_of
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,7 @@ class MinHash:
 
     def fingerprint(self, text: Column) -> Column:
         """The fingerprint of a text that is not null, packed into an array of 64-bit numbers."""
-        words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
-        hashes = F.sort_array(bind(words, self._shingle_hashes))
+        hashes = F.sort_array(bind(words_of(F.lower(text)), self._shingle_hashes))
         sparse = bind(bind(hashes, self._least_of_each_bin), self._in_their_bins)
         return bind(bind(sparse, self._densified), self._packed)
 

@@ -39,8 +39,10 @@ class CharacterClass(NamedTuple):
     min_bits: float
 
 
+# The lookahead changes no match. It spares most characters the list of keywords.
+ASSIGNMENT = r"""(?i)(?=[psta])(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
