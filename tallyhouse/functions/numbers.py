@@ -1,5 +1,7 @@
 """Exact division and rounding. A zero divisor gives null."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,16 @@ def wide(integer: Column) -> Column:
 
 
 def exact(measure: Column) -> Column:
-    """A double as the decimal it was written as, to twelve places; null from 10^15 up."""
-    return measure.try_cast("decimal(27,12)")
+    """A double as the decimal it was written as, to twenty places. Null from 10^17 up, where it has no fraction."""
+    return measure.try_cast("decimal(37,20)")
+
+
+def split_measure(measure: Column) -> tuple[Column, Column]:
+    """A non-negative double of any size as its whole part, a double, and its :func:`exact` fraction.
+
+    Both parts add up without error for as long as a double can hold the sum to the unit.
+    """
+    return measure - measure % 1, or_zero(exact(measure) % 1).cast("decimal(20,20)")
 
 
 def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
@@ -33,12 +43,33 @@ def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
     return int_div(dividend * (2 * scale) + divisor, divisor * 2) / scale
 
 
+def rounded_mean(wholes: Column, fractions: Column, count: Column, places: int) -> Column:
+    """The mean of ``count`` measures from the sums of their :func:`split_measure` parts, rounded half up once."""
+    scale = 10**places
+    half_steps = wholes.cast("bigint") * (2 * scale) + int_div(fractions, _half_step(places))
+    precise = int_div(half_steps + count, 2 * count) / scale
+    rough = F.try_divide(wholes, count)
+    return F.when((wholes * scale < 2.0**61) & (rough * scale < 2.0**53), precise).otherwise(F.round(rough, places))
+
+
 def rounded_measure_ratio(dividend: Column, divisor: Column, places: int) -> Column:
-    """:func:`rounded_ratio` of two :func:`exact` doubles. Slow decimal arithmetic is only used close to a tie."""
+    """The quotient of two :func:`exact` doubles, rounded half up once. The divisor has at most twelve places.
+
+    Slow decimal arithmetic is used only where that of doubles could tip the last digit.
+    """
     scale = 10**places
-    quotient = F.try_divide(dividend, divisor) * scale
-    is_clear = (F.abs(quotient - F.rint(quotient)) < 0.499) & (quotient < 1e9)
-    return F.when(is_clear, F.rint(quotient) / scale).otherwise(rounded_ratio(exact(dividend), exact(divisor), places))
+    quotient = F.try_divide(dividend, divisor)
+    steps = quotient * scale
+    half_steps = int_div(exact(dividend), divisor.cast(_RATIO_OPERAND) * _half_step(places))
+    return (
+        F.when((F.abs(steps - F.rint(steps)) < 0.499) & (steps < 1e9), F.rint(steps) / scale)
+        .when((steps < 2.0**53) & exact(dividend).isNotNull(), int_div(half_steps + 1, 2) / scale)
+        .otherwise(F.round(quotient, places))
+    )
+
+
+def _half_step(places: int) -> Column:
+    return F.lit(Decimal(5).scaleb(-places - 1))
 
 
 def percent(part: Column, whole: Column, places: int = 1) -> Column:

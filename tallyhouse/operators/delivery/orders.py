@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import exact, or_zero, total
+from tallyhouse.functions.numbers import or_zero, split_measure, total
 from tallyhouse.operators.delivery.cleaning import is_changed, is_delivered
 from tallyhouse.operators.joins import list_join, skew_join
 from tallyhouse.operators.relational import filled, tally
@@ -13,17 +13,14 @@ TRIP_COLUMNS = ("pickup_time", "runner_id", "distance", "duration")
 
 
 def delivered_pizzas(items: DataFrame, runs: DataFrame) -> DataFrame:
-    """The items of delivered orders, with their order's ``deliveries`` and the exact ``km`` of its ``measured`` ones.
+    """The items of delivered orders, with their order's ``deliveries`` and the distance of its ``measured`` ones.
 
     An order can have several delivered runs, and most figures count a pizza once for each. Runs are reduced to one row
     per order before they meet the pizzas, so that the two feeds never multiply.
     """
-    per_order = (
-        runs.where(is_delivered())
-        .withColumn("km", exact(F.col("distance")))
-        .groupBy("order_id")
-        .agg(F.count("*").alias("deliveries"), F.count("km").alias("measured"), F.sum("km").alias("km"))
-    )
+    wholes, fractions = map(F.sum, split_measure(F.col("distance")))
+    distance = F.count("distance").alias("measured"), wholes.alias("whole_km"), fractions.alias("fraction_km")
+    per_order = runs.where(is_delivered()).groupBy("order_id").agg(F.count("*").alias("deliveries"), *distance)
     return skew_join(items, per_order, "order_id")
 
 

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_start
-from tallyhouse.functions.numbers import int_div, rounded_measure_ratio, rounded_ratio
+from tallyhouse.functions.numbers import int_div, rounded_mean, rounded_measure_ratio
 from tallyhouse.operators.delivery.cleaning import is_delivered, measured_trips
 from tallyhouse.operators.relational import filled, shuffle_partitions
 
 
 def avg_distance(delivered: DataFrame, grain: Literal["pizza", "order"] = "pizza") -> DataFrame:
     """Each customer's exact mean delivery distance to two places, counting a trip once per pizza or per order."""
-    carried = delivered.select("order_id", "customer_id", "km", "measured")
+    carried = delivered.select("order_id", "customer_id", "whole_km", "fraction_km", "measured")
     counted = {"pizza": carried, "order": carried.distinct()}[grain]
-    mean = rounded_ratio(F.sum("km"), F.sum("measured"), 2)
+    mean = rounded_mean(F.sum("whole_km"), F.sum("fraction_km"), F.sum("measured"), 2)
     return counted.groupBy("customer_id").agg(mean.alias("avg_distance_travelled"))
 
 

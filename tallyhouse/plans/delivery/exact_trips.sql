@@ -1,4 +1,5 @@
--- Delivered runs with the distance as a whole number of nanometres, so that it can be divided exactly.
-SELECT *, (TRY_CAST(distance::VARCHAR AS DECIMAL(25, 12)) * 1000000000000)::HUGEINT AS nanometres
+-- Delivered runs with the distance as a whole number of 10^-20 km, so that it can be divided exactly. A distance that
+-- is too large for that is an error here, not a null.
+SELECT *, replace(distance::VARCHAR::DECIMAL(38, 20)::VARCHAR, '.', '')::HUGEINT AS units
 FROM (${delivery/clean_runs})
 WHERE cancellation = ''
