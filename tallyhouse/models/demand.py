@@ -33,7 +33,9 @@ def forecast_demand(items: DataFrame, start: date = date(2022, 6, 1), weeks: int
     weighted = F.sum(F.col("orders") * F.pow(F.lit(2.0), week / SHAPE_HALF_LIFE))
     whole_week = sum(orders * 2 ** (number / SHAPE_HALF_LIFE) for number, orders in weekly_orders.items())
     shape = past.groupBy(hour_of_week.alias("slot")).agg(F.try_divide(weighted, F.lit(whole_week)).alias("share"))
-    level = F.get(F.lit(_weekly_levels(weekly_orders, weeks)), week)
+    opening_slot = past.agg(F.pmod(F.min(hour), F.lit(HOURS_PER_WEEK))).scalar()
+    first_week_cover = shape.where(F.col("slot") >= opening_slot).agg(F.sum("share")).first()[0]
+    level = F.get(F.lit(_weekly_levels(weekly_orders, first_week_cover or 1.0, weeks)), week)
     return (
         items.sparkSession.range(weeks * HOURS_PER_WEEK)
         .toDF("hour")
@@ -47,12 +49,21 @@ def forecast_demand(items: DataFrame, start: date = date(2022, 6, 1), weeks: int
     )
 
 
-def _weekly_levels(weekly_orders: dict[int, int], weeks: int) -> list[float]:
-    """Extend a weighted straight line through the past weeks, numbered up to -1, over the weeks from 0 on."""
-    # The first week is usually only partly covered, so it is used only if it is the sole one.
-    past = np.arange(min(min(weekly_orders, default=-1) + 1, -1), 0)
-    orders = np.array([weekly_orders.get(week, 0) for week in past], dtype=float)
-    if len(past) < 2 * weeks:
-        return [float(orders.mean())] * weeks
-    line = np.polyfit(past, orders, deg=1, w=np.sqrt(2.0 ** (past / TREND_HALF_LIFE)))
-    return np.polyval(line, np.arange(weeks)).clip(min=0).tolist()
+def _weekly_levels(weekly_orders: dict[int, int], first_week_cover: float, weeks: int) -> list[float]:
+    """Extend a weighted straight line through the past weeks, numbered up to -1, over the weeks from 0 on.
+
+    The first week counts for the share of a usual week's orders that its hours cover. The slope is shrunk by
+    ``F / (F + 1)`` of the fit's F statistic, so a short or noisy history moves the forecast less than a steady one.
+    """
+    past = np.arange(min(weekly_orders, default=-1), 0)
+    cover = np.where(past == past[0], first_week_cover, 1.0)
+    orders = np.array([weekly_orders.get(week, 0) for week in past]) / np.maximum(cover, 1e-9)
+    weights = cover * 2.0 ** (past / TREND_HALF_LIFE)
+    centre, level = np.average(past, weights=weights), np.average(orders, weights=weights)
+
+    spread = weights @ (past - centre) ** 2
+    slope = weights @ ((past - centre) * (orders - level)) / (spread or 1.0)
+    evidence = (len(past) - 2) * slope**2 * spread
+    noise = weights @ (orders - level - slope * (past - centre)) ** 2
+    trend = slope * evidence / (evidence + noise or 1.0)
+    return (level + trend * (np.arange(weeks) - centre)).clip(min=0).tolist()

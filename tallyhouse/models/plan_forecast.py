@@ -2,17 +2,15 @@
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number
-from tallyhouse.operators.relational import collect_at_most
+from tallyhouse.functions.numbers import total
+from tallyhouse.operators.joins import list_join
+from tallyhouse.operators.relational import filled, stack
 from tallyhouse.operators.subscriptions.history import chronology, settled_events
-
-# The chain has a parameter for each pair of plans with a move. This many are enough for a thousand plans.
-MAX_MOVE_KINDS = 1_000_000
+from tallyhouse.sources.files import stored
 
 
 def forecast_plan_mix(
@@ -23,27 +21,18 @@ def forecast_plan_mix(
     Each month, customers move between plans at the rates seen between all consecutive month ends up to ``as_of``.
     """
     events = settled_events(subscriptions.where(F.col("start_date") <= as_of), plans)
-    spells = collect_at_most(_spell_counts(events, as_of), MAX_MOVE_KINDS)
-    if spells is None:
-        raise ValueError(f"customers make more than {MAX_MOVE_KINDS} different kinds of move between plans")
-
-    plan_ids = sorted({row.plan_id for row in spells})
-    position = {plan_id: index for index, plan_id in enumerate(plan_ids)}
-    customers, cases = np.zeros(len(plan_ids)), []
-    for row in spells:
-        plan = position[row.plan_id]
-        cases.append((plan, plan, row.stays))
-        if row.next_plan_id is None:
-            customers[plan] += row.spells
-        else:
-            cases.append((plan, position[row.next_plan_id], row.spells))
-
-    forecast = {
-        "months_ahead": np.repeat(np.arange(1, months + 1, dtype=np.int32), len(plan_ids)),
-        "plan_id": np.tile(np.array(plan_ids, dtype=np.int64), months),
-        "expected_customers": _project(customers, np.array(cases, dtype=np.int64).reshape(-1, 3), months),
-    }
-    return subscriptions.sparkSession.createDataFrame(pa.table(forecast))
+    spells = stored(_spell_counts(events, as_of), "plan-spells")
+    rates = stored(_monthly_rates(spells), "plan-rates")
+    on_plan = total(F.when(F.col("next_plan_id").isNull(), F.col("spells")))
+    mixes = [spells.groupBy("plan_id").agg(on_plan.alias("expected_customers"))]
+    for month in range(1, months + 1):
+        moved = (
+            list_join(rates, mixes[-1], "plan_id")
+            .groupBy(F.col("next_plan_id").alias("plan_id"))
+            .agg(F.sum(F.col("expected_customers") * F.col("rate")).alias("expected_customers"))
+        )
+        mixes.append(stored(moved.select(F.lit(month).alias("months_ahead"), "*"), "plan-mix"))
+    return stack(*mixes[1:])
 
 
 def _spell_counts(events: DataFrame, as_of: date) -> DataFrame:
@@ -67,13 +56,9 @@ def _spell_counts(events: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _project(customers: np.ndarray, cases: np.ndarray, months: int) -> np.ndarray:
-    """Customers per plan, month after month, given rows of (from plan, to plan, cases)."""
-    origin, destination, count = cases[cases[:, 2] > 0].T
-    cases_from = np.bincount(origin, weights=count, minlength=len(customers))
-    projection = []
-    for _ in range(months):
-        moving = customers[origin] * count / cases_from[origin]
-        customers = np.bincount(destination, weights=moving, minlength=len(customers)) + customers * (cases_from == 0)
-        projection.append(customers)
-    return np.concatenate(projection)
+def _monthly_rates(spells: DataFrame) -> DataFrame:
+    """The ``rate`` at which each plan's customers are on ``next_plan_id`` a month later. Without cases all stay."""
+    stays = spells.groupBy("plan_id").agg(F.sum("stays").alias("cases")).withColumn("next_plan_id", F.col("plan_id"))
+    moves = filled(spells, "next_plan_id").select("plan_id", "next_plan_id", F.col("spells").alias("cases"))
+    share = F.try_divide("cases", F.sum("cases").over(Window.partitionBy("plan_id")))
+    return stack(stays, moves.where(F.col("cases") > 0)).withColumn("rate", F.coalesce(share, F.lit(1.0)))

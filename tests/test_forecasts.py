@@ -74,11 +74,19 @@ def test_demand_forecast_ignores_later_orders(spark, sample_dir):
     assert_rows(forecast_demand(items.where(~is_past)).select("predicted_orders").distinct(), [(0.0,)])
 
 
-def test_demand_forecast_continues_a_steady_rise(spark):
-    times = [datetime(2022, 6, 1, 19) + timedelta(weeks=week) for week in range(-10, 0) for _ in range(30 + 2 * week)]
+@pytest.mark.parametrize("history", [3, 8, 9, 10])
+def test_demand_forecast_continues_a_steady_rise(spark, history):
+    weeks = range(-history, 0)
+    times = [datetime(2022, 6, 1, 19) + timedelta(weeks=week) for week in weeks for _ in range(30 + 2 * week)]
     items = frame(spark, "customer_orders", [(order, 1, 1, "", "", time) for order, time in enumerate(times)])
-    busy = forecast_demand(items, weeks=2).where("predicted_orders > 0")
-    assert_rows(busy, [("2022-06-01 19:00:00", 0, 30.0), ("2022-06-08 19:00:00", 0, 32.0)])
+    busy = forecast_demand(items).where("predicted_orders > 0")
+    assert_rows(busy, [(f"2022-06-{1 + 7 * week:02} 19:00:00", 0, 30.0 + 2 * week) for week in range(4)])
+
+
+def test_a_half_covered_first_week_is_not_taken_for_growth(spark):
+    times = [datetime(2022, 6, 1, 19) + timedelta(days=day) for day in range(-31, 0) for _ in range(10)]
+    items = frame(spark, "customer_orders", [(order, 1, 1, "", "", time) for order, time in enumerate(times)])
+    assert forecast_demand(items).agg(F.sum("predicted_orders")).first()[0] == pytest.approx(280, rel=0.05)
 
 
 def plan_periods(data_dir):
