@@ -3,80 +3,68 @@
 import math
 from fractions import Fraction
 
-import numpy as np
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.incidence import MAX_CELLS, count_together
-from tallyhouse.operators.relational import collect_at_most, filled, hash_first, stack, tally
-from tallyhouse.sources.files import checkpointed
+from tallyhouse.operators.joins import list_join
+from tallyhouse.operators.relational import filled, hash_first, stack, tally
+from tallyhouse.sources.files import stored
 
 
-def frequent_baskets(
-    purchases: DataFrame, min_support: Fraction = Fraction(2, 1000), max_cells: int = MAX_CELLS
-) -> DataFrame:
+def frequent_baskets(purchases: DataFrame, min_support: Fraction = Fraction(2, 1000)) -> DataFrame:
     """Every set of two or more products that is in at least ``min_support`` of the baskets, with its exact count.
 
-    A basket is what one customer buys on one day. Sets grow one product at a time, with one pass over the baskets per
-    size in which tasks exchange only counts. If a size needs more than ``max_cells`` counters, FP-growth takes over.
+    A basket is what one customer buys on one day. Sets grow by one product in each pass over the distinct baskets. A
+    basket extends only the frequent sets that it holds, and counts are added up before they are shuffled.
     """
     visit = ("customer_id", "order_date")
-    lines = filled(purchases, *visit, "product_id")
-    basket_count = lines.select(*visit).distinct().count()
-    min_baskets = max(1, math.ceil(basket_count * min_support))
+    contents = F.sort_array(F.collect_set("product_id")).alias("later_products")
+    visits = filled(purchases, *visit, "product_id").groupBy(hash_first(*visit)).agg(contents)
+    baskets = stored(tally(visits, "later_products"), "baskets")
+    basket_count = baskets.agg(F.sum("copies")).first()[0] or 1
+    min_baskets = math.ceil(basket_count * min_support)
 
-    # A product sold fewer times cannot be in enough baskets. The others number at most the mean lines per basket over
-    # ``min_support``, which bounds both this broadcast and the size of every basket.
-    common = checkpointed(tally(lines, "product_id").where(F.col("copies") >= min_baskets).select("product_id"))
-    baskets = checkpointed(
-        lines.join(F.broadcast(common), "product_id", "semi")
-        .groupBy(hash_first(*visit))
-        .agg(F.collect_set("product_id").alias("products"))
-        .where(F.size("products") > 1)
-        .select("products")
-    )
-    found = _by_level(baskets, common, min_baskets, max_cells)
-    if found is None:
-        found = _by_fp_growth(baskets, min_baskets)
-    return found.select(
-        F.array_join(F.array_sort("product_set").cast("array<string>"), ",").alias("product_ids"),
-        F.size("product_set").alias("set_size"),
-        F.col("rows").alias("baskets"),
-        (F.col("rows") / basket_count).alias("support"),
-    )
+    holders, levels = baskets.withColumn("prefix", F.array().cast("array<bigint>")), []
+    while True:
+        levels.append(stored(_frequent_extensions(holders, min_baskets), "frequent-sets"))
+        if levels[-1].isEmpty():
+            break
+        holders = _extend(holders, levels[-1])
 
-
-def _by_level(baskets: DataFrame, common: DataFrame, min_baskets: int, max_cells: int) -> DataFrame | None:
-    """Extend each frequent set by every greater product id; None once that takes too many counters."""
-    products = collect_at_most(common, math.isqrt(max_cells))
-    if products is None:
-        return None
-    catalogue = np.array(sorted(row.product_id for row in products), dtype=np.int64)
-    sets = catalogue[:, np.newaxis]
-    levels = [_no_sets(baskets)]
-    while len(sets) > 1:
-        level = checkpointed(
-            count_together(baskets.where(F.size("products") > sets.shape[1]), catalogue, sets)
-            .where((F.col("product_id") > F.array_max("product_set")) & (F.col("rows") >= min_baskets))
-            .select(F.array_append("product_set", F.col("product_id")).alias("product_set"), "rows")
+    products = F.array_append("prefix", F.col("product_id"))
+    return (
+        stack(*levels)
+        .where(F.size("prefix") > 0)
+        .select(
+            F.array_join(products.cast("array<string>"), ",").alias("product_ids"),
+            F.size(products).alias("set_size"),
+            "baskets",
+            (F.col("baskets") / basket_count).alias("support"),
         )
-        levels.append(level)
-        frequent = collect_at_most(level, max_cells // len(catalogue))
-        if frequent is None:
-            return None
-        sets = np.array([row.product_set for row in frequent], dtype=np.int64)
-    return stack(*levels)
+    )
 
 
-def _by_fp_growth(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    basket_count = baskets.count()
-    if basket_count < min_baskets:
-        return _no_sets(baskets)
-    # Half a basket of slack keeps rounding from moving the threshold.
-    model = FPGrowth(itemsCol="products", minSupport=(min_baskets - 0.5) / basket_count).fit(baskets)
-    return model.freqItemsets.where(F.size("items") > 1).toDF("product_set", "rows")
+def _frequent_extensions(holders: DataFrame, min_baskets: int) -> DataFrame:
+    """``holders`` has a row for each basket and frequent ``prefix`` in it, with the basket's greater product ids."""
+    return (
+        holders.select("prefix", F.explode("later_products").alias("product_id"), "copies")
+        .groupBy("prefix", "product_id")
+        .agg(F.sum("copies").alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+    )
 
 
-def _no_sets(baskets: DataFrame) -> DataFrame:
-    return baskets.limit(0).select(F.col("products").alias("product_set"), F.lit(0).cast("bigint").alias("rows"))
+def _extend(holders: DataFrame, frequent: DataFrame) -> DataFrame:
+    """A product that is rare after a prefix is rare after any longer one, so it is dropped for good."""
+    followers = frequent.groupBy("prefix").agg(F.collect_list("product_id").alias("followers"))
+    later = F.col("later_products")
+    return (
+        list_join(holders.where(F.size(later) > 1), followers, "prefix")
+        .select("prefix", F.array_intersect(later, "followers").alias("later_products"), "copies")
+        .select("*", F.posexplode(later).alias("position", "product_id"))
+        .select(
+            F.array_append("prefix", F.col("product_id")).alias("prefix"),
+            F.slice(later, F.col("position") + 2, F.size(later)).alias("later_products"),
+            "copies",
+        )
+    )

@@ -1,87 +1,73 @@
 """Recommend dishes that a customer has not tried yet, by item-to-item collaborative filtering."""
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.models.incidence import MAX_CELLS, Slices, count_together, map_incidence
 from tallyhouse.operators.joins import list_join
-from tallyhouse.operators.relational import collect_at_most, filled, hash_first, stack, tally
-from tallyhouse.sources.files import checkpointed
+from tallyhouse.operators.relational import filled, hash_first, shuffle_partitions, tally
+from tallyhouse.sources.files import stored
+
+# A long history is paired up in pieces of this many dishes, so that a card shared by a crowd fills no single task.
+DISHES_PER_PIECE = 64
 
 
 def recommend_dishes(
-    purchases: DataFrame,
-    menu: DataFrame,
-    before: date = date(2022, 1, 1),
-    choices: int = 5,
-    max_cells: int = MAX_CELLS,
+    purchases: DataFrame, menu: DataFrame, before: date = date(2022, 1, 1), choices: int = 5, neighbours: int = 50
 ) -> DataFrame:
     """Each customer's best ``choices`` untried dishes, learned from menu purchases dated ``before`` a day.
 
-    Two dishes are as similar as the cosine of their sets of buyers. A dish scores the sum of its similarities to those
-    the customer has bought, and ties go to the lowest id. Candidates are scored in as many blocks as it takes to keep
-    a block of similarities within ``max_cells``; one is enough for about 1,400 dishes.
+    Two dishes are as similar as the cosine of their sets of buyers, and the model is each dish's most similar
+    ``neighbours``. A candidate scores the sum of its similarities to the customer's dishes that list it, else 0, and
+    ties go to the lowest id. Only dishes with a common buyer are ever paired, in the same passes for any menu.
     """
-    histories = checkpointed(
-        filled(purchases, "customer_id")
-        .where(F.col("order_date") < before)
-        .transform(list_join, menu, "product_id", "semi")
-        .groupBy(hash_first("customer_id"))
-        .agg(F.collect_set("product_id").alias("products"))
-        .select("customer_id", "products")
-    )
-    dishes = collect_at_most(tally(histories.select(F.explode("products").alias("dish")), "dish"), max_cells)
-    if dishes is None:
-        raise ValueError(f"more than {max_cells} different dishes were sold; raise max_cells")
-    if not dishes:
-        return histories.select("customer_id", F.lit(1).alias("choice_no"), F.get("products", 0).alias("product_id"))
+    bought = list_join(filled(purchases, "customer_id").where(F.col("order_date") < before), menu, "product_id", "semi")
+    histories = bought.groupBy(hash_first("customer_id")).agg(F.collect_set("product_id").alias("dishes"))
+    histories = stored(histories.select("customer_id", "dishes"), "histories")
+    buyers = stored(tally(histories.select(F.explode("dishes").alias("dish")), "dish", name="buyers"), "buyers")
+    similar = stored(_similar_dishes(histories, buyers, neighbours), "similar-dishes")
 
-    catalogue, buyers = np.array(sorted(dishes), dtype=np.int64).T
-    block_size = max_cells // len(catalogue)
-    shortlists = []
-    for start in range(0, len(catalogue), block_size):
-        block = slice(start, start + block_size)
-        similarity = _buyers_in_common(histories, catalogue, block) / np.sqrt(np.outer(buyers * 1.0, buyers[block]))
-        shortlists.append(checkpointed(_shortlist(histories, catalogue, block, similarity, choices)))
+    # Of the dishes that nothing speaks for, only the lowest ids can win: the history's length plus ``choices`` of them.
+    longest = histories.agg(F.max(F.size("dishes"))).first()[0] or 0
+    unscored = F.struct(F.col("dish").alias("product_id"), F.lit(0.0).alias("score"))
+    lowest = buyers.orderBy("dish").limit(longest + choices).agg(F.sort_array(F.collect_list(unscored))).scalar()
+    fallback = F.slice(lowest, 1, F.when(F.col("position") == 0, F.col("tried") + choices).otherwise(0))
+    veto = F.array(F.struct(F.col("dish").alias("product_id"), F.lit(float("-inf")).alias("score")))
 
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    tried = histories.repartition(shuffle_partitions(histories), "customer_id").withColumn("tried", F.size("dishes"))
+    tried = tried.select("customer_id", "tried", F.posexplode("dishes").alias("position", "dish"))
+    votes = F.concat(F.coalesce("similar", F.array()), fallback, veto)
+    best_first = Window.partitionBy(hash_first("customer_id")).orderBy(F.desc("score"), "product_id")
     return (
-        stack(*shortlists)
+        list_join(tried, similar, "dish", "left")
+        .select("customer_id", F.inline(votes))
+        .groupBy("customer_id", "product_id")
+        # Rounding makes equal scores tie, whatever order the sums were taken in.
+        .agg(F.rint(F.sum("score") * 1e9).alias("score"))
+        .where(F.col("score") >= 0)
         .select("customer_id", F.row_number().over(best_first).alias("choice_no"), "product_id")
         .where(F.col("choice_no") <= choices)
     )
 
 
-def _buyers_in_common(histories: DataFrame, catalogue: np.ndarray, block: slice) -> np.ndarray:
-    candidates = catalogue[block]
-    counts = count_together(histories, catalogue, candidates[:, np.newaxis])
-    cells = counts.select("product_id", F.col("product_set")[0].alias("candidate"), "rows").toArrow()
-    dish, candidate, shared = (column.to_numpy() for column in cells.columns)
-    matrix = np.zeros((len(catalogue), len(candidates)))
-    matrix[np.searchsorted(catalogue, dish), np.searchsorted(candidates, candidate)] = shared
-    return matrix
-
-
-def _shortlist(
-    histories: DataFrame, catalogue: np.ndarray, block: slice, similarity: np.ndarray, choices: int
-) -> DataFrame:
-    """Every customer's best untried dishes within one block of candidates."""
-
-    def pick(slices: Slices) -> Iterator[pa.RecordBatch]:
-        for part, bought in slices:
-            # Rounding makes equal scores tie, whatever order the sums were taken in.
-            scores = np.where(bought[:, block], -np.inf, (bought @ similarity).round(9))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :choices]
-            customer, place = np.isfinite(np.take_along_axis(scores, best, axis=1)).nonzero()
-            dish = best[customer, place]
-            values = [part.column("customer_id").take(customer), catalogue[block][dish], scores[customer, dish]]
-            yield pa.record_batch(values, names=["customer_id", "product_id", "score"])
-
-    customer_type = histories.schema["customer_id"].dataType.simpleString()
-    schema = f"customer_id {customer_type}, product_id bigint, score double"
-    return map_incidence(histories, catalogue, pick, schema, max(1, MAX_CELLS // len(catalogue)))
+def _similar_dishes(histories: DataFrame, buyers: DataFrame, neighbours: int) -> DataFrame:
+    """Each ``dish`` with the ``product_id`` and ``score`` of the most ``similar`` ones."""
+    starts = F.sequence(F.lit(1), F.size("dishes"), F.lit(DISHES_PER_PIECE))
+    pairs = (
+        histories.withColumn("start", F.explode(starts))
+        .repartition(shuffle_partitions(histories), "customer_id", "start")
+        .select("dishes", F.explode(F.slice("dishes", "start", DISHES_PER_PIECE)).alias("dish"))
+        .select("dish", F.explode("dishes").alias("product_id"))
+        .where(F.col("dish") != F.col("product_id"))
+    )
+    shared = list_join(tally(pairs, "dish", "product_id", name="shared"), buyers, "dish")
+    cosine = F.col("shared") / F.sqrt(F.col("buyers").cast("double") * F.col("other_buyers"))
+    return (
+        list_join(shared, buyers.toDF("product_id", "other_buyers"), "product_id")
+        .withColumn("score", cosine)
+        .withColumn("place", F.row_number().over(Window.partitionBy("dish").orderBy(F.desc("score"), "product_id")))
+        .where(F.col("place") <= neighbours)
+        .groupBy("dish")
+        .agg(F.collect_list(F.struct("product_id", "score")).alias("similar"))
+    )

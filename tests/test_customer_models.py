@@ -10,17 +10,24 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallyhouse.models import recommender
 from tallyhouse.models.baskets import frequent_baskets
 from tallyhouse.models.recommender import recommend_dishes
 from tallyhouse.models.segments import customer_segments
 from tallyhouse.models.uplift import expansion_uplift
+from tallyhouse.operators import joins
 from tallyhouse.plans.loyalty import queries
 from tallyhouse.sources.readers import read_tables
 from tests.support import assert_rows, fetch, frame
 
 
-@pytest.mark.parametrize("max_cells", [2_000_000, 100, 4], ids=["by level", "too many sets", "too many products"])
-def test_frequent_baskets_equal_a_count_of_all_subsets(spark, max_cells):
+@pytest.fixture(params=[joins.MAX_LIST_BYTES, -1], ids=["broadcast", "shuffled"])
+def either_join(request, monkeypatch, configure):
+    monkeypatch.setattr(joins, "MAX_LIST_BYTES", request.param)
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(request.param)})
+
+
+def test_frequent_baskets_equal_a_count_of_all_subsets(spark, either_join):
     rng = random.Random(3)
     baskets = [sorted(rng.sample([-5, 2, 9, 10, 11, 100, 2**40], rng.randint(2, 6))) for _ in range(60)]
     lines = [(f"C{number}", "2021-01-01", product) for number, basket in enumerate(baskets) for product in basket]
@@ -29,7 +36,7 @@ def test_frequent_baskets_equal_a_count_of_all_subsets(spark, max_cells):
     expected = [(",".join(map(str, subset)), len(subset), n, n / 60) for subset, n in counts.items() if n >= 12]
 
     assert max(size for _, size, *_ in expected) >= 4 and len(expected) < len(counts)
-    assert_rows(frequent_baskets(frame(spark, "purchases", lines + odd_lines), Fraction(1, 5), max_cells), expected)
+    assert_rows(frequent_baskets(frame(spark, "purchases", lines + odd_lines), Fraction(1, 5)), expected)
 
 
 def dishes_bought(data_dir, period):
@@ -53,8 +60,8 @@ def test_recommendations_beat_the_most_popular_dishes(spark, sample_dir):
     assert sum(row.product_id in later[row.customer_id] for row in result) >= 1.5 * popular_hits
 
 
-@pytest.mark.parametrize("max_cells", [2_000_000, 24], ids=["one block", "three blocks"])
-def test_recommendations_equal_brute_force_cosine_scores(spark, messy_dir, max_cells):
+def test_recommendations_equal_brute_force_cosine_scores(spark, messy_dir, either_join, monkeypatch):
+    monkeypatch.setattr(recommender, "DISHES_PER_PIECE", 3)
     tried = dishes_bought(messy_dir, "<")
     buyers = {dish: {card for card in tried if dish in tried[card]} for dish in set().union(*tried.values())}
 
@@ -69,7 +76,19 @@ def test_recommendations_equal_brute_force_cosine_scores(spark, messy_dir, max_c
         if place <= 3
     ]
     tables = read_tables(spark, messy_dir, "purchases", "menu")
-    assert_rows(recommend_dishes(*tables, choices=3, max_cells=max_cells), expected)
+    assert_rows(recommend_dishes(*tables, choices=3), expected)
+
+
+def test_a_large_menu_takes_no_more_passes_and_everyone_gets_five_dishes(spark, monkeypatch):
+    passes, store = Counter(), recommender.stored
+    for dishes in (120, 4000):
+        monkeypatch.setattr(recommender, "stored", lambda *args, size=dishes: passes.update([size]) or store(*args))
+        bought = [(f"C{number // 2}", "2021-01-01", number % dishes) for number in range(4000)]
+        menu = frame(spark, "menu", [(dish, "dish", 1) for dish in range(dishes)])
+        result = recommend_dishes(frame(spark, "purchases", bought), menu).collect()
+        assert len(result) == 5 * 2000
+        assert sorted(row[1:] for row in result if row.customer_id == "C1") == [(1, 0), (2, 1), (3, 4), (4, 5), (5, 6)]
+    assert passes[120] == passes[4000]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
