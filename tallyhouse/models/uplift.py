@@ -9,6 +9,8 @@ it, as it leaves more of the customers who never came back. The estimate lies mi
 error. It is still observational: it cannot see why one of two alike customers joined, so confirm it with a trial.
 """
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,14 +19,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.numbers import or_zero, total
 from tallyhouse.operators.loyalty.activity import customer_days, first_join_date, signups_ever
+from tallyhouse.operators.recency import latest_day
 from tallyhouse.operators.relational import filled, hash_first
 from tallyhouse.sources.files import checkpointed
 
-# Outcomes above this quantile count as equal to it, so that one card shared by a crowd cannot decide the estimate.
-WINSOR_QUANTILE = 0.995
-
 
-def expansion_uplift(purchases: DataFrame, menu: DataFrame, members: DataFrame, months: int = 3) -> DataFrame:
+def expansion_uplift(
+    purchases: DataFrame,
+    menu: DataFrame,
+    members: DataFrame,
+    months: int = 3,
+    as_of: date | None = None,
+    clip_quantile: float = 0.995,
+) -> DataFrame:
     """One row per buyer who has never signed up.
 
     ``recent_spend`` covers the last ``months`` complete months, and ``spend_tier`` rises by one as it doubles.
@@ -33,12 +40,17 @@ def expansion_uplift(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     ``visit_chance`` is their chance of coming within a month, and ``expected_uplift`` the product of the two: its sum
     is what a month of enrolling every visitor would bring. ``worth_enrolling`` marks those whose uplift is more than
     twice its error.
+
+    Only months that are complete on ``as_of`` are used. It defaults to the last day with purchases, ignoring stray
+    dates. Outcomes above ``clip_quantile`` count as equal to it, so that one card shared by a crowd cannot decide the
+    estimate; 1 turns that off.
     """
-    last_month = purchases.agg(month_number(F.date_add(F.max("order_date"), 1)) - 1).first()[0] or 0
+    today = F.lit(as_of or latest_day(purchases, "order_date")).cast("date")
+    last_month = month_number(F.date_add(today, 1)) - 1
     activity = checkpointed(_customer_months(purchases, menu, members, months))
     prospects = checkpointed(_prospects(activity, last_month, months))
     # A tier is the logarithm of a 64-bit number, so tables of tiers have at most 64 rows.
-    leads = _leads(activity.where(F.col("month_no") + months <= last_month)).toArrow()
+    leads = _leads(activity.where(F.col("month_no") + months <= last_month), clip_quantile).toArrow()
     per_tier, (usual_uplift, usual_error) = _pooled(leads)
     returns = prospects.groupBy(F.col("earlier_tier").alias("spend_tier")).agg(
         F.count("*").alias("observed"), F.count_if("came").alias("returned")
@@ -83,11 +95,11 @@ def _customer_months(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     )
 
 
-def _leads(activity: DataFrame) -> DataFrame:
+def _leads(activity: DataFrame, clip_quantile: float) -> DataFrame:
     """Per ``spend_tier``: the matched ``joiners``, their mean ``lead``, its ``variance`` and the ``half_gap``."""
     month = F.col("month_no")
     could_join = activity.where(~F.col("is_member") | (month <= F.col("join_month")))
-    ceiling = could_join.agg(F.percentile_approx("spend_after", WINSOR_QUANTILE)).scalar()
+    ceiling = could_join.agg(F.percentile_approx("spend_after", clip_quantile)).scalar()
     joins, outcome = month.eqNullSafe(F.col("join_month")), F.col("outcome")
     never_joins, joiners, others = ~F.col("is_member"), F.col("joiners"), F.col("others")
     strata = (
@@ -134,11 +146,11 @@ def _pooled(leads: pa.Table) -> tuple[pa.Table, tuple[float, float | None]]:
     return pa.table(per_tier), (float(overall), usual_error)
 
 
-def _prospects(activity: DataFrame, last_month: int, months: int) -> DataFrame:
+def _prospects(activity: DataFrame, last_month: Column, months: int) -> DataFrame:
     """Each non-member's tier now and, if they were already a customer, their tier a month ago and whether they came."""
     month = F.col("month_no")
 
-    def spend_through(end: int) -> Column:
+    def spend_through(end: Column) -> Column:
         return total(F.when(month.between(end - months + 1, end), F.col("spend")))
 
     return (

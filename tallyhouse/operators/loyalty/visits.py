@@ -1,10 +1,13 @@
 """How often customers come."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import weekday_name
 from tallyhouse.operators.loyalty.activity import flag_members
+from tallyhouse.operators.recency import latest_day
 from tallyhouse.operators.relational import filled, hash_first
 
 
@@ -41,17 +44,20 @@ def visit_patterns(purchases: DataFrame) -> DataFrame:
     )
 
 
-def lapsed_regulars(purchases: DataFrame, members: DataFrame, min_visits: int = 5, patience: int = 3) -> DataFrame:
+def lapsed_regulars(
+    purchases: DataFrame, members: DataFrame, min_visits: int = 5, patience: int = 3, as_of: date | None = None
+) -> DataFrame:
     """Regulars who have stopped coming, as a list for a win-back offer.
 
-    A customer with at least ``min_visits`` visits has lapsed if, by the latest purchase of anyone, they have been away
-    longer than ever before and longer than ``patience`` times their mean gap.
+    A customer with at least ``min_visits`` visits has lapsed if, on ``as_of``, they have been away longer than ever
+    before and longer than ``patience`` times their mean gap. Later purchases are not seen. ``as_of`` defaults to the
+    last day with purchases, ignoring stray dates.
     """
-    today = purchases.agg(F.max("order_date")).scalar()
+    today = F.lit(as_of or latest_day(purchases, "order_date")).cast("date")
     away, visits = F.col("days_away"), F.col("visits")
     beyond_usual_gap = away * (visits - 1) > F.datediff("last_visit", "first_visit") * patience
     lapsed = (
-        visit_patterns(purchases)
+        visit_patterns(purchases.where(F.col("order_date") <= today))
         .withColumn("days_away", F.datediff(today, "last_visit"))
         .where((visits >= min_visits) & (away > F.col("longest_gap_days")) & beyond_usual_gap)
         .select("customer_id", "last_visit", visits, "avg_gap_days", away)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import in_year
 from tallyhouse.functions.numbers import or_zero, percent
 from tallyhouse.operators.joins import list_join
+from tallyhouse.operators.recency import latest_day
 from tallyhouse.operators.relational import filled
 from tallyhouse.operators.subscriptions.history import (
     PRO_MONTHLY,
@@ -101,15 +102,16 @@ def plan_transitions(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     return summary.select(*kind, "moves", "customers", share.alias("share"), "avg_days", "median_days")
 
 
-def plan_survival(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+def plan_survival(subscriptions: DataFrame, plans: DataFrame, as_of: date | None = None) -> DataFrame:
     """The Kaplan-Meier curve of each plan: the chance that a period lasts beyond each length at which one has ended.
 
     A mean of finished stays is too short, because long ones are the likeliest to be still running. Here a running
-    period counts as ``at_risk`` for as long as it has lasted by the date of the latest event.
+    period counts as ``at_risk`` for as long as it has lasted on ``as_of``, and later events are not seen. ``as_of``
+    defaults to the last day with an event, ignoring stray dates.
     """
-    today = valid_changes(subscriptions, plans).agg(F.max("start_date")).scalar()
+    today = F.lit(as_of or latest_day(valid_changes(subscriptions, plans), "start_date")).cast("date")
     lengths = (
-        plan_periods(settled_events(subscriptions, plans))
+        plan_periods(settled_events(subscriptions.where(F.col("start_date") <= today), plans))
         .withColumn("days", F.datediff(F.coalesce("valid_to", today), "valid_from"))
         .groupBy("plan_id", "days")
         .agg(F.count("*").alias("periods"), F.count("valid_to").alias("ended"))

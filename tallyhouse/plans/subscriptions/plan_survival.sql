@@ -1,6 +1,12 @@
-WITH period AS (
-    SELECT plan_id, is_current, (coalesce(valid_to, max(valid_from) OVER ()) - valid_from)::INTEGER AS days
-    FROM (${subscriptions/plan_periods_merge})
+WITH dated AS (
+    SELECT start_date AS day FROM subscriptions SEMI JOIN subscription_plans USING (plan_id)
+    WHERE customer_id IS NOT NULL
+),
+period AS (
+    SELECT plan_id, coalesce(valid_to > today, true) AS is_current,
+           (least(valid_to, today) - valid_from)::INTEGER AS days
+    FROM (SELECT *, (${latest_day}) AS today FROM (${subscriptions/plan_periods_merge}))
+    WHERE valid_from <= today
 ),
 step AS (
     SELECT DISTINCT plan_id, days, count(*) OVER (PARTITION BY plan_id ORDER BY days DESC) AS at_risk,
