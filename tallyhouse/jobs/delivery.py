@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.delivery import audit, couriers, ingredients, labels, orders, trips, volume, waits
-from tallyhouse.operators.delivery.cleaning import clean_items, clean_runs, unreadable_runs
+from tallyhouse.operators.delivery.cleaning import clean_items, clean_runs, staged_runs, unreadable_runs
 from tallyhouse.operators.relational import side_by_side
+from tallyhouse.sources.files import table_entry
 from tallyhouse.sources.readers import read_checked
-from tallyhouse.sources.writers import write_table, write_tables
+from tallyhouse.sources.writers import claim, write_table, write_tables
 
 DELIVERY_TABLES = ("customer_orders", "runner_orders", "runners", "pizza_names", "pizza_recipes", "pizza_toppings")
 HEADLINE_ANSWERS = ("item_count", "order_count", "largest_order", "both_changes", "duration_range")
@@ -21,22 +22,22 @@ def stage_items(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
 def stage_runs(spark: SparkSession, input_dir: str, output_dir: str, missing_as_zero: bool = False) -> DataFrame:
     """Write the cleaned courier feed as ``staged_runs``, and raw rows that lose a measure as ``unreadable_runs``."""
     (runner_orders,) = read_checked(spark, input_dir, "runner_orders")
-    return write_tables(_run_tables(runner_orders, missing_as_zero), output_dir)["staged_runs"]
+    return _stage_runs(runner_orders, output_dir, missing_as_zero)
 
 
-def _run_tables(runner_orders: DataFrame, missing_as_zero: bool) -> dict[str, DataFrame]:
-    return {
-        "staged_runs": clean_runs(runner_orders, missing_as_zero),
-        "unreadable_runs": unreadable_runs(runner_orders),
-    }
+def _stage_runs(runner_orders: DataFrame, output_dir: str, missing_as_zero: bool) -> DataFrame:
+    """The feed is parsed once. The side table comes from one column of the staged table, which is nearly all null."""
+    claim(runner_orders.sparkSession, output_dir, table_entry("staged_runs"), table_entry("unreadable_runs"))
+    staged = write_table(staged_runs(runner_orders, missing_as_zero), output_dir, "staged_runs")
+    write_table(unreadable_runs(staged), output_dir, "unreadable_runs")
+    return staged.drop("unreadable")
 
 
 def publish_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Stage both feeds once, write every answer from the staged tables, and return the five headline figures."""
     customer_orders, runner_orders, runners, names, recipes, toppings = read_checked(spark, input_dir, *DELIVERY_TABLES)
-    feeds = {"staged_items": clean_items(customer_orders), **_run_tables(runner_orders, missing_as_zero=True)}
-    staged = write_tables(feeds, output_dir)
-    items, runs = staged["staged_items"], staged["staged_runs"]
+    items = write_table(clean_items(customer_orders), output_dir, "staged_items")
+    runs = _stage_runs(runner_orders, output_dir, missing_as_zero=True)
     delivered = write_table(orders.delivered_pizzas(items, runs), output_dir, "delivered_pizzas")
     answers = {
         "item_count": orders.item_count(items),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import shared_probes
 from tallyhouse.operators.loyalty import dishes, membership
 from tallyhouse.operators.loyalty.points import STANDARD_RULES, PointsRules
 from tallyhouse.operators.loyalty.summary import customer_summary
@@ -11,6 +12,7 @@ from tallyhouse.sources.readers import read_checked
 from tallyhouse.sources.writers import write_spreadsheets, write_tables
 
 
+@shared_probes()
 def publish_report(
     spark: SparkSession, input_dir: str, output_dir: str, month: int = 1, rules: PointsRules = STANDARD_RULES
 ) -> DataFrame:

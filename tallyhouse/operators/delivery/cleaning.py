@@ -1,5 +1,8 @@
 """Clean the two raw feeds. Both steps keep every row and shuffle nothing."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +39,20 @@ def is_unreadable(measure: str) -> Column:
     return text.isNotNull() & MEASURE_READERS[measure](text).isNull() & ~is_placeholder(text)
 
 
-def unreadable_runs(runner_orders: DataFrame) -> DataFrame:
-    """The raw runs that lose a measure in cleaning, once for each such ``unreadable_column``."""
-    names = F.array(*(F.when(is_unreadable(measure), measure) for measure in MEASURE_READERS))
-    return runner_orders.withColumn("unreadable_column", F.explode(names)).where(F.col("unreadable_column").isNotNull())
+def staged_runs(runner_orders: DataFrame, missing_as_zero: bool = False) -> DataFrame:
+    """:func:`clean_runs` plus ``unreadable``: null, or the raw row and the ``columns`` that cleaning lost."""
+    cleaned = clean_runs(runner_orders.withColumn("unreadable", F.struct("*")), missing_as_zero)
+    raw = F.col("unreadable")
+    lost = {name: F.col(name).isNull() & ~is_placeholder(raw[name]) for name in MEASURE_READERS}
+    names = F.array(*(F.when(is_lost, name) for name, is_lost in lost.items()))
+    return cleaned.withColumn("unreadable", F.when(reduce(or_, lost.values()), raw.withField("columns", names)))
+
+
+def unreadable_runs(staged: DataFrame) -> DataFrame:
+    """The raw runs that lost a measure in :func:`staged_runs`, once for each such ``unreadable_column``."""
+    raw = staged.where(F.col("unreadable").isNotNull()).select("unreadable.*")
+    named = raw.withColumn("unreadable_column", F.explode("columns")).drop("columns")
+    return named.where(F.col("unreadable_column").isNotNull())
 
 
 def is_delivered() -> Column:

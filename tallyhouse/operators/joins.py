@@ -4,9 +4,12 @@ Adaptive execution alone is not enough. It cannot split a join whose other side
 judges partitions by compressed size, while the rows of one key compress especially well.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import filled, shuffle_partitions, tally
@@ -20,6 +23,18 @@ MIN_PROBE_HITS = 10
 MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 4
 
+_probes: ContextVar[list[tuple[DataFrame, list[Row]]]] = ContextVar("probes")
+
+
+@contextmanager
+def shared_probes() -> Iterator[None]:
+    """Let all joins that are planned inside this block, or this decorated function, probe each table and key once."""
+    token = _probes.set(_probes.get([]))
+    try:
+        yield
+    finally:
+        _probes.reset(token)
+
 
 def list_join(facts: DataFrame, listing: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a list that should be short, such as the menu: by broadcast if it is, else by :func:`skew_join`."""
@@ -43,15 +58,12 @@ def skew_join(
     the table that it comes from as ``probe``. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     probe = (facts if probe is None else probe).select(*keys)
-    if not match_nulls:
-        other = filled(other, *keys)
-        if how in ("inner", "semi"):
-            facts, probe = filled(facts, *keys), filled(probe, *keys)
+    keeps_nulls = match_nulls or how not in ("inner", "semi")
+    facts, other = facts if keeps_nulls else filled(facts, *keys), other if match_nulls else filled(other, *keys)
     if not _is_small(probe) and not _is_small(other):
         # Equal keys hash alike only in the same type, so an int that meets a bigint is widened first.
-        common_types = probe.union(other.select(*keys)).schema
-        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common_types))
-        if hot := _hot_values(probe, key_hash):
+        key_hash = _key_hash(probe.union(other.select(*keys)))
+        if hot := _hot_values(probe, key_hash, keys, keeps_nulls):
             # Mixed with the hash, the salt is a leading sort key that tells rows apart without comparing their text.
             mixed = key_hash.bitwiseXOR(F.col("_salt"))
             salted = _salted(facts, other, key_hash.isin(hot), "_salt")
@@ -75,12 +87,12 @@ def two_sided_skew_join(
     more rows than their join gives. ``other`` is only searched if the first key is hot in ``other_probe``, the table
     that its repeats come from.
     """
-    origin = filled(other_probe.select(keys[0]), keys[0])
-    if _is_small(origin) or not _hot_values(origin, F.col(keys[0])):
+    origin = other_probe.select(keys[0])
+    if _is_small(origin) or not _hot_values(origin, _key_hash(origin), keys[:1], with_nulls=False):
         return skew_join(facts, other, *keys, how=how, match_nulls=match_nulls)
     partners = (other if match_nulls else filled(other, *keys)).withColumn("_matched", F.lit(True))
     whole_key = F.to_json(F.struct(*keys))
-    is_crowded = whole_key.isin(_hot_values(partners, whole_key))
+    is_crowded = whole_key.isin(_hot_values(partners, whole_key, keys, match_nulls))
     partners, facts = _salted(partners, facts, is_crowded, "_lane")
     joined = skew_join(facts, partners, *keys, "_lane", how=how, match_nulls=match_nulls)
     # A crowded key has partners, so a left join must not keep the copies that landed in an empty lane.
@@ -94,12 +106,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "in
     return left.join(right.withColumnsRenamed(renamed), equal_keys, how).drop(*renamed.values())
 
 
-def _hot_values(probe: DataFrame, value: Column) -> list:
-    hits = tally(probe.sample(PROBE_FRACTION, seed=0), value.alias("value"))
+def _key_hash(keys: DataFrame) -> Column:
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))
+
+
+def _hot_values(probe: DataFrame, value: Column, keys: Sequence[str], with_nulls: bool) -> list:
+    has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    hits = tally(probe.sample(PROBE_FRACTION, seed=0), value.alias("value"), has_null.alias("has_null"))
     # With fewer rows than salts, copying a key's partners would cost more than joining them.
     min_hits = max(MIN_PROBE_HITS, _salt_count(probe) * PROBE_FRACTION)
     hottest = hits.where(F.col("copies") >= min_hits).orderBy(F.desc("copies")).limit(MAX_HOT_KEYS)
-    return [row.value for row in hottest.collect()]
+    known, probed = _probes.get([]), probe.select(value.alias("value"))
+    rows = next((rows for earlier, rows in known if earlier.sameSemantics(probed)), None)
+    if rows is None:
+        known.append((probed, rows := hottest.collect()))
+    return [row.value for row in rows if with_nulls or not row.has_null]
 
 
 def _salted(split: DataFrame, copied: DataFrame, is_hot: Column, name: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, total
-from tallyhouse.operators.joins import list_join, skew_join, two_sided_skew_join
+from tallyhouse.operators.joins import list_join, shared_probes, skew_join, two_sided_skew_join
 from tallyhouse.operators.loyalty.activity import customer_days, first_join_date, signups_so_far, timeline
 from tallyhouse.operators.relational import filled
 
@@ -21,6 +21,7 @@ def last_items_before_joining(purchases: DataFrame, menu: DataFrame, members: Da
     return _items_next_to_joining(purchases, menu, members, as_member=False)
 
 
+@shared_probes()
 def _items_next_to_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame, as_member: bool) -> DataFrame:
     """An as-of match with ties: one row per purchase of the nearest day and sign-up on the right side of it.
 
@@ -51,6 +52,7 @@ def member_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
     return _ledger_rows(with_signups, menu).select(*LEDGER_COLUMNS)
 
 
+@shared_probes()
 def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """The ledger with each ``Y`` row ranked by date within its customer; ties share a rank and leave a gap.
 

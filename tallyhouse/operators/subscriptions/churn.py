@@ -16,8 +16,8 @@ from tallyhouse.operators.subscriptions.history import (
     is_plan,
     named_events,
     successions,
-    valid_changes,
 )
+from tallyhouse.sources.files import checkpointed
 
 
 def churn_rate(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ def cohort_retention(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
         (active - F.lag(active, 1, 0).over(chronology())).alias("step"),
     )
     monthly = steps.groupBy("cohort", "month_no").agg(F.count_if("is_first").alias("new"), F.sum("step").alias("net"))
-    last_month = valid_changes(subscriptions, plans).agg(month_number(F.max("start_date"))).scalar()
+    monthly = checkpointed(monthly)
+    last_month = monthly.agg(F.max("month_no")).scalar()
     months_so_far = Window.partitionBy("cohort").orderBy("month_no")
     size, retained = F.sum("new").over(months_so_far), F.sum("net").over(months_so_far)
     return fill_months(monthly, "cohort", ["new", "net"], last=last_month).select(

@@ -73,7 +73,7 @@ def test_missing_measures(spark, missing_as_zero, measures):
 
 def test_unreadable_runs_name_each_lost_measure(spark):
     garbled = (6, 1, "pending", "4km", "1h 5m", None)
-    found = cleaning.unreadable_runs(frame(spark, "runner_orders", [*RUNNER_ORDERS, garbled]))
+    found = cleaning.unreadable_runs(cleaning.staged_runs(frame(spark, "runner_orders", [*RUNNER_ORDERS, garbled])))
     assert_rows(found, [(*garbled, "pickup_time"), (*garbled, "duration")])
 
 
