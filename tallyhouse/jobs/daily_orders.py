@@ -4,7 +4,6 @@ A late run names only its order, and a late pizza can move its order to an earli
 one short row per order. Later batches look up only the orders that they touch, and no feed row is read twice.
 """
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.delivery.cleaning import clean_runs
 from tallyhouse.operators.delivery.daily_summary import DAY_COUNTS, ORDER_COUNTS, day_changes, order_progress
 from tallyhouse.operators.totals import add_stored
-from tallyhouse.sources.incremental import AppendTable, KeyedTable
+from tallyhouse.sources.incremental import AppendTable, KeyedTable, reserve_batch
 from tallyhouse.sources.readers import read_checked
 
 ORDER_SCHEMA = "order_id bigint, order_date date, " + ", ".join(f"{name} bigint" for name in ORDER_COUNTS)
@@ -28,16 +27,17 @@ def day_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def apply_batch(customer_orders: DataFrame, runner_orders: DataFrame, output_dir: str, batch: int) -> DataFrame:
     """Take in new raw feed rows, restate the days they touch, and return the whole summary.
 
-    Identical rows are separate pizzas, so only the number tells a repeated batch from a new one. Numbers must rise.
+    Identical rows are separate pizzas, so only the number tells a repeated batch from a new one. Numbers must rise,
+    and other rows under a used number are refused.
     """
     spark = customer_orders.sparkSession
     progress = AppendTable(spark, output_dir, "order_progress", ORDER_SCHEMA, sort_by="order_id")
     days = day_table(spark, output_dir)
 
+    reserve_batch(progress, batch, customer_orders, runner_orders)
     progress.append(order_progress(customer_orders, clean_runs(runner_orders)), batch)
     # This also catches up on an earlier batch that stopped between the two tables.
-    applied = max(days.batches(), default=-math.inf)
-    for pending in (number for number in progress.batches() if number > applied):
+    for pending in progress.batches(after=days.last_batch()):
         new = progress.written_by(pending)
         change = day_changes(new, progress.read(before=pending, matching=new.select("order_id")))
         days.upsert(add_stored(change, days.read(), "order_date", DAY_COUNTS), pending)

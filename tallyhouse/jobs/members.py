@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.loyalty.activity import first_join_dates
 from tallyhouse.operators.loyalty.text_rows import member_changes, rejected_member_changes
-from tallyhouse.sources.incremental import AppendTable, KeyedTable
+from tallyhouse.sources.files import checkpointed
+from tallyhouse.sources.incremental import AppendTable, KeyedTable, reserve_batch
 from tallyhouse.sources.readers import read_checked
 from tallyhouse.sources.schemas import schema_of
 
@@ -18,23 +19,26 @@ def member_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, output_dir, "current_members", schema, ["customer_id"])
 
 
-def upsert_members(spark: SparkSession, input_dir: str, output_dir: str, batch: int = 1) -> DataFrame:
+def upsert_members(spark: SparkSession, input_dir: str, output_dir: str, batch: int) -> DataFrame:
     """Merge the sign-ups and corrected dates in ``load_rows`` into the stored members.
 
-    The first run starts the table from ``members``. Later batches need higher numbers and only ``load_rows``. Unusable
-    member rows are kept in ``rejected_member_rows``. Returns all members with this batch's ``outcome`` for them.
+    The first run starts the table from ``members``. Later batches need higher numbers and only ``load_rows``; other
+    rows under a used number are refused. Unusable member rows are kept in ``rejected_member_rows``. Returns all members
+    with this batch's ``outcome`` for them.
     """
     if batch <= START_BATCH:
         raise ValueError(f"batches of changes are numbered from {START_BATCH + 1}")
     (load_rows,) = read_checked(spark, input_dir, "load_rows")
     table = member_table(spark, output_dir)
-    if not table.batches():
+    reserve_batch(table, batch, load_rows)
+    if table.last_batch() is None:
         start = first_join_dates(*read_checked(spark, input_dir, "members"))
         table.upsert(start.withColumns({"changed_in": F.lit(START_BATCH), "last_change": F.lit("loaded")}), START_BATCH)
 
     quarantine = AppendTable(spark, output_dir, "rejected_member_rows", f"{schema_of('load_rows')}, reason string")
     quarantine.append(rejected_member_changes(load_rows), batch)
-    changes = _effective(member_changes(load_rows), table.read(before=batch))
+    sent = checkpointed(member_changes(load_rows))
+    changes = _effective(sent, table.read(before=batch, matching=sent.select("customer_id")))
     table.upsert(changes.withColumn("changed_in", F.lit(batch)), batch)
 
     outcome = F.when(F.col("changed_in") == batch, F.col("last_change")).otherwise("unchanged")

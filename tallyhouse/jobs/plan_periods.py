@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.subscriptions.history import plan_periods, settle, valid_changes
-from tallyhouse.sources.incremental import KeyedTable
+from tallyhouse.sources.incremental import KeyedTable, reserve_batch
 from tallyhouse.sources.readers import read_checked
 
 PERIOD_SCHEMA = "customer_id bigint, valid_from date, valid_to date, plan_id bigint, is_current boolean"
@@ -21,9 +21,10 @@ def apply_batch(subscriptions: DataFrame, plans: DataFrame, output_dir: str, bat
     """Merge plan changes of any date into the stored periods, and return the whole table.
 
     Only the histories of the batch's customers are rebuilt. A new change closes their current period; a late one splits
-    the period that it falls into.
+    the period that it falls into. Numbers must rise, and other rows under a used number are refused.
     """
     table = period_table(subscriptions.sparkSession, output_dir)
+    reserve_batch(table, batch, subscriptions)
     changes = valid_changes(subscriptions, plans)
     stored = table.read(before=batch, matching=subscriptions.select("customer_id"))
     known = stored.select("customer_id", "plan_id", F.col("valid_from").alias("start_date"))

@@ -9,15 +9,16 @@ from tallyhouse.sources.writers import write_tables
 
 
 def load_restaurant(
-    spark: SparkSession, input_dir: str, output_dir: str, namespace: str = "restaurant"
+    spark: SparkSession, input_dir: str, output_dir: str, namespace: str = "restaurant", move: bool = False
 ) -> dict[str, DataFrame]:
     """Create ``purchases``, ``menu`` and ``members`` in a catalog namespace and fill them from ``load_rows``.
 
     The tables are stored in ``output_dir``, which can then be the input of the loyalty jobs. Rows that fit no table go
-    to ``rejected_rows`` with a reason. Returns the four tables by name.
+    to ``rejected_rows`` with a reason. With ``move`` the namespace may have stood for an earlier load's folder.
+    Returns the four tables by name.
     """
     (load_rows,) = read_checked(spark, input_dir, "load_rows")
-    create_namespace(spark, namespace, output_dir)
+    create_namespace(spark, namespace, output_dir, move)
     tables = {table: typed_rows(load_rows, table) for table in RESTAURANT_TABLES}
     stored = write_tables({**tables, "rejected_rows": rejected_rows(load_rows)}, output_dir)
     return {name: register_table(spark, namespace, output_dir, name, rows.schema) for name, rows in stored.items()}

@@ -1,6 +1,6 @@
 """Restaurant sales and loyalty, from ``purchases``, ``menu``, ``members`` and ``load_rows``."""
 
-import uuid
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +19,14 @@ from tallyhouse.sources.readers import read_table, read_tables
 
 def restaurant_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the text batch into three typed tables, and list every stored row with the name of its table."""
-    namespace = f"restaurant_{uuid.uuid4().hex}"
-    tables = load_restaurant(spark, data_dir, fresh_folder(spark, "restaurant"), namespace)
+    namespace = f"restaurant_{crc32(str(data_dir).encode()):08x}"
+    tables = load_restaurant(spark, data_dir, fresh_folder(spark, "restaurant"), namespace, move=True)
     return stack(*(tables[name].select(F.lit(name).alias("target_table"), "*") for name in RESTAURANT_TABLES))
 
 
 def members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the members, merge the text batch into them, and tell who was inserted, updated or unchanged."""
-    return upsert_members(spark, data_dir, fresh_folder(spark, "members"))
+    return upsert_members(spark, data_dir, fresh_folder(spark, "members"), batch=1)
 
 
 def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,26 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.files import qualified, table_path
 
 
-def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
-    """Create a namespace for the tables in ``folder``; fail if the name already stands for another folder."""
+def create_namespace(spark: SparkSession, namespace: str, folder: str, move: bool = False) -> None:
+    """Create a namespace for the tables in ``folder``.
+
+    If the name already stands for another folder this fails, unless it may ``move``: then the entries of its external
+    tables are dropped, which leaves their files where they are.
+    """
     if not (namespace.isascii() and namespace.isidentifier()):
         raise ValueError(f"{namespace!r} is not a plain namespace name")
     location = qualified(spark, folder)
     literal = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{literal}'")
     actual = unquote(dict(spark.sql(f"DESCRIBE NAMESPACE `{namespace}`").collect())["Location"])
-    if qualified(spark, actual) != location:
+    if qualified(spark, actual) == location:
+        return
+    tables = [table for table in spark.catalog.listTables(namespace) if not table.isTemporary]
+    if not move or any(table.tableType != "EXTERNAL" for table in tables):
         raise ValueError(f"the namespace {namespace} already belongs to {actual}")
+    for table in tables:
+        spark.sql(f"DROP TABLE `{namespace}`.`{table.name}`")
+    spark.sql(f"ALTER NAMESPACE `{namespace}` SET LOCATION '{literal}'")
 
 
 def register_table(spark: SparkSession, namespace: str, folder: str, name: str, schema: StructType) -> DataFrame:

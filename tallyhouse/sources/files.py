@@ -46,10 +46,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def finished_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders that a Spark write has completed."""
-    file_system, pattern = _resolve(spark, child(folder, "*", "_SUCCESS"))
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, if it exists. They leave the JVM as one string, as a call for each would be slow."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths).removeprefix("{").removesuffix("}")
+    return f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:]
 
 
 def _resolve(spark: SparkSession, path: str):

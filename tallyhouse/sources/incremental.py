@@ -1,144 +1,171 @@
 """Parquet tables that grow by numbered batches.
 
 A batch is one Spark write into its own subfolder, and counts only once that write has finished. Writing a finished
-batch again does nothing, and finished batches are never touched. So a job that stops anywhere can simply be repeated,
+batch again does nothing, and finished folders are never touched. So a job that stops anywhere can simply be repeated,
 while readers keep seeing the last complete state. One job at a time may write to a table.
+
+Every ``merge_every`` batches are copied into one folder under ``_merged``, and as many of those into one again. So the
+folders that a read opens, and the times that a row is rewritten, grow only with the logarithm of the batches.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.numbers import total, wide
 from tallyhouse.operators.joins import null_safe_join, skew_join
-from tallyhouse.sources.files import checkpointed, child, finished_folders
+from tallyhouse.operators.relational import stack
+from tallyhouse.sources.files import child, entries, exists, touch
+from tallyhouse.sources.lookups import near_keys
 from tallyhouse.sources.writers import claim
 
+# A lookup reads whole pages, so they are kept short.
+PAGE_ROWS = 512
+
+
+class _Folder(NamedTuple):
+    last: int
+    level: int
+    first: int
+    path: str
+
 
 class _BatchedTable:
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str) -> None:
-        self._spark = spark
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: str, sort_by: str | None = None, merge_every: int = 8
+    ) -> None:
+        if merge_every < 2:
+            raise ValueError("a merge takes at least two folders")
+        self._spark, self._sort_by, self._merge_every = spark, sort_by, merge_every
         self._schema = StructType.fromDDL(f"{schema}, batch_no bigint")
         self.path = child(folder, name)
         claim(spark, folder, name)
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, in order."""
-        return list(self._folders())
+    def last_batch(self) -> int | None:
+        """The number of the latest finished batch, if there is one."""
+        return next((folder.last for folder in self._newest_first() if self._is_finished(folder.path)), None)
+
+    def batches(self, after: int | None = None) -> list[int]:
+        """The numbers of the finished batches, or of those ``after`` a number, in order."""
+        later = (folder for folder in self._newest_first() if after is None or folder.last > after)
+        return sorted(folder.last for folder in later if not folder.level and self._is_finished(folder.path))
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one finished batch added or changed."""
-        return self._scan([self._folders()[batch]]).where(F.col("batch_no") == batch).drop("batch_no")
-
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        numbered = sorted((int(name.partition("=")[2]), name) for name in finished_folders(self._spark, self.path))
-        return {batch: name for batch, name in numbered if before is None or batch < before}
-
-    def _is_pending(self, batch: int) -> bool:
-        finished = self.batches()
-        if batch not in finished and finished and batch < finished[-1]:
-            raise ValueError(f"batch {batch} is new to {self.path}, which already holds batch {finished[-1]}")
-        return batch not in finished
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        stored = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        stored.write.parquet(child(self.path, folder), mode="overwrite")
-        if folder not in self._folders().values():
+        return self._scan([self._batch_path(batch)]).where(F.col("batch_no") == batch).drop("batch_no")
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table now or as it was ``before`` a batch; optionally only the rows ``matching`` a one-column frame."""
+        paths = [folder.path for folder in self._live(before)]
+        if not paths or matching is None:
+            return self._combine(paths).drop("batch_no")
+        nearby = self._combine(paths, matching).drop("batch_no")
+        found = skew_join(nearby, matching.distinct(), *matching.columns, how="semi", match_nulls=True)
+        return found.select(nearby.columns)
+
+    def _combine(self, paths: list[str], near: DataFrame | None = None) -> DataFrame:
+        return self._scan(paths) if near is None else self._scan(paths).where(near_keys(near))
+
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        live = self._live()
+        if live and batch <= live[-1].last:
+            if batch in self.batches(after=batch - 1):
+                return
+            raise ValueError(f"batch {batch} is new to {self.path}, which already holds batch {live[-1].last}")
+        while len(due := live[-self._merge_every :]) == self._merge_every and due[0].level == due[-1].level:
+            merged = self._combine([folder.path for folder in due])
+            # Each file gets its own range of keys. The hash lets a boundary fall inside one much-repeated key.
+            merged = merged.repartitionByRange(self._sort_by, F.xxhash64(*merged.columns)) if self._sort_by else merged
+            self._write(merged, child(self.path, "_merged", f"level{due[0].level + 1}={due[0].first}_{due[-1].last}"))
+            live = self._live()
+        self._write(rows.withColumn("batch_no", F.lit(batch)), self._batch_path(batch))
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        """The fewest finished folders that hold each batch once, the oldest first."""
+        live, bound = [], math.inf if before is None else before
+        for folder in self._newest_first():
+            if folder.last < bound and self._is_finished(folder.path):
+                live.insert(0, folder)
+                bound = folder.first
+        return live
+
+    def _newest_first(self) -> list[_Folder]:
+        folders = []
+        for parent in (self.path, child(self.path, "_merged")):
+            for name in entries(self._spark, parent):
+                if match := re.fullmatch(r"[a-z]+(\d*)=(-?\d+)(?:_(-?\d+))?", name):
+                    level, first, last = match.groups()
+                    folders.append(_Folder(int(last or first), int(level or 0), int(first), child(parent, name)))
+        return sorted(folders, reverse=True)
+
+    def _batch_path(self, batch: int) -> str:
+        return child(self.path, f"batch={batch}")
+
+    def _is_finished(self, path: str) -> bool:
+        return exists(self._spark, child(path, "_SUCCESS"))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        ordered = typed.sortWithinPartitions(self._sort_by) if self._sort_by else typed
+        ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path, mode="overwrite")
+        if not self._is_finished(path):
             raise RuntimeError("incremental tables need an output committer that writes _SUCCESS markers")
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [child(self.path, folder) for folder in folders]
+    def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
-def _only_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose id is in the one-column frame ``wanted``, null included.
-
-    The range of those ids goes into the scan, so Parquet statistics skip the history that a batch does not touch.
-    """
-    (name,) = wanted.columns
-    key = F.col(name)
-    least, greatest, nulls = wanted.agg(F.min(key), F.max(key), F.count_if(key.isNull())).first()
-    in_range = key.between(least, greatest)
-    nearby = rows.where(in_range | key.isNull() if nulls else in_range)
-    return skew_join(nearby, wanted.distinct(), name, how="semi", match_nulls=nulls > 0).select(rows.columns)
-
-
 class AppendTable(_BatchedTable):
-    """A table to which every batch adds rows.
-
-    If it will be read by ``matching`` values of a column, name that as ``sort_by``: in sorted files a range of values
-    lies in a few Parquet pages, even if the batch covered years.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, sort_by: str | None = None) -> None:
-        super().__init__(spark, folder, name, schema)
-        self._sort_by = sort_by
+    """A table to which every batch adds rows. Name as ``sort_by`` the column by which rows will be looked up."""
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch unless it is already there, and return its rows as stored."""
-        if self._is_pending(batch):
-            ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
-            self._write(ordered.withColumn("batch_no", F.lit(batch)), f"batch={batch}")
+        self._add(rows, batch)
         return self.written_by(batch)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of batches ``before`` a number, or those ``matching`` a one-column frame."""
-        folders = self._folders(before).values()
-        rows = self._scan(folders).drop("batch_no")
-        return _only_matching(rows, matching) if folders and matching is not None else rows
-
 
 class KeyedTable(_BatchedTable):
-    """A table with one row per key, in which a later batch replaces rows of earlier ones.
-
-    A batch stores only the rows that it changes. Every ``snapshot_every``-th stores the whole table, which bounds the
-    folders that a read must open; those before the latest snapshot may be expired.
-    """
+    """A table with one row per key, in which later batches replace rows. Lookups are fast by the first key column."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self, spark: SparkSession, folder: str, name: str, schema: str, keys: Sequence[str], merge_every: int = 8
     ) -> None:
-        super().__init__(spark, folder, name, schema)
+        super().__init__(spark, folder, name, schema, keys[0], merge_every)
         self._keys = keys
-        self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, at most one per key, unless the batch is already there."""
-        if not self._is_pending(batch):
-            return
-        changes, live = rows.withColumn("batch_no", F.lit(batch)), self._live_folders()
-        if not live:
-            self._write(changes, f"snapshot={batch}")
-        elif len(live) < self._snapshot_every:
-            self._write(changes, f"changes={batch}")
-        else:
-            self._write(self._overlay(self._resolve(live), checkpointed(changes)), f"snapshot={batch}")
+        self._add(rows, batch)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now or as it was ``before`` a batch; optionally only rows ``matching`` values of a key column."""
-        live = self._live_folders(before)
-        rows = self._resolve(live).drop("batch_no")
-        return _only_matching(rows, matching) if live and matching is not None else rows
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        folders = list(self._folders(before).values())
-        snapshots = [index for index, name in enumerate(folders) if name.startswith("snapshot=")]
-        return folders[max(snapshots, default=0) :]
-
-    def _resolve(self, live: list[str]) -> DataFrame:
-        """A snapshot under the changes that follow it. While those are few, the snapshot is not shuffled."""
-        snapshot, later = self._scan(live[:1]), live[1:]
-        if not later:
-            return snapshot
-        changes = self._scan(later)
-        if len(later) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_no")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return self._overlay(snapshot, changes)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return null_safe_join(rows, changes, *self._keys, how="anti").unionByName(changes)
+    def _combine(self, paths: list[str], near: DataFrame | None = None) -> DataFrame:
+        """The oldest and largest folder under the changes that follow it. While those are few, it is not shuffled."""
+        is_near = F.lit(True) if near is None else near_keys(near)
+        oldest = self._scan(paths[:1]).where(is_near)
+        if len(paths) < 2:
+            return oldest
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_no")))
+        changes = self._scan(paths[1:]).where(is_near).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return null_safe_join(oldest, changes, *self._keys, how="anti").unionByName(changes)
+
+
+def reserve_batch(table: AppendTable | KeyedTable, batch: int, *inputs: DataFrame) -> None:
+    """Tie a batch number to its input rows, in any order, and fail if it already stands for other rows.
+
+    A table skips a number that it holds, so new rows sent under a used number would otherwise vanish.
+    """
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    row = F.to_json(F.struct("*"), exact_times)
+    hashes = stack(*(rows.select(F.xxhash64(F.lit(at), row).alias("hash")) for at, rows in enumerate(inputs)))
+    count, digest = hashes.agg(F.count("*"), total(wide(F.col("hash")))).first()
+
+    spark, folder, receipt = hashes.sparkSession, child(table.path, "_inputs", str(batch)), f"{count}_rows_{digest}"
+    if set(entries(spark, folder)) - {receipt}:
+        raise ValueError(f"batch {batch} of {table.path} was sent with other rows; give these a higher number")
+    touch(spark, child(folder, receipt))

@@ -29,7 +29,8 @@ def stream_hourly_orders(spark: SparkSession, input_dir: str, output_dir: str, p
         earlier = order_hours.read(before=batch, matching=added.select("hour_no"))
         hours.upsert(_per_hour(added.unionByName(earlier)), batch)
 
-    return run_stream(read_stream(spark, input_dir, "customer_orders", pace.files_per_batch), apply_batch, hours, pace)
+    orders = read_stream(spark, input_dir, "customer_orders", pace.files_per_batch)
+    return run_stream(orders, apply_batch, hours, pace, reads_once=True)
 
 
 def _per_order_and_hour(items: DataFrame) -> DataFrame:

@@ -25,18 +25,30 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], target: AppendTable | KeyedTable, pace: Pace
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    target: AppendTable | KeyedTable,
+    pace: Pace,
+    reads_once: bool = False,
 ) -> DataFrame:
     """Pass each micro-batch and its number to ``apply_batch``, then return the ``target`` table that it maintains.
 
     After a stop Spark repeats the last micro-batch with the same number and files, and the tables skip a number that
-    they already hold. The stream's checkpoint lies inside the target's folder, so that the two stay in step.
+    they already hold. The stream's checkpoint lies inside the target's folder, so that the two stay in step. Unless
+    ``apply_batch`` ``reads_once``, the micro-batch is cached, so that its files are read and parsed a single time.
     """
+
+    def apply_cached(rows: DataFrame, batch: int) -> None:
+        try:
+            apply_batch(rows.persist(), batch)
+        finally:
+            rows.unpersist()
+
     checkpoint = child(target.path, "_checkpoint")
-    if target.batches() and not exists(stream.sparkSession, child(checkpoint, "offsets")):
+    if target.last_batch() is not None and not exists(stream.sparkSession, child(checkpoint, "offsets")):
         raise RuntimeError(f"{target.path} holds batches but no stream checkpoint; start again in a new output folder")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_batch if reads_once else apply_cached).trigger(**trigger)
     query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()

@@ -37,7 +37,8 @@ def stream_runner_totals(spark: SparkSession, input_dir: str, output_dir: str, p
         unseen = null_safe_join(arrived, seen, "order_id", "runner_id", "as_sent", how="anti")
         change = _totals(staged.append(clean_runs(unseen), batch))
         sums = ["runs", "delivered", "total_km", "total_minutes"]
-        totals.upsert(add_stored(change, totals.read(before=batch), "runner_id", sums, ["last_pickup"]), batch)
+        stored = totals.read(before=batch, matching=runner_orders.select("runner_id"))
+        totals.upsert(add_stored(change, stored, "runner_id", sums, ["last_pickup"]), batch)
 
     return run_stream(read_stream(spark, input_dir, "runner_orders", pace.files_per_batch), apply_batch, totals, pace)
 

@@ -29,8 +29,8 @@ def test_query_publishes_its_result(spark, messy_dir, tmp_path):
     [
         (["load-restaurant", "--namespace", "from_the_command_line"], "purchases.parquet"),
         (["stage-runs", "--missing-as-zero"], "staged_runs.parquet"),
-        (["merge-plan-periods", "--batch", "20210101"], "plan_periods/snapshot=20210101"),
-        (["stream-current-plans", "--files-per-batch", "5"], "current_plans/snapshot=0"),
+        (["merge-plan-periods", "--batch", "20210101"], "plan_periods/batch=20210101"),
+        (["stream-current-plans", "--files-per-batch", "5"], "current_plans/batch=0"),
     ],
 )
 def test_jobs_take_their_options(messy_dir, tmp_path, command, written):

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from tallyhouse.jobs import daily_orders, members, plan_periods
-from tallyhouse.sources.incremental import KeyedTable
+from tallyhouse.sources.incremental import AppendTable, KeyedTable
 from tests.faults import stop_at_write
 from tests.support import add_files, assert_matches_spec, assert_rows, frame
 
@@ -46,13 +46,33 @@ def test_the_next_refresh_completes_a_half_applied_batch(spark, thirds, messy_di
     assert_matches_spec(daily_orders.refresh(spark, thirds[2], output, 2), "delivery/daily_refresh", messy_dir)
 
 
-def test_a_refresh_goes_on_after_superseded_folders_expire(spark, thirds, messy_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(daily_orders, "KeyedTable", partial(KeyedTable, snapshot_every=1))
+def test_a_refresh_goes_on_after_superseded_folders_expire(spark, thirds, messy_dir, empty_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily_orders, "KeyedTable", partial(KeyedTable, merge_every=2))
+    monkeypatch.setattr(daily_orders, "AppendTable", partial(AppendTable, merge_every=2))
     output = tmp_path / "out"
-    for batch in (0, 1):
-        daily_orders.refresh(spark, thirds[batch], str(output), batch)
-    (output / "daily_orders" / "snapshot=0" / "_SUCCESS").unlink()
-    assert_matches_spec(daily_orders.refresh(spark, thirds[2], str(output), 2), "delivery/daily_refresh", messy_dir)
+    for batch, data_dir in enumerate([*thirds[:2], empty_dir]):
+        daily_orders.refresh(spark, data_dir, str(output), batch)
+    for marker in output.glob("*/batch=[01]/_SUCCESS"):
+        marker.unlink()
+    assert_matches_spec(daily_orders.refresh(spark, thirds[2], str(output), 3), "delivery/daily_refresh", messy_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (members.upsert_members, "load_rows"),
+        (daily_orders.refresh, "runner_orders"),
+        (plan_periods.merge, "subscriptions"),
+    ],
+)
+def test_a_used_number_takes_the_same_rows_again_but_no_others(spark, messy, messy_dir, tmp_path, job, feed):
+    output = str(tmp_path / "out")
+    first = job(spark, messy_dir, output, 1).collect()
+    altered = add_files(tmp_path / "altered", **{**messy, feed: messy[feed][1:] + messy[feed][-1:]})
+    with pytest.raises(ValueError, match="sent with other rows"):
+        job(spark, altered, output, 1)
+    reordered = add_files(tmp_path / "reordered", **{**messy, feed: messy[feed][::-1]})
+    assert_rows(job(spark, reordered, output, 1), first)
 
 
 def test_late_rows_restate_only_their_days(spark, tmp_path):
@@ -86,9 +106,9 @@ def test_a_late_change_splits_a_stored_period(spark, tmp_path):
 @pytest.mark.parametrize("write", [1, 2, 3])
 def test_member_upsert_survives_a_stop_at_any_write(spark, messy_dir, tmp_path, write):
     with stop_at_write(write):
-        members.upsert_members(spark, messy_dir, str(tmp_path))
+        members.upsert_members(spark, messy_dir, str(tmp_path), 1)
     for _ in range(2):
-        merged = members.upsert_members(spark, messy_dir, str(tmp_path))
+        merged = members.upsert_members(spark, messy_dir, str(tmp_path), 1)
         assert_matches_spec(merged, "loyalty/members_upsert", messy_dir)
 
 
@@ -100,7 +120,7 @@ def test_member_changes_sent_again_change_nothing(spark, tmp_path):
         load_rows=[(number, "members", row) for number, row in enumerate(cells)],
     )
     merged = [("A", "2021-01-02", "updated"), ("B", "2021-02-02", "inserted"), ("C", None, "unchanged")]
-    assert_rows(members.upsert_members(spark, data_dir, str(tmp_path)), merged)
+    assert_rows(members.upsert_members(spark, data_dir, str(tmp_path), 1), merged)
     quarantined = spark.read.parquet(str(tmp_path / "rejected_member_rows")).select("row_no", "reason")
     assert_rows(quarantined, [(3, "customer_id is missing"), (4, "join_date is not a valid date")])
 

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import loyalty
 from tallyhouse.operators import joins
 from tallyhouse.operators.delivery import cleaning, orders, trips, waits
 from tallyhouse.operators.loyalty import membership, points, spend
 from tallyhouse.operators.subscriptions import churn, upgrades
 from tallyhouse.plans.index import QUERIES
-from tallyhouse.sources.incremental import AppendTable
+from tallyhouse.sources import lookups
+from tallyhouse.sources.files import stored
+from tallyhouse.sources.incremental import AppendTable, KeyedTable
 from tests.support import assert_matches_spec, assert_rows, frame
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -196,13 +199,50 @@ def test_labelling_does_not_shuffle_the_order_feed(spark, configure, messy_dir):
     assert "Exchange" not in plan[: plan.index("FileScan parquet [order_id")]
 
 
-def test_looking_up_recent_orders_skips_most_of_the_stored_history(spark, configure, tmp_path):
-    configure({"spark.sql.adaptive.enabled": "false"})
+def history_rows_scanned(result: DataFrame) -> int:
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size())]
+    history = [scan for scan in scans if "Scan parquet" in scan.nodeName() and "/history/" in scan.toString()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in history)
+
+
+@pytest.mark.parametrize(("recent", "max_blocks"), [(100, 50_000), (5000, 50_000), (5000, 100)])
+def test_looking_up_recent_orders_and_an_old_one_skips_most_of_the_history(
+    spark, configure, monkeypatch, tmp_path, recent, max_blocks
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(lookups, "MAX_BLOCKS", max_blocks)
     history = AppendTable(spark, str(tmp_path), "history", "order_id bigint", sort_by="order_id")
     order_ids = spark.range(COPIES).selectExpr("if(id % 1000 = 500, NULL, id) AS order_id")
     history.append(order_ids.coalesce(1).sortWithinPartitions(F.rand(0)), 0)
 
-    found = history.read(matching=order_ids.where(f"order_id IS NULL OR order_id >= {COPIES - 100}"))
-    assert len(found.collect()) == 100 + COPIES // 1000
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < COPIES / 5
+    wanted = stored(order_ids.where(f"order_id IS NULL OR order_id = 7 OR order_id >= {COPIES - recent}"), "wanted")
+    found = history.read(matching=wanted)
+    assert_rows(found, wanted)
+    assert 0 < history_rows_scanned(found) < COPIES / 20
+
+
+def test_looking_up_scattered_customers_skips_most_of_a_keyed_table(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"})
+    history = KeyedTable(spark, str(tmp_path), "history", "card string, points bigint", ["card"])
+    cards = spark.range(COPIES, numPartitions=1).selectExpr("concat('C', id) AS card", "id AS points")
+    history.upsert(cards, 0)
+    history.upsert(cards.where("points % 10000 = 0").withColumn("points", F.lit(-1)), 1)
+
+    found = history.read(matching=stored(cards.where("points % 5000 = 0").select("card"), "wanted"))
+    assert_rows(found, [(f"C{number}", number if number % 10_000 else -1) for number in range(0, COPIES, 5000)])
+    assert 0 < history_rows_scanned(found) < COPIES / 5
+
+
+def test_the_loyalty_report_probes_each_table_and_key_once(spark, configure, monkeypatch, messy_dir, tmp_path):
+    configure(NO_BROADCASTS)
+    frame_class, collected = type(spark.range(0)), []
+    collect = frame_class.collect
+    monkeypatch.setattr(frame_class, "collect", lambda rows: collected.append(plan_of(rows)) or collect(rows))
+    loyalty.publish_report(spark, messy_dir, str(tmp_path))
+    assert sum("Sample" in plan for plan in collected) == 2
+
+
+def test_staging_parses_each_measure_once(spark, messy_dir):
+    plan = plan_of(cleaning.staged_runs(spark.read.parquet(f"{messy_dir}/runner_orders.parquet")))
+    assert plan.count("FileScan") == 1 and plan.count("regexp_extract") == 2

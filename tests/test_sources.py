@@ -15,6 +15,7 @@ from tallyhouse.sources.files import fresh_folder, shared_folder
 from tallyhouse.sources.incremental import AppendTable, KeyedTable
 from tallyhouse.sources.readers import read_table
 from tallyhouse.sources.schemas import schema_of
+from tests.faults import stop_at_write
 from tests.support import add_files, assert_rows, frame
 
 
@@ -85,7 +86,7 @@ def test_an_unfinished_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.upsert(table.read().withColumn("price", F.raise_error(F.lit("lost"))), 1)
     # What a killed job leaves behind: a data file without the success marker.
-    leftover = Path(table.path, "changes=1", "part-0.parquet")
+    leftover = Path(table.path, "batch=1", "part-0.parquet")
     leftover.parent.mkdir(exist_ok=True)
     leftover.write_bytes(b"made up and cut short")
     assert_rows(table.read(), [(1, "soup", 5)])
@@ -94,8 +95,8 @@ def test_an_unfinished_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert_rows(table.read(), [(1, "soup", 6)])
 
 
-def test_later_batches_win_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "prices", schema_of("menu"), ["product_id"], snapshot_every=2)
+def test_later_batches_win_across_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "prices", schema_of("menu"), ["product_id"], merge_every=2)
     states, expected = [], {}
     for batch, keys in enumerate([(1, 2, None), (2,), (3, None), (1,), (), (3,)]):
         states.append(list(expected.values()))
@@ -103,8 +104,23 @@ def test_later_batches_win_across_snapshots(spark, tmp_path):
         table.upsert(dishes(spark, *(expected[key] for key in keys)), batch)
         assert_rows(table.read(), expected.values())
 
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot=4", "changes=5"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"level2=0_3", "batch=4", "batch=5"}
     assert_rows(table.read(before=4), states[4])
     assert_rows(table.written_by(2), [(3, "dish", 2), (None, "dish", 2)])
     wanted = dishes(spark, (None, "", 0), (1, "", 0), (3, "", 0)).select("product_id")
     assert_rows(table.read(matching=wanted), [expected[None], expected[1], expected[3]])
+
+
+def test_a_read_opens_few_folders_after_many_batches_and_a_stopped_merge(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "log", "id bigint", sort_by="id", merge_every=3)
+    for batch in range(29):
+        if batch == 9:
+            with stop_at_write(2):
+                table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+            assert_rows(table.read(), spark.range(batch))
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 7
+
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"level3=0_26", "batch=27", "batch=28"}
+    assert_rows(table.read(), spark.range(29))
+    assert_rows(table.read(before=14), spark.range(14))
