@@ -4,9 +4,14 @@ A table ``name`` is the file or folder ``name.parquet`` in a data folder. Export
 are, as ``name.orc`` or ``name.csv``. A CSV file cannot be split between tasks, so large tables need many.
 """
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.relational import stack
 from tallyhouse.sources import csv_dialect
 from tallyhouse.sources.files import child, exists, is_folder, table_entry, table_path
 from tallyhouse.sources.schemas import SCHEMAS, schema_of
@@ -14,6 +19,16 @@ from tallyhouse.sources.schemas import SCHEMAS, schema_of
 # The formats, in the order in which a table is looked for, with their reader options.
 FORMATS = {"parquet": {}, "orc": {}, "csv": csv_dialect.READ_OPTIONS}
 
+# For each type, an extreme value that stands in for a column that a file does not have.
+ABSENT_MARKERS = {
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "date": "DATE '9999-12-30'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30 00:00:00'",
+    "string": "'\U0010ffff'",
+    "array<string>": "array('\U0010ffff')",
+}
+
 
 class MissingColumnError(ValueError):
     """A stored table lacks a declared column."""
@@ -37,13 +52,35 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def require_columns(spark: SparkSession, folder: str, *names: str) -> None:
-    """Fail if a stored table lacks a declared column, which Spark would otherwise read as all null."""
+    """Fail if any file of a stored table lacks a declared column, which Spark would otherwise read as all null."""
     for name in names:
         kind = _format_of(spark, folder, name)
         path = table_path(folder, name, kind)
-        stored = {column.lower() for column in spark.read.load(path, kind, **FORMATS[kind]).columns}
-        if missing := [column for column in SCHEMAS[name] if column not in stored]:
-            raise MissingColumnError(f"{path} lacks the column(s) {', '.join(missing)}")
+        if len(_require_in_first_file(spark, path, kind, name).inputFiles()) > 1:
+            for (file,) in _suspect_files(spark, path, kind, name).toLocalIterator():
+                _require_in_first_file(spark, unquote(file), kind, name, basePath=path)
+
+
+def _require_in_first_file(spark: SparkSession, path: str, kind: str, name: str, **options: str) -> DataFrame:
+    inferred = spark.read.load(path, kind, **FORMATS[kind], **options)
+    if missing := [column for column in SCHEMAS[name] if column not in map(str.lower, inferred.columns)]:
+        raise MissingColumnError(f"{path} lacks the column(s) {', '.join(missing)}")
+    return inferred
+
+
+def _suspect_files(spark: SparkSession, path: str, kind: str, name: str) -> DataFrame:
+    """The files in which some column reads as its marker when absent columns default to that.
+
+    Executors do this on any file system. The markers lie outside real values, so wherever the format keeps statistics
+    a complete file is ruled out by its footer. A CSV file with another header fails as soon as it is opened.
+    """
+    markers = {column: ABSENT_MARKERS[data_type] for column, data_type in SCHEMAS[name].items()}
+    schema = StructType.fromDDL(schema_of(name))
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": markers[field.name]}
+    rows = spark.read.load(path, kind, schema, **FORMATS[kind])
+    marked = (rows.where(F.col(column) == F.expr(marker)) for column, marker in markers.items())
+    return stack(*(found.select("_metadata.file_path") for found in marked)).distinct()
 
 
 def read_checked(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -53,14 +90,14 @@ def read_checked(spark: SparkSession, folder: str, *names: str) -> list[DataFram
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream of its files. Its columns are checked if it has any files yet."""
+    """Read a table as a stream of its files. The columns of its first file are checked, if it has one yet."""
+    kind = _format_of(spark, folder, name)
+    path = table_path(folder, name, kind)
     try:
-        require_columns(spark, folder, name)
+        _require_in_first_file(spark, path, kind, name)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    kind = _format_of(spark, folder, name)
-    path = table_path(folder, name, kind)
     if not is_folder(spark, path):
         # The file source accepts a single file only as the match of a pattern.
         path = child(folder, "{" + table_entry(name, kind) + "}")

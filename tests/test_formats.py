@@ -1,5 +1,6 @@
 """Inputs in other formats give the same results as Parquet."""
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,7 +9,7 @@ from tallyhouse.plans.index import QUERIES
 from tallyhouse.sources import csv_dialect
 from tallyhouse.sources.readers import MissingColumnError, read_checked, read_table, stored_tables
 from tallyhouse.sources.schemas import SCHEMAS
-from tests.support import assert_matches_spec, assert_rows
+from tests.support import add_files, arrow_table, assert_matches_spec, assert_rows
 
 FEEDS = ["customer_orders", "runner_orders"]
 
@@ -57,3 +58,31 @@ def test_partitioned_folders_with_narrow_ids_are_read_as_declared(spark, messy_d
 
     assert_rows(*read_checked(spark, str(tmp_path), "subscriptions"), changes)
     assert_matches_spec(QUERIES["streams/current_plans"](spark, str(tmp_path)), "streams/current_plans", messy_dir)
+
+
+@pytest.mark.parametrize(
+    ("table", "column"), [("customer_orders", "order_time"), ("members", "join_date"), ("load_rows", "cells")]
+)
+def test_a_column_of_any_type_is_missed_in_a_later_file(spark, messy, tmp_path, table, column):
+    data_dir = add_files(tmp_path / "my data", **{table: messy[table]})
+    pq.write_table(arrow_table(table, messy[table]).drop_columns(column), f"{data_dir}/{table}.parquet/short.parquet")
+    with pytest.raises(MissingColumnError, match=f"short.parquet lacks the column.s. {column}"):
+        read_checked(spark, data_dir, table)
+
+
+def test_all_null_columns_and_extreme_values_are_not_taken_for_missing(spark, tmp_path):
+    rows = [(None, None, None), (-(2**63) + 1, "\U0010ffff", -(2**31) + 1)]
+    for row in rows:
+        add_files(tmp_path, menu=[row])
+    assert_rows(*read_checked(spark, str(tmp_path), "menu"), rows)
+
+
+@pytest.mark.parametrize(("kind", "errors"), [("orc", ()), ("csv", (PySparkException, Py4JJavaError))])
+def test_a_later_export_without_a_column_is_refused(spark, messy_dir, tmp_path, kind, errors):
+    menu, path = read_table(spark, messy_dir, "menu"), str(tmp_path / f"menu.{kind}")
+    for day in (1, 2):
+        menu.write.save(f"{path}/day={day}", kind, **csv_dialect.WRITE_OPTIONS)
+    read_checked(spark, str(tmp_path), "menu")
+    menu.drop("price").write.save(f"{path}/day=3", kind, **csv_dialect.WRITE_OPTIONS)
+    with pytest.raises((MissingColumnError, *errors)):
+        read_checked(spark, str(tmp_path), "menu")
