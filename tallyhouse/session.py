@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
+    # Let Spark remove a checkpoint once no frame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Join by hashing instead of sorting once every partition of the smaller side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression is a large part of the time spent building a plan.

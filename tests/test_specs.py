@@ -1,5 +1,6 @@
 """Every query against its plain SQL statement, on realistic, awkward and empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -20,6 +21,7 @@ def compare(spark, name, data_dir):
 def comparisons(spark, request):
     """The outcomes of the selected batch cases. They run side by side, as one small query leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
+    selected = [case for case in selected if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ]
     folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in selected}
     with ThreadPoolExecutor(4) as pool:
         return {
@@ -29,7 +31,8 @@ def comparisons(spark, request):
 
 
 @pytest.mark.parametrize(("name", "tables"), [case for case in CASES if case not in STREAM_CASES])
-def test_query_matches_its_sql(comparisons, name, tables):
+def test_query_matches_its_sql(comparisons, request, name, tables):
+    request.getfixturevalue(tables)
     comparisons[name, tables].result()
 
 
