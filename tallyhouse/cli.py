@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ BATCH_JOBS = {
     "delivery-report": delivery.publish_report,
     "order-facts": delivery.publish_order_facts,
     "subscription-report": subscriptions.publish_report,
+    "payments": subscriptions.publish_payments,
 }
 MERGE_JOBS = {
     "upsert-members": members.upsert_members,
@@ -86,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     parsers["load-restaurant"].add_argument("--namespace", default="restaurant", help="catalog namespace to create")
     parsers["loyalty-report"].add_argument("--month", type=int, default=1, help="month of the members' points, 1 to 12")
     parsers["subscription-report"].add_argument("--year", type=int, default=2020, help="year to report on")
+    parsers["payments"].add_argument("--through", type=date.fromisoformat, required=True, help="last day to bill")
     parsers["stage-runs"].add_argument("--missing-as-zero", action="store_true", help="read empty measures as zero")
     return parser
 

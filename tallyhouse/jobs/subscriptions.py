@@ -1,13 +1,13 @@
-"""Publish the standard subscription report."""
+"""Publish the standard subscription report and the ledger of payments."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.relational import side_by_side
-from tallyhouse.operators.subscriptions import churn, moves, plan_mix, signups, upgrades
+from tallyhouse.operators.subscriptions import billing, churn, moves, plan_mix, signups, upgrades
 from tallyhouse.sources.readers import read_checked
-from tallyhouse.sources.writers import write_tables
+from tallyhouse.sources.writers import write_table, write_tables
 
 
 def publish_report(spark: SparkSession, input_dir: str, output_dir: str, year: int = 2020) -> DataFrame:
@@ -33,3 +33,11 @@ def publish_report(spark: SparkSession, input_dir: str, output_dir: str, year: i
     stored = write_tables(answers, output_dir)
     annual = stored["annual_upgrades"].withColumnRenamed("customer_count", "annual_customers")
     return side_by_side(stored["customer_count"], stored["churn_rate"], annual)
+
+
+def publish_payments(
+    spark: SparkSession, input_dir: str, output_dir: str, through: date = date(2022, 6, 30)
+) -> DataFrame:
+    """Write the table ``payments``, with every payment and renewal that is due up to a date."""
+    tables = read_checked(spark, input_dir, "subscriptions", "subscription_plans", "plan_prices")
+    return write_table(billing.payments(*tables, through), output_dir, "payments")

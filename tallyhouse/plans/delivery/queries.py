@@ -6,7 +6,7 @@ from tallyhouse.jobs import daily_orders
 from tallyhouse.jobs import delivery as delivery_jobs
 from tallyhouse.models.demand import forecast_demand
 from tallyhouse.models.trip_duration import predict_durations
-from tallyhouse.operators.delivery import cleaning, couriers, ingredients, labels, orders, trips, volume, waits
+from tallyhouse.operators.delivery import cleaning, couriers, fleet, ingredients, labels, orders, trips, volume, waits
 from tallyhouse.sources.files import fresh_folder
 from tallyhouse.sources.readers import read_table, read_tables
 
@@ -239,3 +239,8 @@ def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual orders for every hour of the four weeks from June 2022."""
     return forecast_demand(_items(spark, data_dir))
+
+
+def fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how many couriers are on the road at once and for how long."""
+    return fleet.fleet_load(cleaning.clean_runs(read_table(spark, data_dir, "runner_orders")))

@@ -1,12 +1,12 @@
-"""Subscription lifecycles, from ``subscriptions`` and ``subscription_plans``."""
+"""Subscription lifecycles, from ``subscriptions``, ``subscription_plans`` and ``plan_prices``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import plan_periods
-from tallyhouse.jobs.subscriptions import publish_report
+from tallyhouse.jobs.subscriptions import publish_payments, publish_report
 from tallyhouse.models.churn_risk import score_churn_risk
 from tallyhouse.models.plan_forecast import forecast_plan_mix
-from tallyhouse.operators.subscriptions import churn, moves, plan_mix, signups, upgrades
+from tallyhouse.operators.subscriptions import billing, churn, moves, plan_mix, signups, upgrades
 from tallyhouse.operators.subscriptions.audit import subscription_audit
 from tallyhouse.sources.files import fresh_folder
 from tallyhouse.sources.readers import read_table, read_tables
@@ -144,3 +144,13 @@ def plan_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that each subscriber active at the end of 2020 churns within 90 days."""
     return score_churn_risk(*_tables(spark, data_dir))
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring revenue at every month's end, with its change split into new, upgraded, downgraded and churned."""
+    return billing.monthly_revenue(*_tables(spark, data_dir), read_table(spark, data_dir, "plan_prices"))
+
+
+def payments_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every payment due up to the end of June 2022, renewals included."""
+    return publish_payments(spark, data_dir, fresh_folder(spark, "payments"))

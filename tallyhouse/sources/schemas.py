@@ -33,6 +33,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     # Subscriptions
     "subscriptions": {"customer_id": "bigint", "plan_id": "bigint", "start_date": "date"},
     "subscription_plans": {"plan_id": "bigint", "plan_name": "string"},
+    "plan_prices": {"plan_id": "bigint", "price_cents": "int", "billing_months": "int"},
 }
 
 

@@ -47,6 +47,10 @@ PLANS = [
     *[(0, "trial"), (0, "trial"), (1, "basic monthly"), (2, "pro monthly"), (3, "pro annual"), (4, "churn")],
     *[(4, "left"), (5, None), (6, "Trial"), (7, "never chosen"), (None, "churn")],
 ]
+PRICES = [
+    *[(0, 0, 1), (1, 990, 1), (1, 990, 1), (1, 990, 3), (2, 1990, 1), (2, 2001, 2), (2, 9999, 0), (3, 19900, 12)],
+    *[(4, None, None), (5, 2**31 - 1, 2**31 - 1), (6, 1, 3), (6, -5, 1), (9, 500, 1), (None, 100, 1)],
+]
 
 
 def messy_tables(seed: int) -> dict[str, list[tuple]]:
@@ -124,4 +128,4 @@ def _subscriptions(rng: random.Random) -> dict[str, list[tuple]]:
     steps = [-366, -300, -90, -60, -45, -30, -7, 0, 30, 90, 200]
     customers, plans = [None, None, *[7] * 12, *range(70)], [None, 0, 0, 0, 1, 1, 2, 2, 3, 3, 4, 4, 5, 6, 9, -1]
     changes = [(rng.choice(customers), rng.choice(plans), _day(rng, date(2020, 12, 31), steps)) for _ in range(500)]
-    return {"subscriptions": changes, "subscription_plans": PLANS}
+    return {"subscriptions": changes, "subscription_plans": PLANS, "plan_prices": PRICES}

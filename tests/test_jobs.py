@@ -40,7 +40,8 @@ def test_a_report_rerun_after_a_stop_publishes_every_answer_once(spark, messy_di
     names = {path.stem for path in tmp_path.glob("*.parquet")} - SIDE_TABLES
     assert len(names) == table_count
     for name in names:
-        assert_matches_spec(stored(spark, tmp_path, name), f"{domain}/{SPEC_NAMES.get(name, name)}", messy_dir)
+        table = stored(spark, tmp_path, name).drop("unreadable")
+        assert_matches_spec(table, f"{domain}/{SPEC_NAMES.get(name, name)}", messy_dir)
 
 
 @pytest.mark.parametrize(
@@ -51,9 +52,10 @@ def test_a_report_rerun_after_a_stop_publishes_every_answer_once(spark, messy_di
         ("subscriptions", "subscriptions", "plan_id"),
     ],
 )
-def test_a_missing_column_stops_a_report_before_it_writes(spark, messy, tmp_path, domain, table, column):
-    data_dir = add_files(tmp_path / "in", **{name: rows for name, rows in messy.items() if name != table})
-    pq.write_table(arrow_table(table, messy[table]).drop_columns(column), Path(data_dir, f"{table}.parquet"))
+@pytest.mark.parametrize("file", ["", "part-001.parquet"], ids=["only file", "second file"])
+def test_a_missing_column_stops_a_report_before_it_writes(spark, messy, tmp_path, domain, table, column, file):
+    data_dir = add_files(tmp_path / "in", **{name: rows for name, rows in messy.items() if file or name != table})
+    pq.write_table(arrow_table(table, messy[table]).drop_columns(column), Path(data_dir, f"{table}.parquet", file))
     with pytest.raises(MissingColumnError, match=column):
         REPORTS[domain][0](spark, data_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
@@ -68,6 +70,7 @@ def test_a_missing_column_stops_a_report_before_it_writes(spark, messy, tmp_path
         (delivery.stage_runs, "delivery/clean_runs_nulls"),
         (delivery.publish_order_facts, "delivery/order_facts"),
         (delivery.audit_feeds, "delivery/feed_audit"),
+        (subscriptions.publish_payments, "subscriptions/payments_ledger"),
     ],
 )
 def test_a_rerun_replaces_the_earlier_output(spark, messy, messy_dir, tmp_path, job, spec):
@@ -118,6 +121,10 @@ def test_loaded_and_rejected_rows_add_up_after_a_stop_and_a_rerun(spark, messy,
     with pytest.raises(ValueError, match="already belongs"):
         load_restaurant(spark, messy_dir, str(tmp_path / "elsewhere"), "stopped_load")
 
+    load_restaurant(spark, messy_dir, str(tmp_path / "elsewhere"), "stopped_load", move=True)
+    assert all("/elsewhere/" in file for file in spark.table("stopped_load.menu").inputFiles())
+    assert_rows(tables["menu"], spark.table("stopped_load.menu"))
+
 
 def test_rejected_rows_say_why(spark, tmp_path):
     cases = [
