@@ -77,13 +77,18 @@ def drop_near_duplicates(
     identifier, text_hash = F.col(id_column), F.xxhash64(whole_text(text_column))
     key = F.struct(identifier.isNull().alias("is_last"), identifier.alias("id"), text_hash.alias("text")).alias("key")
     rows = stored(docs.select(key, simhash(text_column, shingle_words).alias("fingerprint")), "simhashes")
-    keepers = _classes(rows, max_distance).groupBy("root").agg(F.min("key").alias("key"))
+    keepers = _classes(rows, max_distance).groupBy("root").agg(_flat(F.min("key")))
     # Spark applies this limit before the shuffle too, so a row that is repeated very often fills no task.
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row")[text_column].isNull()))
-    distinct = docs.select(whole_row(), key).withColumn("copy", copy).where(F.col("copy") == 1)
+    distinct = docs.select(whole_row(), _flat(key)).withColumn("copy", copy).where(F.col("copy") == 1)
     return unpack_row(distinct.join(keepers, "key", "semi"))
 
 
+def _flat(key: Column) -> Column:
+    """A stored struct comes back with another type, and casting to that would cost a second shuffle of the texts."""
+    return F.concat_ws(":", key["text"], key["id"]).alias("key")
+
+
 def _classes(rows: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its smallest ``key``, and the ``root`` that its group shares."""
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("key").alias("key")), "distinct-simhashes")
