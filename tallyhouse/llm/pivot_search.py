@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import expand
-from tallyhouse.operators.relational import shuffle_partitions
+from tallyhouse.operators.relational import filled, shuffle_partitions
 from tallyhouse.sources.files import stored
 
 # Bounds are loosened by this share of the magnitudes in them, far more than rounding can move them.
@@ -114,8 +114,9 @@ def _whole_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: f
 
     rows = rows.select(F.col(id_column).cast("long").alias("id"), F.transform(vector_column, floor).alias("vector"))
     square = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
-    usable = rows.where(F.col("id").isNotNull() & square.isNotNull())
-    return stored(usable.groupBy("id").agg(F.max("vector").alias("vector")), "vectors")
+    # As a filter, this test would be pushed below the rounding and repeat it.
+    greatest_usable = F.max(F.when(square.isNotNull(), F.col("vector"))).alias("vector")
+    return stored(filled(rows.groupBy("id").agg(greatest_usable), "id", "vector"), "vectors")
 
 
 def _own(blocks: int) -> Column:
