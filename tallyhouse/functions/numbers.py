@@ -30,7 +30,8 @@ def split_measure(measure: Column) -> tuple[Column, Column]:
 
     Both parts add up without error for as long as a double can hold the sum to the unit.
     """
-    return measure - measure % 1, or_zero(exact(measure) % 1).cast("decimal(20,20)")
+    fraction = F.when(measure % 1 != 0, exact(measure) - F.floor(measure).cast("decimal(17,0)"))
+    return measure - measure % 1, or_zero(fraction).cast("decimal(20,20)")
 
 
 def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
