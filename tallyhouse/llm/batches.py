@@ -1,5 +1,6 @@
 """Views of Arrow batches for NumPy code inside tasks."""
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,15 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
         first = end
 
 
+def stretches(data: bytes | np.ndarray, boundary: re.Pattern[bytes]) -> Iterator[slice]:
+    """Cover ``data`` with stretches that each end at the first ``boundary`` after ``SLICE_BYTES``."""
+    start = 0
+    while found := boundary.search(data, start + SLICE_BYTES):
+        yield slice(start, found.start())
+        start = found.start()
+    yield slice(start, len(data))
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of the given sizes begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import cut_bytes, flat_bytes
+from tallyhouse.llm.batches import cut_bytes, flat_bytes, stretches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
@@ -29,6 +29,9 @@ UNKNOWN, LETTER, NUMBER, SPACE, SIGN = range(5)
 EXAMPLES = {LETTER: "a", NUMBER: "1", SPACE: "\t"}
 # The endings that form a pre-token together with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# White space after a visible character always starts a pre-token, and neither side depends on the other.
+WORD_END = re.compile(rb"(?<=[!-~])[ \t\r\n]")
+NOWHERE = re.compile(rb"(?!)")
 
 # A byte-level vocabulary spells each printable byte as itself, and the others as the characters from U+0100 on.
 UNPRINTABLE = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
@@ -68,10 +71,26 @@ class Encoder:
         specials = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         self.special_ids = {content.encode(): [number] for content, number in specials.items()}
         self.specials = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
+        self.boundary = NOWHERE if any(map(WORD_END.search, self.special_ids)) else WORD_END
 
     def split(self, texts: pa.Array) -> PreTokens:
         """Cut texts where the tokenizer would. The string of a special token is one pre-token."""
-        data, byte_bounds = flat_bytes(texts)
+        data, bounds = flat_bytes(texts)
+        ends = (
+            part.start + self._pre_token_ends(data[part], bounds.clip(part.start, part.stop) - part.start)
+            for part in stretches(data, self.boundary)
+        )
+        cuts = np.concatenate([[0], *ends])
+        pieces = cut_bytes(data, cuts).dictionary_encode()
+        return PreTokens(pieces.dictionary, pieces.indices.to_numpy(), np.searchsorted(cuts, bounds))
+
+    def encode(self, pre_tokens: pa.Array) -> pa.Array:
+        """Each pre-token's ids as unsigned 32-bit numbers, from the worker's cache or else from the tokenizer."""
+        cached, pieces = self.cache.get, pre_tokens.to_numpy(zero_copy_only=False)
+        return pa.array([cached(piece) or self._learn(piece) for piece in pieces], pa.large_binary())
+
+    def _pre_token_ends(self, data: np.ndarray, byte_bounds: np.ndarray) -> np.ndarray:
+        """The byte offset at which each pre-token of the texts between ``byte_bounds`` ends."""
         joined = str(data, "utf-8")
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         byte_of = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
@@ -85,15 +104,7 @@ class Encoder:
         is_cut = _cuts(codes, self._kinds_of(codes), is_edge)
         for start, end in specials:
             is_cut[start + 1 : end] = False
-
-        cuts = np.flatnonzero(is_cut)
-        pieces = cut_bytes(data, byte_of[cuts]).dictionary_encode()
-        return PreTokens(pieces.dictionary, pieces.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
-
-    def encode(self, pre_tokens: pa.Array) -> pa.Array:
-        """Each pre-token's ids as unsigned 32-bit numbers, from the worker's cache or else from the tokenizer."""
-        cached, pieces = self.cache.get, pre_tokens.to_numpy(zero_copy_only=False)
-        return pa.array([cached(piece) or self._learn(piece) for piece in pieces], pa.large_binary())
+        return byte_of[np.flatnonzero(is_cut)[1:]]
 
     def _learn(self, piece: bytes) -> bytes:
         spelled, _ = charmap_decode(piece, "strict", BYTE_SPELLING)

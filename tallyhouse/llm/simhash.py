@@ -3,7 +3,9 @@
 Documents with the same fingerprint are reduced to one row before any search, so a million exact copies cost it nothing.
 """
 
-from itertools import batched, repeat
+import re
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from tallyhouse.llm.batches import stretches
 from tallyhouse.llm.columns import unpack_row, whole_row, whole_text
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.hamming_links import hamming_links
@@ -20,6 +23,7 @@ from tallyhouse.sources.files import stored
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
+WHITE_SPACE = re.compile(rb"\s")
 # As many shingles as 16-bit counters can vote on at once.
 SHINGLES_PER_STEP = 2**16 - 1
 
@@ -97,9 +101,20 @@ def _classes(rows: DataFrame, max_distance: int) -> DataFrame:
     return stored(classes.withColumn("root", F.coalesce("root", "fingerprint")), "simhash-classes")
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each stretch of a text, so that a long one is never held as a list of words."""
+    carried, count = [], 0
+    for part in stretches(text, WHITE_SPACE):
+        words = carried + text[part].lower().split()
+        count += len(words) - len(carried)
+        yield map(b" ".join, zip(*(words[at:] for at in range(shingle_words))))
+        carried = words[max(len(words) - shingle_words + 1, 0) :]
+    if 0 < count < shingle_words:
+        yield [b" ".join(carried)]
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
+    shingles = chain.from_iterable(_shingles(text, shingle_words))
     votes, voters = np.zeros(64, np.int64), 0
     for hashes in batched(map(xxh64_digest, shingles, repeat(HASH_SEED)), SHINGLES_PER_STEP):
         votes += np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)

@@ -2,13 +2,16 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm import bk_trees, queries
+from tallyhouse.llm import batches, bk_trees, queries, simhash
 from tallyhouse.llm.bk_trees import Forest, grow
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.hamming_links import hamming_links, shard_masks
@@ -53,6 +56,13 @@ def wandering_values(seed: int, walks: int, steps: int) -> list[int]:
     return list(values)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text("aBÄ \t\n\x0b\x1c\xa0", max_size=40), st.integers(1, 12))
+def test_shingles_reach_across_the_stretches_of_a_long_text(text, stretch_bytes):
+    with mock.patch.object(batches, "SLICE_BYTES", stretch_bytes):
+        assert simhash._fingerprint(text.encode(), 4) % 2**64 == plain_simhash(text)
+
+
 @pytest.mark.parametrize("radius", [0, 4, 30, 64])
 def test_a_tree_search_finds_exactly_the_values_within_the_radius(radius):
     values = wandering_values(radius, 10, 15)

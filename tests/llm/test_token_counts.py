@@ -1,13 +1,17 @@
 """Token counts equal the tokenizer's, whichever tier answers."""
 
+import tracemalloc
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tallyhouse.llm import pretokens, queries
+from tallyhouse.llm import batches, pretokens, queries
 from tallyhouse.llm.pretokens import Encoder, share_tokenizer
 from tallyhouse.llm.token_counts import build_table, count_tokens, look_up
 from tests.llm.corpus import ODD_ROWS, library_ids, plan_of, prose, tokenizer_path
@@ -31,7 +35,29 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES), max_size=14).map("".join) | st.text(), max_size=5))
 def test_pre_tokens_give_the_ids_of_the_whole_text(encoder, texts):
-    assert encoded(encoder, texts) == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded(encoder, texts) == expected
+    with mock.patch.object(batches, "SLICE_BYTES", 1):
+        assert encoded(encoder, texts) == expected
+
+
+def test_a_special_token_with_a_blank_stays_whole_in_a_long_text(spark, tmp_path, monkeypatch):
+    tokenizer, path = Tokenizer.from_file(tokenizer_path()), str(tmp_path / "tokenizer.json")
+    tokenizer.add_special_tokens(["<new page>"])
+    tokenizer.save(path)
+    monkeypatch.setattr(batches, "SLICE_BYTES", 1)
+    text = "a <new page> b"
+    assert encoded(Encoder(share_tokenizer(spark, path)), [text]) == [tokenizer.encode(text).ids]
+
+
+def test_splitting_a_long_text_takes_a_few_times_its_size(encoder, monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 2**14)
+    texts = pa.array([prose(1) * 2000])
+    tracemalloc.start()
+    encoder.split(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * texts.nbytes
 
 
 def test_a_full_cache_is_emptied_without_changing_ids(spark, monkeypatch):
