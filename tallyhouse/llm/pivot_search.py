@@ -8,6 +8,8 @@ Both sides are cut into blocks and nothing is broadcast, so the queries may be a
 eliminated depends on the data: most of a clustered set, and next to nothing of uniform noise in many dimensions.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +22,8 @@ from tallyhouse.sources.files import stored
 # Bounds are loosened by this share of the magnitudes in them, far more than rounding can move them.
 SLACK = 1e-6
 FIRST_STEP = 64
+# The components in a block, which bound a task's memory at some 200 MB however wide the vectors are.
+MAX_BLOCK_COMPONENTS = 2**21
 
 
 def top_k(
@@ -38,13 +42,16 @@ def top_k(
 
     Ids are integers. Each component ``x`` becomes ``floor(scale * x)``, and the score is the exact inner product of
     those integers. Ties go to the smaller id. With ``exclude_self`` a query never finds its own id.
+    ``pivots`` and ``block_rows`` (see :func:`block_counts`) change only the work, never the result.
 
     A row takes no part if its id, its vector or a component is null, if a component is not finite, or if the vector's
     product with itself exceeds 64 bits. Short and empty vectors are padded with zeros. An id stands for one vector: of
     rows that share it, the greatest vector counts, once. Other columns are not read.
     """
     asking, offered = (_whole_vectors(side, id_column, vector_column, scale) for side in (queries, candidates))
-    query_blocks, candidate_blocks = (max(1, -(-side.count() // block_rows)) for side in (asking, offered))
+    shape = F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))
+    counts, widths = zip(asking.agg(*shape).first(), offered.agg(*shape).first())
+    query_blocks, candidate_blocks = block_counts(*counts, max(widths), shuffle_partitions(offered), block_rows)
     asking = asking.withColumn("query_block", _own(query_blocks)).withColumn("block", _every(candidate_blocks))
     offered = offered.withColumn("query_block", _every(query_blocks)).withColumn("block", _own(candidate_blocks))
 
@@ -67,6 +74,16 @@ def top_k(
     return ranked.where(F.col("rank") <= k)
 
 
+def block_counts(queries: int, candidates: int, width: int, tasks: int, block_rows: int) -> tuple[int, int]:
+    """Into how many blocks to cut the queries and the candidates.
+
+    Each side is copied once for every block of the other. So blocks grow beyond ``block_rows`` while their pairs still
+    keep all ``tasks`` busy, but never beyond what a task can hold of vectors with ``width`` components.
+    """
+    rows = min(max(block_rows, isqrt(queries * candidates // tasks)), max(MAX_BLOCK_COMPONENTS // width, 1))
+    return max(1, -(-queries // rows)), max(1, -(-candidates // rows))
+
+
 class PivotTable:
     """A block of integer vectors with their distances to pivots, each chosen as far as possible from those before."""
 

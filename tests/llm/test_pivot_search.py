@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.pivot_search import PivotTable, top_k
+from tallyhouse.llm.pivot_search import MAX_BLOCK_COMPONENTS, PivotTable, block_counts, top_k
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows
 
@@ -73,3 +73,11 @@ def test_empty_sides_and_a_lone_vector(spark):
     nothing, lone = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     assert top_k(nothing, lone).collect() == top_k(lone, nothing).collect() == top_k(lone, lone).collect() == []
     assert_rows(top_k(lone, lone, exclude_self=False), [(1, 1, 1, 256 * 256)])
+
+
+def test_blocks_grow_with_the_tables_and_shrink_with_the_width():
+    assert block_counts(0, 0, 1, 200, 8192) == (1, 1)
+    assert block_counts(1000, 50_000, 64, 200, 8192) == (1, 7)
+    assert block_counts(60_000, 3_000_000, 64, 200, 8192) == (2, 100)
+    assert block_counts(2**20, 2**30, 4096, 200, 8192)[1] == 2**30 * 4096 // MAX_BLOCK_COMPONENTS
+    assert block_counts(2, 3, 2 * MAX_BLOCK_COMPONENTS, 200, 8192) == (2, 3)
