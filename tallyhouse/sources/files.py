@@ -46,6 +46,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder an unused name in an existing folder of the same file system."""
+    file_system, target = _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, path)[1], target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, if it exists. They leave the JVM as one string, as a call for each would be slow."""
     file_system, location = _resolve(spark, folder)

@@ -1,17 +1,19 @@
 """Publish results as named tables in an output folder.
 
 Publishing a name again replaces that table as a whole, so a rerun never doubles rows and completes what a stopped run
-left half written. Every writer returns the rows as they were stored.
+left half written. The earlier table stays readable while its successor is written, and is then kept under
+``_editions``, so that a bad run can be undone. Every writer returns the rows as they were stored.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import csv_dialect
-from tallyhouse.sources.files import child, exists, table_entry, table_path, touch
+from tallyhouse.sources.files import child, exists, rename, table_entry, touch
 
 CONCURRENT_WRITES = 6
 SPREADSHEET_ROWS = 1_000_000
@@ -32,9 +34,7 @@ def claim(spark: SparkSession, folder: str, *entries: str) -> None:
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish a frame as the Parquet table ``name``."""
     spark = frame.sparkSession
-    claim(spark, folder, table_entry(name))
-    path = table_path(folder, name)
-    frame.write.parquet(path, mode="overwrite")
+    path = _publish(spark, folder, table_entry(name), frame.write.parquet)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -53,7 +53,21 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 def write_spreadsheets(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish a frame as a folder of CSV files with headers, each short enough for a spreadsheet to open."""
     spark = frame.sparkSession
-    claim(spark, folder, name)
-    path = child(folder, name)
-    frame.write.options(**csv_dialect.WRITE_OPTIONS, maxRecordsPerFile=SPREADSHEET_ROWS).csv(path, mode="overwrite")
+    writer = frame.write.options(**csv_dialect.WRITE_OPTIONS, maxRecordsPerFile=SPREADSHEET_ROWS)
+    path = _publish(spark, folder, name, writer.csv)
     return spark.read.schema(frame.schema).options(**csv_dialect.READ_OPTIONS).csv(path)
+
+
+def _publish(spark: SparkSession, folder: str, entry: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill the entry, and return its path. An entry that exists is absent only between two renames."""
+    claim(spark, folder, entry)
+    path = child(folder, entry)
+    if not exists(spark, path):
+        write(path)
+        return path
+    edition = child(folder, "_editions", entry, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+    write(child(edition, "next"))
+    rename(spark, path, child(edition, "previous"))
+    rename(spark, child(edition, "next"), path)
+    spark.catalog.refreshByPath(path)
+    return path

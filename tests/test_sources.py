@@ -29,6 +29,22 @@ def test_publishing_again_replaces_the_table(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "menu"), [(3, "tea", 2)])
 
 
+@pytest.mark.parametrize(("write", "name"), [(writers.write_table, "menu"), (writers.write_spreadsheets, "menu.csv")])
+def test_a_rerun_that_fails_leaves_the_published_table(spark, tmp_path, write, name):
+    menu = dishes(spark, (1, "soup", 5))
+    write(menu, str(tmp_path), name)
+    with pytest.raises(PySparkException):
+        write(menu.repartition(1).withColumn("price", F.raise_error(F.lit("lost")).cast("int")), str(tmp_path), name)
+    assert_rows(read_table(spark, str(tmp_path), "menu"), [(1, "soup", 5)])
+
+
+def test_a_table_can_be_published_from_itself_and_its_earlier_edition_is_kept(spark, tmp_path):
+    menu = writers.write_table(dishes(spark, (1, "soup", 5)), str(tmp_path), "menu")
+    assert_rows(writers.write_table(menu.withColumn("price", menu.price + 1), str(tmp_path), "menu"), [(1, "soup", 6)])
+    (previous,) = tmp_path.glob("_editions/menu.parquet/*/previous")
+    assert_rows(spark.read.parquet(str(previous)), [(1, "soup", 5)])
+
+
 def test_a_table_that_was_not_published_here_is_never_replaced(spark, tmp_path):
     folder = add_files(tmp_path, menu=[(1, "soup", 5)])
     with pytest.raises(FileExistsError):
