@@ -2,6 +2,9 @@
 
 A source first gives as many complete passes as its target allows. The rest of its budget is a subset-sum problem, which
 is solved on the count of its documents of each exact size. A seeded order then picks that many documents of each size.
+
+The choice is a cutoff in that order for each source and size, and is found from sizes and hashes alone. The documents
+only meet the table of cutoffs, so they are not shuffled at all while Spark finds that table small enough to broadcast.
 """
 
 from collections.abc import Sequence
@@ -12,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import unpack_row, whole_row
-from tallyhouse.llm.ranking import count_lanes, with_draw, with_rank
+from tallyhouse.llm.ranking import count_lanes, draw_at_rank, rank_repeats, with_draw, with_rank
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.relational import tally
-from tallyhouse.sources.files import checkpointed
+from tallyhouse.sources.files import checkpointed, stored
 
 # The part of a budget that is left to the knapsack, unless two of the source's longest documents are more.
 KNAPSACK_BUDGET = 2**15
+STRATUM = ["source", "size"]
 
 
 def mix_sources(
@@ -39,28 +44,32 @@ def mix_sources(
 
     Null is a source like any other, and a source without a positive weight gives nothing. A null or negative size is
     0; such rows come only with complete passes. Repeated rows and rows with null ids are separate documents, and a
-    document is never cut, however long.
+    document is never cut, however long. Where only some of the rows with one identity are wanted, a third reading
+    numbers them.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     rows = docs.select(whole_row(), _source_key(source_column), size.alias("size"))
     rows = with_draw(rows, seed, *(F.col("row")[name] for name in identity))
-    lanes = count_lanes(rows, ["source", "size"])
-    counts = lanes.groupBy("source", "size").agg(F.sum("copies").alias("documents"))
+    draws = stored(rows.drop("row"), "draws")
+    lanes = count_lanes(draws, STRATUM)
+    counts = lanes.groupBy(STRATUM).agg(F.sum("copies").alias("documents"))
     weights = weights.groupBy(_source_key(source_column)).agg(F.sum("weight").cast("double").alias("weight"))
 
     def plan_source(sizes: pa.Table) -> pa.Table:
         sizes = sizes.sort_by("size")
         epochs, budget = divmod(round(sizes["target"][0].as_py()), max(sizes["source_size"][0].as_py(), 1))
         extra = fit_budget(sizes["size"].to_numpy(), sizes["documents"].to_numpy(), budget, seed)
-        return sizes.append_column("epochs", [np.full(len(sizes), epochs)]).append_column("extra", [extra])
+        # Taking every document of a size is one more pass, so a cutoff always has a document to stand on.
+        passes, rank = np.divmod(extra, sizes["documents"].to_numpy())
+        return sizes.append_column("epochs", [epochs + passes]).append_column("rank", [rank])
 
     # A source of total size n has at most sqrt(2n) + 1 different sizes, however many documents it holds.
     sources = counts.join(_targets(counts, weights, share, max_epochs), "source").groupBy("source")
-    schema = "source string, size long, documents long, source_size long, target double, epochs long, extra long"
-    quotas = lanes.join(sources.applyInArrow(plan_source, schema), ["source", "size"])
-    ranked = with_rank(rows, quotas, ["source", "size"], ["draw"])
-    copies = F.col("epochs") + (F.col("rank") < F.col("extra")).cast("long")
-    return unpack_row(ranked.withColumn("copies", copies), "size", "source_size", "target", "copies")
+    schema = "source string, size long, documents long, source_size long, target double, epochs long, rank long"
+    quotas = lanes.join(sources.applyInArrow(plan_source, schema).drop("documents"), STRATUM)
+    cutoffs = draw_at_rank(draws, quotas, STRATUM).withColumnsRenamed({"draw": "cutoff", "rank": "ties_taken"})
+    mixed = _with_copies(rows.drop("lane"), stored(cutoffs, "cutoffs"), draws)
+    return unpack_row(mixed, "size", "source_size", "target", "copies")
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
@@ -93,6 +102,22 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0
     return taken + _bounded_knapsack(sizes, counts - taken, budget - int(sizes @ taken), random)
 
 
+def _with_copies(rows: DataFrame, cutoffs: DataFrame, draws: DataFrame) -> DataFrame:
+    """Rows drawn before their ``cutoff`` are taken once more, and so are ``ties_taken`` of the repeats right on it."""
+
+    def taking(some: DataFrame, once_more: Column) -> DataFrame:
+        copies = F.col("epochs") + once_more.cast("long")
+        return some.select("row", "size", "source_size", "target", copies.alias("copies"))
+
+    rows = skew_join(rows, cutoffs, *STRATUM, how="left", probe=draws)
+    is_early = F.col("draw") < F.col("cutoff")
+    if cutoffs.where(F.col("ties_taken") > 0).isEmpty():
+        return taking(rows, is_early)
+    is_tied = (F.col("draw") == F.col("cutoff")) & (F.col("ties_taken") > 0)
+    tied = rank_repeats(rows.where(is_tied), STRATUM)
+    return taking(rows.where(~is_tied), is_early).union(taking(tied, F.col("rank") < F.col("ties_taken")))
+
+
 def _bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
     """Subset sum over bundles of 1, 2, 4, ... documents of each size, which can make up any count."""
     limit = budget + min(budget, int(sizes.max()))

@@ -27,8 +27,32 @@ def count_lanes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_rank(rows: DataFrame, lanes: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``rank``, from 0 within the non-null ``keys``, and any further columns of ``lanes``."""
-    earlier_lanes = F.sum("copies").over(Window.partitionBy(*keys).orderBy("lane")) - F.col("copies")
-    starts = lanes.withColumn("lane_start", earlier_lanes).drop("copies")
+    starts = lanes.withColumn("lane_start", _copies_before(keys, "lane")).drop("copies")
     numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys, "lane").orderBy(*order)))
     ranked = numbered.join(starts, [*keys, "lane"], "left")
     return ranked.withColumn("rank", F.col("lane_start") + F.col("rank") - 1).drop("lane_start")
+
+
+def rank_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`with_rank` for rows that nothing tells apart. Each gets a serial number, stored so that it stays fixed."""
+    numbered = stored(rows.withColumn("serial", F.monotonically_increasing_id()), "repeats")
+    drawn = with_draw(numbered, 0, "serial")
+    return with_rank(drawn, count_lanes(drawn, keys), keys, ["draw"])
+
+
+def draw_at_rank(rows: DataFrame, lanes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the ``draw`` at the ``rank`` that ``lanes`` gives it, and any further columns of ``lanes``.
+
+    In the result, ``rank`` counts only the earlier rows with that same draw. Just one lane of a key is sorted.
+    """
+
+    def holding_rank(counts: DataFrame, order: str) -> DataFrame:
+        within = counts.withColumn("rank", F.col("rank") - _copies_before(keys, order))
+        return within.where(F.col("rank").between(0, F.col("copies") - 1)).drop("copies")
+
+    draws = tally(rows, *keys, "lane", "draw").join(holding_rank(lanes, "lane"), [*keys, "lane"])
+    return holding_rank(draws, "draw").drop("lane")
+
+
+def _copies_before(keys: Sequence[str], order: str) -> Column:
+    return F.sum("copies").over(Window.partitionBy(*keys).orderBy(order)) - F.col("copies")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import unpack_row, whole_row, whole_text
-from tallyhouse.llm.ranking import count_lanes, with_draw, with_rank
+from tallyhouse.llm.ranking import rank_repeats
 from tallyhouse.operators.joins import list_join
 from tallyhouse.operators.relational import shuffle_partitions
 from tallyhouse.sources.files import child, stored
@@ -111,10 +111,8 @@ def _directory(buckets: DataFrame, global_depth: int) -> DataFrame:
 
 
 def _overflow_pages(copies: DataFrame, max_bytes: int) -> DataFrame:
-    """Equal rows are told apart by a serial number, which is stored so that it is the same on every reading."""
-    numbered = copies.select("row", "n_bytes", "shard", F.monotonically_increasing_id().alias("serial"))
-    rows = with_draw(stored(numbered, "shard-overflow"), 0, "serial")
-    ranked = with_rank(rows, count_lanes(rows, ["shard"]), ["shard"], ["draw"])
+    """Deal the equal rows of each bucket into pages of as many as fit."""
+    ranked = rank_repeats(copies.select("row", "n_bytes", "shard"), ["shard"])
     page = F.expr(f"rank div greatest({max_bytes} div n_bytes, 1)")
     return ranked.select("row", "n_bytes", F.concat_ws("-", "shard", page).alias("shard"))
 

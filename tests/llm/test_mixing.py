@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import queries
 from tallyhouse.llm.columns import word_count
 from tallyhouse.llm.mixing import cycled_weights, fit_budget, mix_sources, repeat_rows
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, plan_of
 from tests.support import assert_rows
 
 
@@ -77,6 +77,29 @@ def test_identical_rows_are_separate_documents(spark):
     assert_rows(totals(mixed), [("web", 200, 60.0, 60)])
 
 
+def test_documents_are_not_shuffled_to_meet_few_cutoffs_and_get_the_same_copies_if_they_are(spark, configure):
+    docs = documents(spark, [(n, "word " * (n % 9), "ab"[n % 2]) for n in range(300)])
+
+    def mixed():
+        return mix_sources(docs, weights(spark, {"a": 3, "b": 1}), word_count("text"))
+
+    in_place = mixed()
+    assert "Exchange hashpartitioning" not in plan_of(in_place)
+    expected = in_place.collect()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_rows(mixed(), expected)
+
+
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id"))
+    docs = spark.range(30_000).select(doc_id.alias("doc_id"), F.lit("web").alias("source"))
+    mixed = mix_sources(docs, weights(spark, {"web": 1}), F.nvl2("doc_id", F.lit(1), F.lit(2)), share=0.5)
+    rows = mixed.select("doc_id", "size", "copies", F.spark_partition_id().alias("task")).collect()
+    assert (len(rows), sum(row.size * row.copies for row in rows)) == (30_000, 20_000)
+    assert max(Counter(row.task for row in rows if row.doc_id is None).values()) < 4000
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = documents(spark, [(1, "", source) for source in (None, "b", "B", "😀", "￮", "", "b")])
     expected = [("", 5.0), ("B", 2.0), ("b", 1.0), ("￮", 5.0), ("😀", 2.0), (None, 1.0)]
