@@ -1,14 +1,16 @@
 """How customers are spread over the plans."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_start
 from tallyhouse.functions.numbers import percent
+from tallyhouse.operators.joins import list_join
 from tallyhouse.operators.relational import fill_months, filled
-from tallyhouse.operators.subscriptions.history import chronology, named_events, settled_events, valid_changes
+from tallyhouse.operators.subscriptions.history import chronology, settled_events, valid_changes
 from tallyhouse.operators.subscriptions.signups import customer_count
 
 
@@ -20,17 +22,19 @@ def plan_mix_at(
     The standard report leaves out a customer who changes plan on ``as_of`` itself. ``inclusive`` counts them under the
     new plan.
     """
+    # One number that orders by date and then plan is aggregated by hashing. A struct would make Spark sort all rows.
+    recency = F.unix_date("start_date") * F.lit(Decimal(2**64)) + F.col("plan_id")
     latest = (
-        named_events(subscriptions.where(F.col("start_date") <= as_of), plans)
+        list_join(subscriptions.where(F.col("start_date") <= as_of), plans, "plan_id", "semi")
         .groupBy("customer_id")
-        .agg(F.max(F.struct("start_date", "plan_id", "plan_name")).alias("event"))
-        .select("customer_id", "event.*")
+        .agg(F.max("start_date").alias("start_date"), F.max_by("plan_id", recency).alias("plan_id"))
     )
     if not inclusive:
         latest = latest.where(F.col("start_date") < as_of)
+    counts = latest.groupBy("plan_id").agg(F.count("customer_id").alias("customer_count"))
     return (
-        latest.groupBy("plan_id", "plan_name")
-        .agg(F.count("customer_id").alias("customer_count"))
+        list_join(counts, plans.groupBy("plan_id").agg(F.max("plan_name").alias("plan_name")), "plan_id")
+        .select("plan_id", "plan_name", "customer_count")
         .withColumn("customer_pct", percent(F.col("customer_count"), customer_count(subscriptions).scalar()))
         .orderBy("plan_id", "plan_name")
     )

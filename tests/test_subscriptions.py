@@ -104,3 +104,13 @@ def test_gap_histograms_equal_a_count_of_all_pairs(spark, tables, starts, width)
     filled = {span: inside for span in spans if (inside := [gap for gap in gaps if span[0] <= gap <= span[1]])}
     expected = [(f"{low}-{high} days", len(days), sum(days) // len(days)) for (low, high), days in filled.items()]
     assert rows_of(upgrades.days_to_annual_aligned_bins(changes, tables[1], width)) == expected
+
+
+def test_the_latest_plan_is_found_without_sorting_for_any_ids_and_dates(spark):
+    low, high = -(2**63), 2**63 - 1
+    changes = [(1, high, "2020-01-01"), (1, low, "2020-01-02"), (2, low, "0001-01-01"), (2, high, "0001-01-01")]
+    plans = frame(spark, "subscription_plans", [(low, None), (high, None), (high, "a"), (high, "b")])
+    mix = plan_mix.plan_mix_at(frame(spark, "subscriptions", [*changes, (2, 9, "2020-05-05")]), plans)
+    assert rows_of(mix) == [(low, None, 1, 50.0), (high, "b", 1, 50.0)]
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[customer_id" in plan and "SortAggregate(key=[customer_id" not in plan
