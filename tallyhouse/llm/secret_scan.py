@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import bind, running, whole_text
 
 FOUND_TYPE = "array<struct<start: int, precedence: int, end: int, kind: string>>"
+# Texts and runs are held in stretches of this many characters. An element per character would take fifty times as much.
+STRETCH = 1024
 # A kind of finding, the pattern of its candidates, and the test that a candidate must pass.
 Search = tuple[str, str, Callable[[Column], Column]]
 
@@ -155,7 +157,8 @@ def _entropy_search(characters: CharacterClass, allow_list: Sequence[str]) -> Se
     allowed = "|".join(f"^(?:{pattern})$" for pattern in allow_list) or "(?!)"
 
     def looks_random(run: Column) -> Column:
-        return ~run.rlike(allowed) & (peak_entropy(run, alphabet, window) >= min_bits)
+        is_random = F.exists(_overlapping(run, window), lambda part: peak_entropy(part, alphabet, window) >= min_bits)
+        return ~run.rlike(allowed) & is_random
 
     return kind, f"[{re.escape(alphabet)}]{{{window},}}", looks_random
 
@@ -176,18 +179,33 @@ def _spans(text: Column, precedence: int, kind: str, pattern: str, accept: Calla
 
 
 def _replace(text: Column, spans: Column, placeholder: str) -> Column:
-    """Slices come from an array of characters, as each ``substring`` would walk the text from its start."""
-
-    def rebuild(characters: Column, covered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
-
+    def rebuild(stretches: Column, covered: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(covered, at - 1), F.lit(0))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), F.lit(placeholder)))
+            return F.when(span["start"] >= done, F.concat(_between(stretches, done, span["start"]), F.lit(placeholder)))
 
-        rest = between(F.element_at(covered, -1), F.size(characters))
+        rest = _between(stretches, F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     covered = running(spans["end"], F.greatest)
-    return bind(F.split(text, ""), lambda characters: bind(covered, lambda ends: rebuild(characters, ends)))
+    return bind(_stretches(text), lambda stretches: bind(covered, lambda ends: rebuild(stretches, ends)))
+
+
+def _overlapping(run: Column, window: int) -> Column:
+    """Short parts of a run that between them hold each of its windows. Equal parts, as in padding, are listed once."""
+    starts = F.sequence(F.lit(0), F.length(run) - window, F.lit(STRETCH))
+
+    def parts(stretches: Column) -> Column:
+        return F.transform(starts, lambda start: _between(stretches, start, start + STRETCH + window - 1))
+
+    return F.array_distinct(bind(_stretches(run), parts))
+
+
+def _stretches(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{STRETCH}}}"), 0)
+
+
+def _between(stretches: Column, start: Column, end: Column) -> Column:
+    """A slice of a text from its :func:`_stretches`, as ``substring`` would walk the whole text from its start."""
+    first, last = ((position / STRETCH).cast("int") for position in (start, end))
+    return F.array_join(F.slice(stretches, first + 1, last - first + 1), "").substr(start % STRETCH + 1, end - start)
