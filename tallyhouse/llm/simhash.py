@@ -3,7 +3,6 @@
 Documents with the same fingerprint are reduced to one row before any search, so a million exact copies cost it nothing.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain, repeat
 
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from tallyhouse.llm.batches import stretches
+from tallyhouse.llm.batches import WHITE_SPACE, stretches
 from tallyhouse.llm.columns import unpack_row, whole_row, whole_text
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.hamming_links import hamming_links
@@ -23,7 +22,6 @@ from tallyhouse.sources.files import stored
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
-WHITE_SPACE = re.compile(rb"\s")
 # As many shingles as 16-bit counters can vote on at once.
 SHINGLES_PER_STEP = 2**16 - 1
 

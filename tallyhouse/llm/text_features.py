@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.batches import bounds_of, flat_bytes
+from tallyhouse.llm.batches import WHITE_SPACE, bounds_of, cut_bytes, flat_bytes, stretches
 
 FEATURE_TYPE = "struct<buckets: array<int>, weights: array<float>, statistics: array<float>>"
 
@@ -15,61 +15,81 @@ FEATURE_TYPE = "struct<buckets: array<int>, weights: array<float>, statistics: a
 BYTE_CLASSES = (string.ascii_uppercase, string.digits, "\n", ".,;:?'\"()-", "!#$%&*+/<=>@[\\]^_`{|}~")
 STATISTICS = len(BYTE_CLASSES) + 8
 
+# A key holds the number of a text above a hash of this many bits.
+HASH_BITS = 32
+HASH = 2**HASH_BITS - 1
+
 
 def text_features(texts: pa.Array, word_buckets: int) -> pa.StructArray:
-    """For each text, the buckets of its words with weights of unit length, and ``STATISTICS`` numbers."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.not_equal(split.flatten(), "")
-    words = split.flatten().filter(is_word).cast(pa.large_binary()).dictionary_encode()
-    owners = split.value_parent_indices().filter(is_word).to_numpy()
-    hashes = np.fromiter(map(crc32, words.dictionary.to_numpy(False)), np.int64).take(words.indices.to_numpy())
-    word_counts = np.bincount(owners, minlength=len(texts))
+    """For each text, the buckets of its words with weights of unit length, and ``STATISTICS`` numbers.
 
-    rows, buckets, uses = _tally(owners, hashes % word_buckets)
-    bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
-    statistics = np.column_stack(_byte_statistics(texts, word_counts) + _word_statistics(owners, hashes, word_counts))
+    A long text is split a stretch at a time, so all that is held of the whole of it is a key for each word.
+    """
+    data, bounds = flat_bytes(texts)
+    parts = [
+        cut_bytes(data[part], bounds.clip(part.start, part.stop) - part.start) for part in stretches(data, WHITE_SPACE)
+    ]
+    words = np.concatenate([_word_keys(part) for part in parts])
+    word_counts = _per_text(words, len(texts))
+    distinct, uses = np.unique(words, return_counts=True)
+    statistics = _byte_statistics(sum(map(_class_counts, parts)), np.diff(bounds), word_counts)
+    statistics = np.column_stack(statistics + _word_statistics(words, distinct, uses, word_counts))
+
+    buckets, bucket_of = np.unique(distinct & ~HASH | (distinct & HASH) % word_buckets, return_inverse=True)
+    shares = np.bincount(bucket_of, uses) / word_counts[buckets >> HASH_BITS]
+    bucket_bounds = bounds_of(_per_text(buckets, len(texts)))
     features = {
-        "buckets": _lists(bounds, buckets.astype(np.int32)),
-        "weights": _lists(bounds, np.sqrt(uses / word_counts[rows]).astype(np.float32)),
+        "buckets": _lists(bucket_bounds, (buckets & HASH).astype(np.int32)),
+        "weights": _lists(bucket_bounds, np.sqrt(shares).astype(np.float32)),
         "statistics": _lists(np.arange(len(texts) + 1) * STATISTICS, statistics.astype(np.float32).ravel()),
     }
     return pa.StructArray.from_arrays(features.values(), names=list(features))
 
 
-def _byte_statistics(texts: pa.Array, word_counts: np.ndarray) -> list[np.ndarray]:
-    """The root of each byte class's share, and the logarithms of the word length and of the words in a line."""
+def _word_keys(texts: pa.Array) -> np.ndarray:
+    """The key of each lower-cased word, in reading order."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.large_string())))
+    is_word = pc.not_equal(split.flatten(), "")
+    words = split.flatten().filter(is_word).cast(pa.large_binary()).dictionary_encode()
+    hashes = np.fromiter(map(crc32, words.dictionary.to_numpy(False)), np.int64).take(words.indices.to_numpy())
+    return split.value_parent_indices().filter(is_word).to_numpy() << HASH_BITS | hashes
+
+
+def _class_counts(texts: pa.Array) -> np.ndarray:
+    """A row for each byte class, with its count in each text."""
     data, bounds = flat_bytes(texts)
-    class_of = np.zeros(256, np.uint8)
-    for number, members in enumerate(BYTE_CLASSES, 1):
+    class_of = np.full(256, -1, np.int8)
+    for number, members in enumerate(BYTE_CLASSES):
         class_of[list(members.encode())] = number
-    classes, sizes = class_of.take(data), np.diff(bounds)
-    counts = {
-        members: np.diff(np.searchsorted(np.flatnonzero(classes == number), bounds))
-        for number, members in enumerate(BYTE_CLASSES, 1)
-    }
-    shares = [np.sqrt(count / np.maximum(sizes, 1)) for count in counts.values()]
-    return [*shares, np.log1p(sizes / np.maximum(word_counts, 1)), np.log1p(word_counts / (counts["\n"] + 1))]
+    classes = class_of.take(data)
+    return np.diff([np.searchsorted(np.flatnonzero(classes == number), bounds) for number in range(len(BYTE_CLASSES))])
+
+
+def _byte_statistics(class_counts: np.ndarray, sizes: np.ndarray, word_counts: np.ndarray) -> list[np.ndarray]:
+    """The root of each byte class's share, and the logarithms of the word length and of the words in a line."""
+    shares, lines = np.sqrt(class_counts / np.maximum(sizes, 1)), class_counts[BYTE_CLASSES.index("\n")] + 1
+    return [*shares, np.log1p(sizes / np.maximum(word_counts, 1)), np.log1p(word_counts / lines)]
 
 
-def _word_statistics(owners: np.ndarray, hashes: np.ndarray, word_counts: np.ndarray) -> list[np.ndarray]:
+def _word_statistics(
+    words: np.ndarray, distinct: np.ndarray, uses: np.ndarray, word_counts: np.ndarray
+) -> list[np.ndarray]:
     """Two views of the length; the shares of distinct words, the commonest word, stutters and repeated word pairs."""
     texts = len(word_counts)
-    rows, _, uses = _tally(owners, hashes)
     commonest = np.zeros(texts, np.int64)
-    np.maximum.at(commonest, rows, uses)
+    np.maximum.at(commonest, distinct >> HASH_BITS, uses)
 
-    follows = np.flatnonzero(owners[1:] == owners[:-1])
-    first, second = hashes[follows], hashes[follows + 1]
-    stutters = np.bincount(owners[follows], first == second, texts)
-    pair_rows, _, pair_uses = _tally(owners[follows], (first * 1_000_003 + second) & 0xFFFFFFFF)
-    counts = [np.bincount(rows, minlength=texts), commonest, stutters, np.bincount(pair_rows, pair_uses - 1, texts)]
+    first, second = words[:-1], words[1:]
+    pairs = (((first & HASH) * 1_000_003 + second) & HASH | second & ~HASH)[first ^ second <= HASH]
+    pairs.sort()
+    stutters, repeated_pairs = (_per_text(keys[1:][keys[1:] == keys[:-1]], texts) for keys in (words, pairs))
+    counts = [_per_text(distinct, texts), commonest, stutters, repeated_pairs]
     return [np.log1p(word_counts), (1 + word_counts) ** -0.5, *(count / np.maximum(word_counts, 1) for count in counts)]
 
 
-def _tally(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of an owner and a 32-bit value, in order, with their counts."""
-    pairs, uses = np.unique(owners << 32 | values, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, uses
+def _per_text(keys: np.ndarray, texts: int) -> np.ndarray:
+    """How many of the keys, which are in the order of their texts, each text has."""
+    return np.diff(np.searchsorted(keys, np.arange(texts + 1) << HASH_BITS))
 
 
 def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import batches, queries
 from tallyhouse.llm.factorization import FactorizationMachine, SparseRows
 from tallyhouse.llm.quality import fit_quality_model, keep_good, score_quality
 from tallyhouse.llm.text_features import text_features
@@ -60,6 +60,14 @@ def test_statistics_of_a_hand_counted_text():
     assert sorted(features["weights"]) == pytest.approx(np.sqrt([1 / 5, 1 / 5, 3 / 5]))
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 100])
+def test_features_depend_neither_on_stretches_nor_on_neighbouring_texts(monkeypatch, stretch_bytes):
+    texts = ["", "go", "go go\n\ngo", " \t", prose(1), "ä" * 300, "so so what " * 40, ""]
+    alone = [text_features(pa.array([text]), 64).to_pylist()[0] for text in texts]
+    monkeypatch.setattr(batches, "SLICE_BYTES", stretch_bytes)
+    assert text_features(pa.array(["left out", *texts])[1:], 64).to_pylist() == alone
+
+
 def test_it_learns_an_interaction_of_a_word_and_metadata_that_no_linear_model_can(spark):
     rows = [(n, ("recipe", "invoice")[n % 2], ("kitchen", "office")[n // 2 % 2]) for n in range(200)]
     truth = [(n, int(n % 2 == n // 2 % 2)) for n in range(200)]
