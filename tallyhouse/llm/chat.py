@@ -15,9 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import bind, running, whole_text
+from tallyhouse.llm.ranking import with_rank
+from tallyhouse.operators.joins import list_join
+from tallyhouse.operators.relational import tally
+from tallyhouse.sources.files import stored
 
 RESTARTS = ("start", "edit", "regenerate", "delete")
 PART = ("conv_id", "part")
+PAGE = (*PART, "page")
 MESSAGE = (*PART, "turn", "message_id")
 
 
@@ -68,13 +73,20 @@ class ChatTemplate:
 
 
 def format_conversations(
-    events: DataFrame, template: ChatTemplate = ChatTemplate(), *, loss_role: str = "assistant", part_turns: int = 256
+    events: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    loss_role: str = "assistant",
+    part_turns: int = 256,
+    page_messages: int = 4096,
 ) -> DataFrame:
-    """Fold a log into final messages and render them: ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
+    """Fold a log into final messages and render them: ``conv_id``, ``part``, ``page``, ``formatted``, ``loss_spans``.
 
     The spans (``start`` and ``end`` in code points, end excluded) cover exactly the texts of ``loss_role``. Turns
-    0 to ``part_turns - 1`` are part 0, and a longer conversation continues in further rows, which joined in order are
-    its whole text. So the log is shuffled once, and a huge conversation is spread over many tasks.
+    0 to ``part_turns - 1`` are part 0, and a part's first ``page_messages`` messages are its page 0. A longer
+    conversation continues in further rows, which joined in order of part and page are its whole text. So a huge
+    conversation is spread over many tasks, even if its messages share one turn. The log is read twice and shuffled
+    once; only parts with more events than a page has messages take a third reading and are numbered across tasks.
 
     Messages are ordered by turn and then message id, and events by ``seq`` and then kind, role and text. Nulls come
     last, and null turns form the null part. An event that was logged twice counts once; one of a null or unknown kind
@@ -82,8 +94,33 @@ def format_conversations(
     """
     part = F.expr(f"(turn - pmod(turn, {part_turns})) div {part_turns}").alias("part")
     log = events.select("conv_id", part, "turn", "message_id", "seq", "kind", "role", whole_text("text").alias("text"))
-    messages = _final_messages(log.where(F.col("kind").isin("delta", *RESTARTS)).repartition(*PART))
+    log = log.where(F.col("kind").isin("delta", *RESTARTS))
 
+    def on_one_page(some: DataFrame) -> DataFrame:
+        return _render(_final_messages(some.repartition(*PART)).withColumn("page", F.expr("0L")), template, loss_role)
+
+    crowded = stored(tally(log, *PART).where(F.col("copies") > page_messages).select(_part_key()), "crowded-parts")
+    if crowded.isEmpty():
+        return on_one_page(log)
+    few, many = (list_join(log.select("*", _part_key()), crowded, "key", how).drop("key") for how in ("anti", "semi"))
+    return on_one_page(few).union(_render(_paged(_final_messages(many), page_messages), template, loss_role))
+
+
+def _part_key() -> Column:
+    """A key that is never null, so that plain joins keep the null conversation and the null part."""
+    return F.to_json(F.struct(*PART)).alias("key")
+
+
+def _paged(messages: DataFrame, page_messages: int) -> DataFrame:
+    """Add ``page``. The ranges are stored, as Spark may draw their bounds differently on a second reading."""
+    order = [F.asc_nulls_last(name) for name in ("turn", "message_id")]
+    ranges = messages.select("*", _part_key()).repartitionByRange("key", *order)
+    ranges = stored(ranges.withColumn("lane", F.spark_partition_id()), "crowded-messages")
+    ranked = with_rank(ranges, tally(ranges, "key", "lane"), ["key"], order)
+    return ranked.withColumn("page", F.expr(f"rank div {page_messages}"))
+
+
+def _render(messages: DataFrame, template: ChatTemplate, loss_role: str) -> DataFrame:
     head = F.concat(F.lit(template.opening), template.escape(whole_text("role")), F.lit(template.body))
     tail = template.closing + "\n"
     turn = F.struct(
@@ -92,9 +129,9 @@ def format_conversations(
         template.escape(F.col("text")).alias("text"),
         F.col("role").eqNullSafe(loss_role).alias("is_trained"),
     )
-    parts = messages.groupBy(*PART).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    pages = messages.groupBy(*PAGE).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     formatted = F.array_join(F.transform("turns", lambda turn: F.concat(turn.head, turn.text, F.lit(tail))), "")
-    return parts.select(*PART, formatted.alias("formatted"), _loss_spans(F.col("turns"), len(tail)).alias("loss_spans"))
+    return pages.select(*PAGE, formatted.alias("formatted"), _loss_spans(F.col("turns"), len(tail)).alias("loss_spans"))
 
 
 def _final_messages(log: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.chat import ChatTemplate, format_conversations
+from tallyhouse.sources.files import checkpointed
 from tests.llm.corpus import plan_of, with_clashing_columns
 from tests.support import assert_rows
 
@@ -25,7 +26,8 @@ def read_back(parts, template=ChatTemplate()) -> tuple[dict, dict]:
     """Each conversation's turns, and the texts under its loss mask."""
     turns, masked = defaultdict(list), defaultdict(list)
     read = template.read_turns(parts.formatted), template.read_masked(parts.formatted, parts.loss_spans)
-    for conv_id, some_turns, texts in parts.orderBy(parts.part.asc_nulls_last()).select("conv_id", *read).collect():
+    in_order = parts.orderBy(parts.part.asc_nulls_last(), "page")
+    for conv_id, some_turns, texts in in_order.select("conv_id", *read).collect():
         turns[conv_id] += map(tuple, some_turns)
         masked[conv_id] += texts
     return turns, masked
@@ -47,7 +49,7 @@ def test_a_hand_worked_conversation(spark):
     ]
     formatted = format_conversations(log(spark, events[::-1]))
     text = "<turn>user<text>Hello</turn>\n<turn>assistant<text>😀 <\\/turn></turn>\n"
-    assert_rows(formatted, [(1, 0, text, [(50, 60)])])
+    assert_rows(formatted, [(1, 0, 0, text, [(50, 60)])])
     assert text[50:60] == "😀 <\\/turn>"
     assert plan_of(format_conversations(log(spark, events))).count("Exchange") == 1
 
@@ -83,6 +85,24 @@ def test_a_huge_conversation_is_cut_into_parts(spark):
     assert read_back(parts)[0] == {1: [("user", str(turn)) for turn in range(2000)]}
 
 
+def test_many_messages_of_one_turn_are_cut_into_pages(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {(1, 0): 130, (1, 1): 120, (1, None): 101, (None, 0): 200, (2, 0): 50, (3, 0): 51}
+    events, expected = [], defaultdict(list)
+    for (conv_id, turn), size in sizes.items():
+        for number in range(size):
+            events += [(conv_id, turn, number, 0, "start", "assistant", f"{turn}:")]
+            events += [(conv_id, turn, number, 1, "delta", None, str(number))]
+            expected[conv_id].append(f"{turn}:{number}")
+    random.Random(0).shuffle(events)
+
+    pages = checkpointed(format_conversations(log(spark, events), page_messages=100))
+    assert read_back(pages)[1] == expected
+    full = [(1, 0, 0, 100), (1, 0, 1, 100), (1, None, 0, 100), (None, 0, 0, 100), (None, 0, 1, 100)]
+    rests = [(1, 0, 2, 50), (1, None, 1, 1), (2, 0, 0, 50), (3, 0, 0, 51)]
+    assert_rows(pages.selectExpr("conv_id", "part", "page", "size(loss_spans)"), full + rests)
+
+
 def test_odd_rows(spark):
     long_text = "\\<turn>é" * 100_000
     events = [
