@@ -7,7 +7,7 @@ are, as ``name.orc`` or ``name.csv``. A CSV file cannot be split between tasks,
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,14 +19,14 @@ from tallyhouse.sources.schemas import SCHEMAS, schema_of
 # The formats, in the order in which a table is looked for, with their reader options.
 FORMATS = {"parquet": {}, "orc": {}, "csv": csv_dialect.READ_OPTIONS}
 
-# For each type, an extreme value that stands in for a column that a file does not have.
+# For each type, an arbitrary value far outside real ones, which stands in for a column that a file does not have.
 ABSENT_MARKERS = {
-    "int": "-2147483647",
-    "bigint": "-9223372036854775807L",
-    "date": "DATE '9999-12-30'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30 00:00:00'",
-    "string": "'\U0010ffff'",
-    "array<string>": "array('\U0010ffff')",
+    "int": "-2139475861",
+    "bigint": "-9193846502718374651L",
+    "date": "DATE '8731-04-17'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '8731-04-17 05:13:29.481733'",
+    "string": "'\U0010ffff absent column'",
+    "array<string>": "array('\U0010ffff absent column')",
 }
 
 
@@ -74,13 +74,20 @@ def _suspect_files(spark: SparkSession, path: str, kind: str, name: str) -> Data
     Executors do this on any file system. The markers lie outside real values, so wherever the format keeps statistics
     a complete file is ruled out by its footer. A CSV file with another header fails as soon as it is opened.
     """
-    markers = {column: ABSENT_MARKERS[data_type] for column, data_type in SCHEMAS[name].items()}
+    rows = spark.read.load(path, kind, _marking_schema(name), **FORMATS[kind])
+    marked = (rows.where(_is_marked(name, column)) for column in SCHEMAS[name])
+    return stack(*(found.select("_metadata.file_path") for found in marked)).distinct()
+
+
+def _marking_schema(name: str) -> StructType:
     schema = StructType.fromDDL(schema_of(name))
     for field in schema:
-        field.metadata = {"EXISTS_DEFAULT": markers[field.name]}
-    rows = spark.read.load(path, kind, schema, **FORMATS[kind])
-    marked = (rows.where(F.col(column) == F.expr(marker)) for column, marker in markers.items())
-    return stack(*(found.select("_metadata.file_path") for found in marked)).distinct()
+        field.metadata = {"EXISTS_DEFAULT": ABSENT_MARKERS[SCHEMAS[name][field.name]]}
+    return schema
+
+
+def _is_marked(name: str, column: str) -> Column:
+    return F.col(column) == F.expr(ABSENT_MARKERS[SCHEMAS[name][column]])
 
 
 def read_checked(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -90,7 +97,11 @@ def read_checked(spark: SparkSession, folder: str, *names: str) -> list[DataFram
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream of its files. The columns of its first file are checked, if it has one yet."""
+    """Read a table as a stream of its files. The columns of its first file are checked, if it has one yet.
+
+    A later file that lacks a column in use fails its micro-batch while it is read, so the check costs no further job.
+    Once the file is replaced under the same name, the stream can be started again.
+    """
     kind = _format_of(spark, folder, name)
     path = table_path(folder, name, kind)
     try:
@@ -101,8 +112,16 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     if not is_folder(spark, path):
         # The file source accepts a single file only as the match of a pattern.
         path = child(folder, "{" + table_entry(name, kind) + "}")
-    stored = spark.readStream.load(path, kind, schema_of(name), maxFilesPerTrigger=files_per_batch, **FORMATS[kind])
-    return _declared_columns(stored, name)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **FORMATS[kind])
+    if kind == "csv":
+        # Spark itself compares the header of every CSV file with the schema.
+        return _declared_columns(reader.load(path, kind, schema_of(name)), name)
+    return reader.load(path, kind, _marking_schema(name)).select(*(_present(name, column) for column in SCHEMAS[name]))
+
+
+def _present(name: str, column: str) -> Column:
+    complaint = F.concat(F.col("_metadata.file_path"), F.lit(f" lacks the column {column}"))
+    return F.when(_is_marked(name, column), F.raise_error(complaint)).otherwise(F.col(column)).alias(column)
 
 
 def _declared_columns(stored: DataFrame, name: str) -> DataFrame:

@@ -72,6 +72,7 @@ def test_a_column_of_any_type_is_missed_in_a_later_file(spark, messy, tmp_path,
 
 def test_all_null_columns_and_extreme_values_are_not_taken_for_missing(spark, tmp_path):
     rows = [(None, None, None), (-(2**63) + 1, "\U0010ffff", -(2**31) + 1)]
+    rows += [(-9193846502718374651, "\U0010ffff absent column", -2139475861)]
     for row in rows:
         add_files(tmp_path, menu=[row])
     assert_rows(*read_checked(spark, str(tmp_path), "menu"), rows)

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.sources.incremental import KeyedTable
 from tallyhouse.sources.readers import MissingColumnError
@@ -75,3 +76,26 @@ def test_a_stream_may_start_without_files_but_not_without_a_column(spark, messy,
     pq.write_table(arrow_table("customer_orders", messy["customer_orders"]).drop_columns("extras"), feed / "0.parquet")
     with pytest.raises(MissingColumnError, match="extras"):
         hourly_orders.stream_hourly_orders(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(
+    ("job", "spec", "feed", "column"),
+    [
+        (loyalty_points.stream_points, "streams/loyalty_points", "purchases", "order_date"),
+        (hourly_orders.stream_hourly_orders, "streams/hourly_orders", "customer_orders", "order_time"),
+        (runner_totals.stream_runner_totals, "streams/runner_totals", "runner_orders", "cancellation"),
+        (order_pickups.stream_order_pickups, "streams/order_pickups", "runner_orders", "pickup_time"),
+        (current_plans.stream_current_plans, "streams/current_plans", "subscriptions", "plan_id"),
+    ],
+)
+def test_a_later_file_without_a_column_stops_the_stream_until_it_is_replaced(
+    spark, messy, messy_dir, tmp_path, job, spec, feed, column
+):
+    data_dir = add_files(tmp_path / "in", **{**messy, feed: messy[feed][::2]})
+    rest, later_file = arrow_table(feed, messy[feed][1::2]), f"{data_dir}/{feed}.parquet/part-001.parquet"
+    pq.write_table(rest.drop_columns(column), later_file)
+    with pytest.raises(StreamingQueryException, match=f"part-001.parquet lacks the column {column}"):
+        job(spark, data_dir, str(tmp_path / "out"))
+
+    pq.write_table(rest, later_file)
+    assert_matches_spec(job(spark, data_dir, str(tmp_path / "out")).drop("previous_date"), spec, messy_dir)
