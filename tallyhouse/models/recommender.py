@@ -14,19 +14,19 @@ DISHES_PER_PIECE = 64
 
 
 def recommend_dishes(
-    purchases: DataFrame, menu: DataFrame, before: date = date(2022, 1, 1), choices: int = 5, neighbours: int = 50
+    purchases: DataFrame, menu: DataFrame, before: date = date(2022, 1, 1), choices: int = 5
 ) -> DataFrame:
     """Each customer's best ``choices`` untried dishes, learned from menu purchases dated ``before`` a day.
 
-    Two dishes are as similar as the cosine of their sets of buyers, and the model is each dish's most similar
-    ``neighbours``. A candidate scores the sum of its similarities to the customer's dishes that list it, else 0, and
-    ties go to the lowest id. Only dishes with a common buyer are ever paired, in the same passes for any menu.
+    Two dishes are as similar as the cosine of their sets of buyers. A candidate scores the sum of its similarities to
+    all of the customer's dishes, and ties go to the lowest id. Dishes without a common buyer have a similarity of 0, so
+    only the others are ever paired, in the same passes for any menu.
     """
     bought = list_join(filled(purchases, "customer_id").where(F.col("order_date") < before), menu, "product_id", "semi")
     histories = bought.groupBy(hash_first("customer_id")).agg(F.collect_set("product_id").alias("dishes"))
     histories = stored(histories.select("customer_id", "dishes"), "histories")
     buyers = stored(tally(histories.select(F.explode("dishes").alias("dish")), "dish", name="buyers"), "buyers")
-    similar = stored(_similar_dishes(histories, buyers, neighbours), "similar-dishes")
+    similar = stored(_similar_dishes(histories, buyers), "similar-dishes")
 
     # Of the dishes that nothing speaks for, only the lowest ids can win: the history's length plus ``choices`` of them.
     longest = histories.agg(F.max(F.size("dishes"))).first()[0] or 0
@@ -37,11 +37,10 @@ def recommend_dishes(
 
     tried = histories.repartition(shuffle_partitions(histories), "customer_id").withColumn("tried", F.size("dishes"))
     tried = tried.select("customer_id", "tried", F.posexplode("dishes").alias("position", "dish"))
-    votes = F.concat(F.coalesce("similar", F.array()), fallback, veto)
+    votes = list_join(tried.select("customer_id", "dish"), similar, "dish").drop("dish")
     best_first = Window.partitionBy(hash_first("customer_id")).orderBy(F.desc("score"), "product_id")
     return (
-        list_join(tried, similar, "dish", "left")
-        .select("customer_id", F.inline(votes))
+        votes.unionByName(tried.select("customer_id", F.inline(F.concat(fallback, veto))))
         .groupBy("customer_id", "product_id")
         # Rounding makes equal scores tie, whatever order the sums were taken in.
         .agg(F.rint(F.sum("score") * 1e9).alias("score"))
@@ -51,8 +50,8 @@ def recommend_dishes(
     )
 
 
-def _similar_dishes(histories: DataFrame, buyers: DataFrame, neighbours: int) -> DataFrame:
-    """Each ``dish`` with the ``product_id`` and ``score`` of the most ``similar`` ones."""
+def _similar_dishes(histories: DataFrame, buyers: DataFrame) -> DataFrame:
+    """One row for each ``dish`` and other ``product_id`` that have a common buyer, with their cosine as ``score``."""
     starts = F.sequence(F.lit(1), F.size("dishes"), F.lit(DISHES_PER_PIECE))
     pairs = (
         histories.withColumn("start", F.explode(starts))
@@ -63,11 +62,5 @@ def _similar_dishes(histories: DataFrame, buyers: DataFrame, neighbours: int) ->
     )
     shared = list_join(tally(pairs, "dish", "product_id", name="shared"), buyers, "dish")
     cosine = F.col("shared") / F.sqrt(F.col("buyers").cast("double") * F.col("other_buyers"))
-    return (
-        list_join(shared, buyers.toDF("product_id", "other_buyers"), "product_id")
-        .withColumn("score", cosine)
-        .withColumn("place", F.row_number().over(Window.partitionBy("dish").orderBy(F.desc("score"), "product_id")))
-        .where(F.col("place") <= neighbours)
-        .groupBy("dish")
-        .agg(F.collect_list(F.struct("product_id", "score")).alias("similar"))
-    )
+    counted = list_join(shared, buyers.toDF("product_id", "other_buyers"), "product_id")
+    return counted.select("dish", "product_id", cosine.alias("score"))

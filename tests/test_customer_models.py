@@ -60,25 +60,39 @@ def test_recommendations_beat_the_most_popular_dishes(spark, sample_dir):
     assert sum(row.product_id in later[row.customer_id] for row in result) >= 1.5 * popular_hits
 
 
-def test_recommendations_equal_brute_force_cosine_scores(spark, messy_dir, either_join, monkeypatch):
-    monkeypatch.setattr(recommender, "DISHES_PER_PIECE", 3)
-    tried = dishes_bought(messy_dir, "<")
+def best_by_brute_force(tried, choices):
     buyers = {dish: {card for card in tried if dish in tried[card]} for dish in set().union(*tried.values())}
 
     def score(dish, history):
         cosines = (len(buyers[dish] & buyers[own]) / math.sqrt(len(buyers[dish]) * len(buyers[own])) for own in history)
         return round(sum(cosines), 9)
 
-    expected = [
+    return [
         (card, place, dish)
         for card, history in tried.items()
         for place, (_, dish) in enumerate(sorted((-score(dish, history), dish) for dish in buyers.keys() - history), 1)
-        if place <= 3
+        if place <= choices
     ]
+
+
+def test_recommendations_equal_brute_force_cosine_scores(spark, messy_dir, either_join, monkeypatch):
+    monkeypatch.setattr(recommender, "DISHES_PER_PIECE", 3)
+    expected = best_by_brute_force(dishes_bought(messy_dir, "<"), 3)
     tables = read_tables(spark, messy_dir, "purchases", "menu")
     assert_rows(recommend_dishes(*tables, choices=3), expected)
 
 
+def test_weak_similarities_count_when_dishes_are_bought_with_many_others(spark, either_join):
+    rng = random.Random(4)
+    tried = {f"C{number}": set(rng.sample(range(90), rng.randint(5, 25))) for number in range(120)}
+    partners = [set().union(*(history for history in tried.values() if dish in history)) for dish in range(90)]
+    assert min(map(len, partners)) > 70
+
+    bought = [(card, "2021-01-01", dish) for card, history in tried.items() for dish in history]
+    menu = frame(spark, "menu", [(dish, "dish", 1) for dish in range(90)])
+    assert_rows(recommend_dishes(frame(spark, "purchases", bought), menu), best_by_brute_force(tried, 5))
+
+
 def test_a_large_menu_takes_no_more_passes_and_everyone_gets_five_dishes(spark, monkeypatch):
     passes, store = Counter(), recommender.stored
     for dishes in (120, 4000):
