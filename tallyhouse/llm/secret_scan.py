@@ -33,12 +33,16 @@ class Rule(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """Runs of ``alphabet`` in which some ``window`` characters have an entropy of at least ``min_bits`` each."""
+    """Runs of ``alphabet`` in which some ``window`` characters have an entropy of at least ``min_bits`` each.
+
+    A run that matches the pattern ``unless`` as a whole is left to another class, whose threshold fits it better.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    unless: str = "(?!)"
 
 
 # The lookahead changes no match. It spares most characters the list of keywords.
@@ -49,11 +53,19 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+ALPHANUMERIC = string.ascii_letters + string.digits
+BASE64 = ALPHANUMERIC + "+/_-"
+
 # Each threshold lies about two deviations below the mean entropy of a random window.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 20, 3.4),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 20, 3.4, unless="[0-9a-f]+"),
+    CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, 20, 3.4, unless="[0-9A-F]+|[2-7A-Z]+"),
+    CharacterClass("entropy_base62", ALPHANUMERIC, 20, 3.7, unless="[0-9a-fA-F]+|[0-9a-z]+|[0-9A-Z]+"),
+    # Runs too short for the wider window, such as the 22 characters of a 128-bit key.
+    CharacterClass("entropy_base64", BASE64, 20, 3.7, unless="[0-9a-zA-Z]+|.{24,}"),
+    CharacterClass("entropy_base64", BASE64, 24, 4.0),
 )
 
 # Strings that may look random and are no secrets. A pattern must match the whole run.
@@ -153,8 +165,8 @@ def _rule_search(rule: Rule) -> Search:
 
 
 def _entropy_search(characters: CharacterClass, allow_list: Sequence[str]) -> Search:
-    kind, alphabet, window, min_bits = characters
-    allowed = "|".join(f"^(?:{pattern})$" for pattern in allow_list) or "(?!)"
+    kind, alphabet, window, min_bits, unless = characters
+    allowed = "|".join(f"^(?:{pattern})$" for pattern in (unless, *allow_list))
 
     def looks_random(run: Column) -> Column:
         is_random = F.exists(_overlapping(run, window), lambda part: peak_entropy(part, alphabet, window) >= min_bits)
