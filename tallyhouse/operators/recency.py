@@ -1,7 +1,7 @@
 """What "today" is in a table whose dates may be mistyped."""
 
 from datetime import date
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,18 +10,35 @@ from tallyhouse.operators.relational import tally
 
 QUIET_DAYS = 31
 MAX_STRAY_PERCENT = 5
+MAX_STRAY_PERCENT_OF_A_DAY = 10
 
 
 def latest_day(rows: DataFrame, column: str) -> date | None:
     """The last date of a table, ignoring strays; None if it has no dates.
 
-    Strays are the last rows, at most 5% of all, when more than 31 days without any row come before them. One count for
-    each day of the calendar is collected.
+    Strays are the last rows, at most 5% of all, when more than 31 days without any row come before them and none of
+    their days shows business. A day does if it has over a tenth of a usual day's rows, unless it is a single row right
+    after such a silence. One count for each day of the calendar is collected.
     """
     days = sorted(tally(rows.where(F.year(column).between(date.min.year, date.max.year)), column).collect())
+    if not days:
+        return None
+    open_until = _last_business_day(days)
     dated = later = sum(copies for _, copies in days)
     for (day, copies), (next_day, _) in pairwise(days):
         later -= copies
-        if (next_day - day).days > QUIET_DAYS and 100 * later <= MAX_STRAY_PERCENT * dated:
+        if day >= open_until and (next_day - day).days > QUIET_DAYS and 100 * later <= MAX_STRAY_PERCENT * dated:
             return day
-    return days[-1][0] if days else None
+    return days[-1][0]
+
+
+def _last_business_day(days: list[tuple[date, int]]) -> date:
+    # The usual day is that of the median row, so that strays on many different days do not make it smaller.
+    sizes = sorted(copies for _, copies in days)
+    dated = sum(sizes)
+    usual = next(size for size, so_far in zip(sizes, accumulate(sizes)) if 2 * so_far >= dated)
+    for (day, copies), (day_before, _) in pairwise(reversed(days)):
+        is_lone_row = copies == 1 and (day - day_before).days > QUIET_DAYS
+        if 100 * copies > MAX_STRAY_PERCENT_OF_A_DAY * usual and not is_lone_row:
+            return day
+    return days[0][0]

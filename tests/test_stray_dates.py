@@ -8,8 +8,9 @@ from tallyhouse.models.uplift import expansion_uplift
 from tallyhouse.operators.loyalty.visits import lapsed_regulars
 from tallyhouse.operators.recency import latest_day
 from tallyhouse.operators.subscriptions.moves import plan_survival
+from tallyhouse.plans.specs import spec_sql
 from tallyhouse.sources.readers import read_tables
-from tests.support import assert_rows, frame
+from tests.support import add_files, assert_rows, fetch, frame
 
 STRAYS = {"purchases": (None, "2031-01-01", None), "subscriptions": (-1, 1, "2031-01-01")}
 
@@ -29,6 +30,37 @@ def test_the_latest_day(spark, last_rows, expected):
     assert str(latest_day(frame(spark, "members", [("A", day) for day in days]), "join_date")) == expected
 
 
+def trade(first_day, days, rows_a_day, card="A"):
+    return [(card, date.fromisoformat(first_day) + timedelta(day), 1) for day in range(days)] * rows_a_day
+
+
+@pytest.mark.parametrize(
+    ("rows_a_day", "last_rows", "expected"),
+    [
+        (20, trade("2022-03-01", 30, 20), "2022-03-30"),
+        (20, trade("2022-03-01", 1, 20), "2022-03-01"),
+        (20, trade("2022-03-01", 5, 20) + trade("2022-03-06", 1, 1) + trade("2031-01-01", 2, 1), "2022-03-06"),
+        (20, trade("2021-06-01", 1, 7000) + trade("2022-03-01", 5, 20), "2022-03-05"),
+        (30, trade("2031-01-01", 800, 1), "2021-12-31"),
+        (1, trade("2022-03-01", 5, 1), "2022-03-05"),
+        (1, trade("2031-01-01", 1, 1), "2021-12-31"),
+    ],
+    ids=["a month", "first day", "then strays", "a crowded day", "many strays", "small shop", "stray in a small shop"],
+)
+def test_a_reopening_is_told_from_strays_by_its_daily_volume(spark, tmp_path, rows_a_day, last_rows, expected):
+    data_dir = add_files(tmp_path, purchases=trade("2020-01-01", 731, rows_a_day) + last_rows)
+    assert str(latest_day(*read_tables(spark, data_dir, "purchases"), "order_date")) == expected
+    sql = f"WITH dated AS (SELECT order_date AS day FROM purchases) FROM ({spec_sql('latest_day')})"
+    assert_rows(fetch(data_dir, sql), [(expected,)])
+
+
+def test_a_regular_who_returns_after_a_closure_has_not_lapsed(spark):
+    before = trade("2020-01-01", 731, 20) + trade("2021-06-01", 6, 1, "back") + trade("2021-06-01", 6, 1, "gone")
+    after = trade("2022-02-02", 7, 20) + trade("2022-02-08", 1, 1, "back")
+    lapsed = lapsed_regulars(frame(spark, "purchases", before + after), frame(spark, "members", []))
+    assert_rows(lapsed.select("customer_id"), [("gone",)])
+
+
 @pytest.mark.parametrize(
     ("analysis", "tables"),
     [
