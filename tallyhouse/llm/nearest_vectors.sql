@@ -4,9 +4,10 @@ WITH vectors AS (
     FROM embeddings
     WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    SELECT q.vec_id AS query_id, c.vec_id, max(list_inner_product(q.vector, c.vector))::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 50 = 0
+    GROUP BY q.vec_id, c.vec_id
 )
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
 FROM scores

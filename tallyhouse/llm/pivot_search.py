@@ -45,8 +45,8 @@ def top_k(
     ``pivots`` and ``block_rows`` (see :func:`block_counts`) change only the work, never the result.
 
     A row takes no part if its id, its vector or a component is null, if a component is not finite, or if the vector's
-    product with itself exceeds 64 bits. Short and empty vectors are padded with zeros. An id stands for one vector: of
-    rows that share it, the greatest vector counts, once. Other columns are not read.
+    product with itself exceeds 64 bits. Short and empty vectors are padded with zeros. An id may have several vectors,
+    on either side: all are searched, and a query finds an id once, with their best score. Other columns are not read.
     """
     asking, offered = (_whole_vectors(side, id_column, vector_column, scale) for side in (queries, candidates))
     shape = F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))
@@ -68,7 +68,8 @@ def top_k(
     # A pair of blocks is little data and much work, so the partitions must not be merged by size.
     tile = ("query_block", "block")
     asking, offered = (side.repartition(shuffle_partitions(side), *tile).groupBy(*tile) for side in (asking, offered))
-    best = asking.cogroup(offered).applyInArrow(search, "query_id long, id long, score long")
+    hits = asking.cogroup(offered).applyInArrow(search, "query_id long, id long, score long")
+    best = hits.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = best.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
     return ranked.where(F.col("rank") <= k)
@@ -100,7 +101,7 @@ class PivotTable:
         self.diameter = float(self.distances.max())
 
     def search(self, query: np.ndarray, k: int, excluded_id: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ids, their scores, and how many vectors had to be looked at."""
+        """The best distinct ids, the best score of each, and how many vectors had to be looked at."""
         ceilings = self._ceilings(query.astype(np.float64))
         order = np.argsort(-ceilings)
         if excluded_id is not None:
@@ -112,7 +113,9 @@ class PivotTable:
             new_scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
             competes = new_scores >= (scores[-1] if len(ids) == k else new_scores.min())
             ids, scores = np.append(ids, self.ids[rows[competes]]), np.append(scores, new_scores[competes])
-            best = np.lexsort((ids, -scores))[:k]
+            ranking = np.lexsort((ids, -scores))
+            _, first_places = np.unique(ids[ranking], return_index=True)
+            best = ranking[np.sort(first_places)[:k]]
             ids, scores, done, step = ids[best], scores[best], done + len(rows), 2 * step
         return ids, scores, done
 
@@ -132,12 +135,12 @@ def _whole_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: f
     rows = rows.select(F.col(id_column).cast("long").alias("id"), F.transform(vector_column, floor).alias("vector"))
     square = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
     # As a filter, this test would be pushed below the rounding and repeat it.
-    greatest_usable = F.max(F.when(square.isNotNull(), F.col("vector"))).alias("vector")
-    return stored(filled(rows.groupBy("id").agg(greatest_usable), "id", "vector"), "vectors")
+    if_usable = F.explode(F.when(square.isNotNull(), F.array("vector"))).alias("vector")
+    return stored(filled(rows, "id").select("id", if_usable).distinct(), "vectors")
 
 
 def _own(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")
 
 
 def _every(blocks: int) -> Column:

@@ -6,6 +6,7 @@ from importlib.resources import files
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,6 +53,19 @@ def test_many_small_blocks_give_the_same_result(spark):
     assert_rows(top_k(table, table, 4, block_rows=25), expected)
 
 
+@pytest.mark.parametrize("block_rows", [25, 8192])
+def test_every_vector_of_an_id_is_scored_and_the_id_is_found_once(spark, block_rows):
+    random = np.random.default_rng(2)
+    vectors, ids = random.integers(-9, 10, (300, 3)), random.integers(0, 40, 300)
+    ids[::3] = 7
+    scores, expected = vectors @ vectors.T, []
+    for query in set(ids.tolist()):
+        best = sorted((-int(scores[ids == query][:, ids == other].max()), int(other)) for other in set(ids) - {query})
+        expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best[:5], 1)]
+    table = embeddings(spark, list(zip(ids.tolist(), (vectors / 256).tolist())))
+    assert_rows(top_k(table, table, block_rows=block_rows), expected)
+
+
 def test_query_matches_its_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
