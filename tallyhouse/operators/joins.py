@@ -1,9 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution alone is not enough. It cannot split a join whose other side is an aggregate on the join key, and it
-judges partitions by compressed size, while the rows of one key compress especially well.
+judges partitions by compressed size, while the rows of one key compress especially well. For the same reason it merges
+partitions of narrow rows until a task has to sort many millions of them.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -23,6 +25,9 @@ MIN_PROBE_HITS = 10
 MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 4
 
+# A task can sort, join and group this many narrow rows in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 _probes: ContextVar[list[tuple[DataFrame, list[Row]]]] = ContextVar("probes")
 
 
@@ -36,6 +41,15 @@ def shared_probes() -> Iterator[None]:
         _probes.reset(token)
 
 
+def task_count(*tables: DataFrame) -> int | None:
+    """How many tasks should share the rows of these tables, or None if they are few enough to leave that to Spark.
+
+    Tables too large to broadcast are counted, since their stored size says little about the memory that they take.
+    """
+    rows = sum(table.count() for table in tables if not _is_small(table))
+    return max(shuffle_partitions(tables[0]), math.ceil(rows / ROWS_PER_TASK)) if rows > ROWS_PER_TASK else None
+
+
 def list_join(facts: DataFrame, listing: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a list that should be short, such as the menu: by broadcast if it is, else by :func:`skew_join`."""
     if _estimated_bytes(listing) <= MAX_LIST_BYTES:
@@ -50,17 +64,21 @@ def skew_join(
     how: str = "inner",
     match_nulls: bool = False,
     probe: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join two growing tables, spreading the hot keys of ``facts`` over many tasks.
 
     Unless a side is small enough for Spark to broadcast, this runs a job that finds hot keys in a thin sample of the
     key columns. The sample only decides where rows are joined, never which. If ``facts`` is costly to compute, pass
     the table that it comes from as ``probe``. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+
+    Such a join runs in the :func:`task_count` of ``probe``. With ``tasks`` it runs in that many even if a side is
+    small, which also bounds an aggregate that follows. Spark sizes the tasks of a join that matches nulls itself.
     """
     probe = (facts if probe is None else probe).select(*keys)
     keeps_nulls = match_nulls or how not in ("inner", "semi")
     facts, other = facts if keeps_nulls else filled(facts, *keys), other if match_nulls else filled(other, *keys)
-    if not _is_small(probe) and not _is_small(other):
+    if tasks or not (_is_small(probe) or _is_small(other)):
         # Equal keys hash alike only in the same type, so an int that meets a bigint is widened first.
         key_hash = _key_hash(probe.union(other.select(*keys)))
         if hot := _hot_values(probe, key_hash, keys, keeps_nulls):
@@ -69,6 +87,9 @@ def skew_join(
             salted = _salted(facts, other, key_hash.isin(hot), "_salt")
             facts, other = (side.withColumn("_salt", mixed) for side in salted)
             keys = ("_salt", *keys)
+        if not match_nulls and (tasks := tasks or task_count(probe)):
+            join_keys = _typed_columns(facts.select(*keys).union(other.select(*keys)))
+            facts, other = (side.repartition(tasks, *join_keys) for side in (facts, other))
     joined = null_safe_join(facts, other, *keys, how=how) if match_nulls else facts.join(other, list(keys), how)
     return joined.drop("_salt")
 
@@ -107,7 +128,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "in
 
 
 def _key_hash(keys: DataFrame) -> Column:
-    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))
+    return F.xxhash64(*_typed_columns(keys))
+
+
+def _typed_columns(keys: DataFrame) -> list[Column]:
+    return [F.col(key.name).cast(key.dataType) for key in keys.schema]
 
 
 def _hot_values(probe: DataFrame, value: Column, keys: Sequence[str], with_nulls: bool) -> list:

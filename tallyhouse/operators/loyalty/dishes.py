@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.joins import list_join, skew_join
+from tallyhouse.operators.joins import list_join, skew_join, task_count
 from tallyhouse.operators.loyalty.activity import first_join_dates, priced_purchases
 from tallyhouse.operators.relational import filled, hash_first, tally
 
@@ -45,7 +45,9 @@ def favourite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def menu_performance(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Each dish's monthly volume, revenue, buyers and sales to members, with its share and rank by revenue."""
-    dated = skew_join(filled(purchases, "order_date"), first_join_dates(members), "customer_id", how="left")
+    # Counting buyers takes memory for almost every purchase of a task, however few members there are.
+    signups, tasks = first_join_dates(members), task_count(purchases)
+    dated = skew_join(filled(purchases, "order_date"), signups, "customer_id", how="left", tasks=tasks)
     sales = dated.groupBy(F.trunc("order_date", "month").alias("month"), "product_id").agg(
         F.count("*").alias("sold"),
         F.count_distinct("customer_id").alias("buyers"),
