@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, split_measure, total
 from tallyhouse.operators.delivery.cleaning import is_changed, is_delivered
-from tallyhouse.operators.joins import list_join, skew_join
+from tallyhouse.operators.joins import list_join, skew_join, spread, task_count
 from tallyhouse.operators.relational import filled, tally
 
 # Of an order's delivered runs, the least by these columns (nulls last) describes its trip.
@@ -20,8 +20,11 @@ def delivered_pizzas(items: DataFrame, runs: DataFrame) -> DataFrame:
     """
     wholes, fractions = map(F.sum, split_measure(F.col("distance")))
     distance = F.count("distance").alias("measured"), wholes.alias("whole_km"), fractions.alias("fraction_km")
-    per_order = runs.where(is_delivered()).groupBy("order_id").agg(F.count("*").alias("deliveries"), *distance)
-    return skew_join(items, per_order, "order_id")
+    # With one number of tasks for both steps, runs are added up where they are joined.
+    tasks = task_count(items, runs)
+    delivered = spread(runs, "order_id", tasks).where(is_delivered())
+    per_order = delivered.groupBy("order_id").agg(F.count("*").alias("deliveries"), *distance)
+    return skew_join(items, per_order, "order_id", tasks=tasks)
 
 
 def item_count(items: DataFrame) -> DataFrame:

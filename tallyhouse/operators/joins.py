@@ -50,6 +50,20 @@ def task_count(*tables: DataFrame) -> int | None:
     return max(shuffle_partitions(tables[0]), math.ceil(rows / ROWS_PER_TASK)) if rows > ROWS_PER_TASK else None
 
 
+def spread(rows: DataFrame, key: str, tasks: int | None) -> DataFrame:
+    """The rows that have a ``key``, dealt into ``tasks`` for an aggregate with nearly as many groups as rows.
+
+    Spark would first group them where they are read, with a whole file split in memory. The rows of a hot key stay
+    apart by the task that read them, so they are still added up in parts.
+    """
+    if not tasks:
+        return filled(rows, key)
+    key_hash = F.xxhash64(key)
+    if hot := _hot_values(rows.select(key), key_hash, [key], with_nulls=False):
+        return filled(rows, key).repartition(tasks, key, F.when(key_hash.isin(hot), F.spark_partition_id()))
+    return filled(rows, key).repartition(tasks, key)
+
+
 def list_join(facts: DataFrame, listing: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a list that should be short, such as the menu: by broadcast if it is, else by :func:`skew_join`."""
     if _estimated_bytes(listing) <= MAX_LIST_BYTES:

@@ -4,11 +4,13 @@ from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
+from tallyhouse.operators.delivery import orders, trips
 from tallyhouse.operators.loyalty import dishes
 from tallyhouse.plans.index import QUERIES
-from tests.support import assert_matches_spec
+from tests.support import assert_matches_spec, assert_rows
 
 ROWS_PER_TASK = 20_000
 SIZES = (40_000, 640_000)
@@ -60,8 +62,34 @@ def test_buyers_are_counted_in_bounded_tasks(spark, rows, member_count):
     assert [(row.buyers, row.member_items) for row in result.collect()] == [(rows // 2, member_count // 2)] * 2
 
 
+@pytest.mark.parametrize("rows", SIZES)
+def test_trips_are_added_up_in_bounded_tasks(spark, rows):
+    numbers = spark.range(rows // 2, numPartitions=2)
+    items = numbers.selectExpr("id div 2 AS order_id", "id div 2 % 2 AS customer_id")
+    runs = numbers.selectExpr("id AS order_id", "id % 4 + 0.5D AS distance", "'' AS cancellation")
+    result = trips.avg_distance(orders.delivered_pizzas(items, runs), grain="order")
+    assert most_groups_per_task(result) <= ROWS_PER_TASK
+    assert_rows(result, [(0, 1.5), (1, 2.5)])
+
+
+def test_spreading_splits_a_hot_key_and_keeps_its_rows(spark):
+    runs = spark.range(300_000, numPartitions=24).selectExpr("if(id % 3 = 0, 7, id) AS order_id")
+    sizes = [size for _, size in joins.spread(runs, "order_id", 24).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 30_000
+
+
 @pytest.mark.parametrize("probe_fraction", [0.0, 1.0])
-@pytest.mark.parametrize("name", ["loyalty/menu_performance", "loyalty/member_ledger", "delivery/feed_audit"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "loyalty/menu_performance",
+        "loyalty/member_ledger",
+        "delivery/feed_audit",
+        "delivery/avg_distance_per_order",
+        "delivery/ingredient_usage",
+    ],
+)
 def test_results_are_the_same_in_many_tasks(spark, configure, monkeypatch, messy_dir, name, probe_fraction):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
